@@ -52,17 +52,19 @@ def split_bad_cursors(df: DataFrame, cursor: str, parsed_column: str | None = No
     side; a typed cursor is usable when it is not null. The bad side keeps the
     source columns exactly as they were.
     """
-    source_cols = df.columns
+    source_cols = [F.col(f"`{c}`") for c in df.columns]
     if parsed_column is not None:
-        parsed = df.withColumn(parsed_column, parse_int_text(F.col(f"`{cursor}`")))
-        usable = F.col(parsed_column).isNotNull()
+        parsed = df.withColumn("__tm_parsed", parse_int_text(F.col(f"`{cursor}`")))
+        usable = F.col("__tm_parsed").isNotNull()
     else:
         parsed = df
         usable = F.col(f"`{cursor}`").isNotNull()
     for key in required:
         usable = usable & F.col(f"`{key}`").isNotNull()
-    return CursorSplit(valid=parsed.where(usable),
-                       bad=parsed.where(~usable).select(*[F.col(f"`{c}`") for c in source_cols]))
+    valid = parsed.where(usable)
+    if parsed_column is not None:
+        valid = valid.withColumn(parsed_column, F.col("__tm_parsed")).drop("__tm_parsed")
+    return CursorSplit(valid=valid, bad=parsed.where(~usable).select(*source_cols))
 
 
 def require_valid(split: CursorSplit, cursor: str) -> None:

@@ -168,8 +168,8 @@ def ledger_gaps(ledger: DataFrame) -> DataFrame:
     prev = F.lag("batch_id").over(Window.partitionBy("job_id").orderBy("batch_id"))
     with_prev = ids.withColumn("prev", F.coalesce(prev, F.lit(0)))
     gaps = with_prev.where(F.col("batch_id") > F.col("prev") + 1)
-    missing = F.explode(F.sequence(F.col("prev") + 1, F.col("batch_id") - 1))
-    return gaps.select("job_id", missing.cast("long").alias("missing_batch_id"))
+    missing = F.explode(F.sequence((F.col("prev") + 1).cast("long"), (F.col("batch_id") - 1).cast("long")))
+    return gaps.select("job_id", missing.alias("missing_batch_id"))
 
 
 def offset_rewinds(ledger: DataFrame) -> DataFrame:

@@ -99,3 +99,54 @@ def day_cursor_chunk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     chunk = next_chunk(days, job, None)
     end_days = summarize_chunk(chunk, "cursor_day").end_offset
     return chunk.select(KEY, "cursor_day", F.lit(end_days).cast("long").alias("end_offset"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# report above returns; the tests compare the reports with these.
+OFFSET_FILTER_SQL = """
+SELECT update_id FROM person_updates WHERE epoch_us(updated_at) > 1717200000000000
+"""
+
+NEXT_CHUNK_SQL = """
+SELECT update_id, epoch_us(updated_at) AS cursor_value
+FROM person_updates WHERE epoch_us(updated_at) > 1717200000000000
+ORDER BY updated_at, update_id LIMIT 1000
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT max(epoch_us(updated_at)) AS end_offset FROM (
+  SELECT updated_at FROM person_updates WHERE epoch_us(updated_at) > 1717200000000000
+  ORDER BY updated_at, update_id LIMIT 1000)
+"""
+
+CHUNK_LIMIT_CUT_SQL = """
+SELECT update_id, updated_at FROM person_updates
+WHERE epoch_us(updated_at) > 1704067199999999
+ORDER BY updated_at, update_id LIMIT 100
+"""
+
+CHUNK_LIMIT_WITH_TIES_SQL = """
+WITH p AS (SELECT * FROM person_updates WHERE epoch_us(updated_at) > 1704067199999999),
+b AS (SELECT max(updated_at) AS b FROM (SELECT updated_at FROM p ORDER BY updated_at LIMIT 100))
+SELECT p.update_id, p.updated_at FROM p JOIN b ON p.updated_at <= b.b
+"""
+
+CHUNK_LIMIT_KEYSET_SQL = """
+SELECT update_id, updated_at FROM person_updates
+WHERE epoch_us(updated_at) > 1704067199999999
+ORDER BY updated_at, update_id LIMIT 100 OFFSET 100
+"""
+
+CURSOR_ROW_NUMBER_SQL = """
+SELECT update_id, row_number() OVER (ORDER BY updated_at, update_id) AS rn
+FROM person_updates WHERE updated_at IS NOT NULL
+"""
+
+DAY_CURSOR_CHUNK_SQL = """
+WITH d AS (
+  SELECT update_id, CAST(floor(epoch_us(updated_at) / 86400000000) AS BIGINT) AS day_no
+  FROM person_updates WHERE updated_at IS NOT NULL),
+b AS (SELECT max(day_no) AS b FROM (SELECT day_no FROM d ORDER BY day_no LIMIT 5000))
+SELECT d.update_id, DATE '1970-01-01' + CAST(d.day_no AS INTEGER) AS cursor_day, b.b AS end_offset
+FROM d JOIN b ON d.day_no <= b.b
+"""

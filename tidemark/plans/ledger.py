@@ -105,6 +105,15 @@ class Ledger:
                 f"job {first['job_id']!r} already committed batch {first['batch_id']}")
         rows.write.mode("append").partitionBy("job_id").parquet(self.path)
 
+    def import_history(self, rows: DataFrame) -> None:
+        """Copy ledger rows kept elsewhere into this ledger as they are, repeats included.
+
+        Meant for moving a job history, which may already hold repeated or racing
+        rows; such jobs then report a conflict instead of running.
+        """
+        rows = rows.select(*[F.col(c).cast(LEDGER_SCHEMA[c].dataType) for c in LEDGER_COLUMNS])
+        rows.write.mode("append").partitionBy("job_id").parquet(self.path)
+
     def seek(self, job_id: str, offset: int, end_key: str | None = None) -> int:
         """Append a row that moves the job to ``offset``; returns its batch id.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.ledger import DuplicateBatchError, Ledger
+from tidemark.plans.ledger import DuplicateBatchError, Ledger, LedgerConflictError
 from tidemark.plans.runner import (
     Job,
     RunResult,
@@ -22,9 +22,12 @@ from tidemark.plans.runner import (
     incremental_step,
     read_committed,
 )
-from tidemark.reports.tables import PERSON_EXPORTS, PERSON_UPDATES, table
+from tidemark.plans.specs import validate_job_specs
+from tidemark.reports.ledger_reports import known_table_columns
+from tidemark.reports.tables import JOB_SPECS, OFFSET_LEDGER, PERSON_EXPORTS, PERSON_UPDATES, table
 from tidemark.session import fresh_dir
 from tidemark.sources.csv import csv_scan, write_csv
+from tidemark.sources.dispatch import SourceSpec, load_source
 
 UPDATES_JOB = "updates_sync"
 CURSOR = "updated_at"
@@ -227,6 +230,56 @@ def drain_with_ties_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.ledger.read(job.job_id).select("batch_id", "start_offset", "end_offset", "row_count")
 
 
+RUN_ALL_SCHEMA = ("job_id STRING, status STRING, detail STRING, batch_id BIGINT, "
+                  "start_offset BIGINT, end_offset BIGINT, row_count BIGINT")
+
+
+def run_all_jobs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every defined job once from its own offset, skipping definitions that break a rule.
+
+    The job history is copied into a fresh ledger first, so each job resumes where
+    its history says. Sources named by a bundled table are read from it; other
+    paths must exist. Each job's outcome is one row: ``committed`` (with its new
+    ledger row), ``empty``, ``invalid`` (with the broken rule), ``conflict``
+    (its current batch is ambiguous) or ``failed`` (with the error).
+    """
+    ws = Workspace(spark, "run_all_jobs")
+    specs = table(spark, tables_dir, JOB_SPECS)
+    ws.ledger.import_history(table(spark, tables_dir, OFFSET_LEDGER))
+    checks = validate_job_specs(specs, known_table_columns(spark, tables_dir))
+    definitions = specs.join(checks, "job_id").orderBy("job_id").collect()
+    bundled = {PERSON_EXPORTS, PERSON_UPDATES}
+    outcomes = []
+    for spec in definitions:
+        job_id = spec["job_id"]
+        if not spec["runnable"]:
+            outcomes.append((job_id, "invalid", spec["reason"], None, None, None, None))
+            continue
+        path = spec["options"]["path"]
+        try:
+            if path in bundled:
+                source = table(spark, tables_dir, path)
+            else:
+                options = {"path": path, "header": spec["options"]["header"] or "false"}
+                source = load_source(spark, SourceSpec(spec["source_type"], options))
+            job = Job(job_id, spec["cursor_column"], int(spec["chunk_size"]), spec["tie_mode"],
+                      tuple(spec["key_columns"] or ()), bad_cursors="quarantine")
+            run = incremental_step(spark, source, job, ws.ledger, ws.batches,
+                                   quarantine_root=ws.quarantine)
+        except LedgerConflictError as error:
+            outcomes.append((job_id, "conflict", str(error), None, None, None, None))
+            continue
+        except Exception as error:
+            outcomes.append((job_id, "failed", str(error).splitlines()[0][:500], None, None, None, None))
+            continue
+        if run.committed:
+            outcomes.append((job_id, "committed", run.output_path, run.batch_id, run.start_offset,
+                             run.end_offset, run.row_count))
+        else:
+            outcomes.append((job_id, "empty", None, None, None, None, 0))
+    return spark.createDataFrame(outcomes, RUN_ALL_SCHEMA)
+
+
 # Reference SQL (DuckDB) for the runs above. RANKED numbers the rows that have a cursor.
 RANKED_CTE = """
 r AS (SELECT *, epoch_us(updated_at) AS e,

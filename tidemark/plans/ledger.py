@@ -70,10 +70,10 @@ class Ledger:
                 f"job {job_id!r}: batch {row['batch_id']} has rows with different end offsets")
         return int(row["batch_id"]), Position(offset=int(row["end_offset"]), end_key=row["end_key"])
 
-    def names_path(self, job_id: str, output_path: str) -> bool:
-        """True when a committed row of the job names ``output_path``."""
-        hits = self.read(job_id).where(F.col("output_path") == F.lit(output_path))
-        return hits.limit(1).count() > 0
+    def named_paths(self, job_id: str, candidates: list[str]) -> set[str]:
+        """Those of ``candidates`` that a committed row of the job names, in one query."""
+        hits = self.read(job_id).where(F.col("output_path").isin(candidates))
+        return {r["output_path"] for r in hits.select("output_path").distinct().collect()}
 
     def append(self, rows: Iterable[Mapping]) -> None:
         """Append ledger rows given as mappings; raise on a repeated (job_id, batch_id)."""
@@ -85,7 +85,19 @@ class Ledger:
             records.append(tuple(values.get(c) for c in LEDGER_COLUMNS))
         if not records:
             return
-        self.append_frame(self.spark.createDataFrame(records, LEDGER_SCHEMA))
+        pairs = [(r[0], r[1]) for r in records]
+        if len(set(pairs)) != len(pairs):
+            raise DuplicateBatchError("the new ledger rows repeat a (job_id, batch_id) pair")
+        self._refuse_existing(sorted({p[0] for p in pairs}), [p[1] for p in pairs])
+        self.spark.createDataFrame(records, LEDGER_SCHEMA).write.mode("append") \
+            .partitionBy("job_id").parquet(self.path)
+
+    def _refuse_existing(self, job_ids: list[str], batch_ids: list[int]) -> None:
+        existing = self.read().where(F.col("job_id").isin(job_ids) & F.col("batch_id").isin(batch_ids))
+        clash = existing.select("job_id", "batch_id").limit(1).collect()
+        if clash:
+            raise DuplicateBatchError(
+                f"job {clash[0]['job_id']!r} already committed batch {clash[0]['batch_id']}")
 
     def append_frame(self, rows: DataFrame) -> None:
         """Append the ledger rows of ``rows`` (computed in Spark) after checking for repeats."""
@@ -94,15 +106,10 @@ class Ledger:
         repeated = keys.groupBy("job_id", "batch_id").count().where("count > 1")
         if repeated.limit(1).count() > 0:
             raise DuplicateBatchError("the new ledger rows repeat a (job_id, batch_id) pair")
-        job_ids = [r["job_id"] for r in keys.select("job_id").distinct().limit(1001).collect()]
-        existing = self.read()
-        if len(job_ids) <= 1000:
-            existing = existing.where(F.col("job_id").isin(job_ids))
-        clash = existing.join(keys, ["job_id", "batch_id"], "left_semi")
-        if clash.limit(1).count() > 0:
-            first = clash.first()
+        clash = self.read().join(keys, ["job_id", "batch_id"], "left_semi").limit(1).collect()
+        if clash:
             raise DuplicateBatchError(
-                f"job {first['job_id']!r} already committed batch {first['batch_id']}")
+                f"job {clash[0]['job_id']!r} already committed batch {clash[0]['batch_id']}")
         rows.write.mode("append").partitionBy("job_id").parquet(self.path)
 
     def import_history(self, rows: DataFrame) -> None:

@@ -34,20 +34,14 @@ from tidemark.operators.records import CursorSplit, require_valid, split_bad_cur
 from tidemark.plans.ledger import Ledger
 from tidemark.plans.ordering import global_row_number
 from tidemark.session import path_exists
-from tidemark.sources.csv import csv_scan, write_csv
+from tidemark.sources.csv import csv_scan
+from tidemark.sources.sinks import csv_sink, parquet_sink, write_once
 
 Transform = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame, str], None]
 
-
-def parquet_sink(df: DataFrame, path: str) -> None:
-    """Write a batch as Parquet; fails if the folder exists."""
-    df.write.mode("errorifexists").parquet(path)
-
-
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a batch as header CSV that reads back unchanged; fails if the folder exists."""
-    write_csv(df, path, header=True, mode="errorifexists")
+__all__ = ["Job", "RunResult", "backlog_drain", "csv_reader", "csv_sink", "drain", "incremental_step",
+           "next_chunk", "parquet_sink", "prepare_source", "read_committed"]
 
 
 @dataclass(frozen=True)
@@ -111,10 +105,12 @@ def next_chunk(source: DataFrame, job: Job, position: Position | None) -> DataFr
 
 def _free_batch_path(spark: SparkSession, ledger: Ledger, root: str, job_id: str,
                      end_offset: int, batch_id: int) -> str:
+    """``<job>_<end_offset>`` if no folder or ledger row has it, else a name with the batch id."""
     base = f"{root.rstrip('/')}/{job_id}_{end_offset}"
-    candidates = [base, f"{base}_b{batch_id}"] + [f"{base}_b{batch_id}_r{i}" for i in range(1, 1000)]
+    candidates = [base, f"{base}_b{batch_id}"] + [f"{base}_b{batch_id}_r{i}" for i in range(1, 100)]
+    named = ledger.named_paths(job_id, candidates)
     for path in candidates:
-        if not path_exists(spark, path) and not ledger.names_path(job_id, path):
+        if path not in named and not path_exists(spark, path):
             return path
     raise RuntimeError(f"no free batch folder for job {job_id!r} under {root}")
 
@@ -154,8 +150,7 @@ def incremental_step(
         result = transform(chunk) if transform is not None else chunk
         sink(result, path)
         if quarantine_root is not None:
-            split.bad.write.mode("errorifexists").parquet(
-                f"{quarantine_root.rstrip('/')}/{job.job_id}_{batch_id}")
+            write_once(split.bad, f"{quarantine_root.rstrip('/')}/{job.job_id}_{batch_id}")
         run = RunResult(committed=True, batch_id=batch_id,
                         start_offset=None if position is None else position.offset,
                         end_offset=summary.end_offset, end_key=summary.end_key,
@@ -190,8 +185,7 @@ def drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger, outp
             if not run.committed:
                 break
             if quarantine_root is not None and not runs:
-                split.bad.write.mode("errorifexists").parquet(
-                    f"{quarantine_root.rstrip('/')}/{job.job_id}_{run.batch_id}")
+                write_once(split.bad, f"{quarantine_root.rstrip('/')}/{job.job_id}_{run.batch_id}")
             runs.append(run)
     finally:
         valid.unpersist()

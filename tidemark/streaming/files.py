@@ -25,8 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.cursor import offset_value
 from tidemark.operators.records import record_projection, split_bad_cursors
 from tidemark.plans.ledger import Ledger
-from tidemark.session import path_exists
 from tidemark.sources.csv import CSV_READ_OPTIONS
+from tidemark.sources.sinks import write_once
 
 # The export record as read from arriving CSV files: every column is text.
 EXPORT_FILE_SCHEMA = T.StructType([
@@ -35,13 +35,6 @@ EXPORT_FILE_SCHEMA = T.StructType([
 ])
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write a micro-batch's rows to ``path`` unless an earlier attempt completed it."""
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    df.write.mode("append").parquet(path)
-
-
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

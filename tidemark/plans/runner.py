@@ -68,8 +68,14 @@ class Job:
 
     @property
     def order_keys(self) -> tuple[str, ...]:
+        """Keys that order rows within a chunk (keyset and cut)."""
         return self.keys if self.mode in ("keyset", "cut") else ()
 
+    @property
+    def resume_keys(self) -> tuple[str, ...]:
+        """Keys a run resumes after; only keyset mode resumes inside a tie."""
+        return self.keys if self.mode == "keyset" else ()
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -99,7 +105,7 @@ def prepare_source(source: DataFrame, job: Job) -> CursorSplit:
 def next_chunk(source: DataFrame, job: Job, position: Position | None) -> DataFrame:
     """The rows the job would take next from ``position``; changes no state."""
     split = prepare_source(source, job)
-    pending = pending_rows(split.valid, job.cursor, position, job.order_keys)
+    pending = pending_rows(split.valid, job.cursor, position, job.resume_keys)
     return take_chunk(pending, job.cursor, job.chunk_size, job.mode, job.order_keys)
 
 
@@ -138,11 +144,11 @@ def incremental_step(
     state = ledger.current(job.job_id)
     last_batch, position = (0, None) if state is None else state
     split = prepare_source(source, job)
-    pending = pending_rows(split.valid, job.cursor, position, job.order_keys)
+    pending = pending_rows(split.valid, job.cursor, position, job.resume_keys)
     chunk = take_chunk(pending, job.cursor, job.chunk_size, job.mode, job.order_keys)
     chunk = chunk.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        summary = summarize_chunk(chunk, job.cursor, job.order_keys)
+        summary = summarize_chunk(chunk, job.cursor, job.resume_keys)
         if summary.row_count == 0:
             return RunResult(committed=False, start_offset=None if position is None else position.offset)
         batch_id = last_batch + 1

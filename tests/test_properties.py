@@ -59,9 +59,10 @@ def test_modes_agree_on_unique_cursors(spark, cursors, n):
 
 
 @SETTINGS
-@given(cursors=st.lists(st.integers(0, 5), min_size=1, max_size=25), n=st.integers(1, 6))
-def test_backlog_drain_equals_repeated_runs(spark, cursors, n):
-    job = Job("d", "ts", n, "keyset", ("k",))
+@given(cursors=st.lists(st.integers(0, 5), min_size=1, max_size=25), n=st.integers(1, 6),
+       mode=st.sampled_from(["keyset", "with_ties"]))
+def test_backlog_drain_equals_repeated_runs(spark, cursors, n, mode):
+    job = Job("d", "ts", n, mode, ("k",) if mode == "keyset" else ())
     one = fresh_dir(spark, "one")
     backlog_drain(spark, _frame(spark, cursors, 3), job, Ledger(spark, f"{one}/ledger"), f"{one}/out")
     many = fresh_dir(spark, "many")

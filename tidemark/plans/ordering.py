@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 PID = "__tm_pid"
 POS = "__tm_pos"
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -31,8 +33,9 @@ def range_ordered(df: DataFrame, order_cols: Sequence[str], num_partitions: int
     """``df`` range-partitioned and sorted on ``order_cols``, with partition and position.
 
     Adds ``__tm_pid`` (partition index, in global order) and ``__tm_pos`` (row
-    position inside the partition, from 0). The result is checkpointed to the
-    session's checkpoint folder so that every later use sees the same partitions.
+    position inside the partition, from 0). The result is written once to the
+    session's checkpoint folder (``materialize``), so every later use sees the
+    same positions.
     """
     n = _partitions(df, num_partitions)
     cols = [F.col(c) for c in order_cols]
@@ -43,7 +46,7 @@ def range_ordered(df: DataFrame, order_cols: Sequence[str], num_partitions: int
                .withColumn(POS, F.col("__tm_mono") - F.shiftleft(F.col(PID), _POS_BITS))
                .drop("__tm_mono"))
     if checkpoint:
-        ordered = ordered.checkpoint(eager=True)
+        ordered = materialize(ordered, "range-ordered")
     return ordered
 
 

@@ -31,6 +31,7 @@ from tidemark.operators.chunking import (
     take_chunk,
 )
 from tidemark.operators.records import CursorSplit, require_valid, split_bad_cursors
+from tidemark.plans.drains import drain_boundaries
 from tidemark.plans.ledger import Ledger
 from tidemark.plans.ordering import global_row_number
 from tidemark.session import path_exists
@@ -199,36 +200,55 @@ def drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger, outp
 
 
 def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger,
-                  output_root: str, transform: Transform | None = None) -> DataFrame:
-    """Cut every pending row into consecutive batches of N and commit them in one job.
-
-    Exact for ``keyset`` mode (or unique cursors): row r after the job's
-    position, in (cursor, keys) order, goes to batch ``last + (r - 1) div N + 1``,
-    which is what repeated single runs would commit. Rows are numbered with a
-    range-partitioned global order, all batches are written by one job into
+                  output_root: str, transform: Transform | None = None,
+                  quarantine_root: str | None = None) -> DataFrame:
+    """Cut every pending row into the batches repeated runs would make, and commit them in one job.
+
+    ``keyset``: row r after the job's position, in (cursor, keys) order, goes to
+    batch ``last + (r - 1) div N + 1``; rows are numbered with a range-partitioned
+    global order. ``with_ties``: batch boundaries are found by pointer doubling
+    over the per-value counts (``tidemark.plans.drains``) and each row joins its
+    value's batch. Either way all batches are written by one job into
     ``batch_id=`` folders, and the ledger rows are appended after that write.
     ``transform`` sees all rows with their ``batch_id`` column and must keep it.
     Returns the appended ledger rows.
     """
-    if job.mode != "keyset":
-        raise ValueError("backlog_drain cuts batches by row number, which needs keyset mode")
+    if job.mode not in ("keyset", "with_ties"):
+        raise ValueError("backlog_drain needs keyset or with_ties mode; use drain() for cut")
     n = check_chunk_size(job.chunk_size)
     state = ledger.current(job.job_id)
     last_batch, position = (0, None) if state is None else state
     split = prepare_source(source, job)
-    pending = pending_rows(split.valid, job.cursor, position, job.order_keys)
-    order = [job.cursor, *job.order_keys]
-    numbered = global_row_number(pending, order, name="__tm_rn")
-    batch = F.lit(last_batch + 1) + F.floor((F.col("__tm_rn") - 1) / F.lit(n)).cast("long")
-    rows = numbered.withColumn("batch_id", batch.cast("long"))
+    pending = pending_rows(split.valid, job.cursor, position, job.resume_keys)
+    first_start = F.lit(None if position is None else position.offset).cast("long")
+    if job.mode == "keyset":
+        rows, per_batch = _keyset_batches(pending, job, n, last_batch)
+    else:
+        rows, per_batch = _tie_batches(pending, job, n, last_batch)
     root = f"{output_root.rstrip('/')}/{job.job_id}_drain_from_{last_batch + 1}"
     if path_exists(spark, root):
         raise RuntimeError(f"drain folder {root} already exists")
-    out = rows.drop("__tm_rn")
-    out = transform(out) if transform is not None else out
+    out = transform(rows) if transform is not None else rows
     out.write.mode("errorifexists").partitionBy("batch_id").parquet(root)
+    if quarantine_root is not None:
+        write_once(split.bad, f"{quarantine_root.rstrip('/')}/{job.job_id}_drain_from_{last_batch + 1}")
+    ledger_rows = per_batch.select(
+        F.lit(job.job_id).alias("job_id"), "batch_id",
+        F.when(F.col("batch_id") == last_batch + 1, first_start)
+        .otherwise(F.col("start_offset")).alias("start_offset"),
+        "end_offset", "end_key", "row_count",
+        F.concat(F.lit(root + "/batch_id="), F.col("batch_id").cast("string")).alias("output_path"),
+        F.current_timestamp().alias("committed_at"))
+    ledger.append_frame(ledger_rows)
+    return ledger.read(job.job_id).where(F.col("batch_id") > last_batch)
 
-    key_json = F.to_json(F.struct(*[F.col(f"`{k}`").alias(k) for k in job.order_keys]))
+
+def _keyset_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
+    order = [job.cursor, *job.resume_keys]
+    numbered = global_row_number(pending, order, name="__tm_rn")
+    batch = F.lit(last_batch + 1) + F.floor((F.col("__tm_rn") - 1) / F.lit(n)).cast("long")
+    rows = numbered.withColumn("batch_id", batch.cast("long"))
+    key_json = F.to_json(F.struct(*[F.col(f"`{k}`").alias(k) for k in job.resume_keys]))
     order_struct = F.struct(*[F.col(f"`{c}`") for c in order])
     per_batch = rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -236,17 +256,19 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
         F.max_by(key_json, order_struct).alias("end_key"))
     prev = per_batch.select((F.col("batch_id") + 1).alias("batch_id"),
                             F.col("end_offset").alias("start_offset"))
-    first_start = F.lit(None if position is None else position.offset).cast("long")
-    ledger_rows = (per_batch.join(prev, "batch_id", "left")
-                   .select(F.lit(job.job_id).alias("job_id"), "batch_id",
-                           F.when(F.col("batch_id") == last_batch + 1, first_start)
-                           .otherwise(F.col("start_offset")).alias("start_offset"),
-                           "end_offset", "end_key", "row_count",
-                           F.concat(F.lit(root + "/batch_id="), F.col("batch_id").cast("string"))
-                           .alias("output_path"),
-                           F.current_timestamp().alias("committed_at")))
-    ledger.append_frame(ledger_rows)
-    return ledger.read(job.job_id).where(F.col("batch_id") > last_batch)
+    return rows.drop("__tm_rn"), per_batch.join(prev, "batch_id", "left")
+
+
+def _tie_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
+    runs, per_value = drain_boundaries(pending, job.cursor, n)
+    value = offset_value(pending, job.cursor)
+    rows = (pending.withColumn("__tm_v", value)
+            .join(per_value.select(F.col("v").alias("__tm_v"), "batch_id"), "__tm_v")
+            .drop("__tm_v")
+            .withColumn("batch_id", F.col("batch_id") + F.lit(last_batch)))
+    per_batch = runs.select((F.col("batch_id") + F.lit(last_batch)).alias("batch_id"), "start_offset",
+                            "end_offset", F.lit(None).cast("string").alias("end_key"), "row_count")
+    return rows, per_batch
 
 
 def read_committed(spark: SparkSession, ledger: Ledger, job_id: str,

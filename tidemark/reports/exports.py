@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.chunking import Position, offset_filter
 from tidemark.operators.records import cursor_cast, record_projection, split_bad_cursors
-from tidemark.plans.ordering import exclusive_prefix_max, running_sum
+from tidemark.plans.drains import drain_boundaries
+from tidemark.plans.ordering import exclusive_prefix_max
 from tidemark.plans.runner import Job, next_chunk
 from tidemark.reports.tables import PERSON_EXPORTS, table
 
@@ -95,54 +96,15 @@ def late_export_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(late).cast("long").alias("late_rows"))
 
 
-def cursor_value_counts(valid: DataFrame, cursor: str) -> DataFrame:
-    """One row per distinct cursor value: its row count ``cnt`` and the running total ``cum``."""
-    counts = valid.groupBy(cursor).agg(F.count(F.lit(1)).alias("cnt"))
-    return running_sum(counts, [cursor], "cnt", "cum")
-
-
-def drain_boundaries(counts: DataFrame, cursor: str, n: int) -> list[tuple[int, int, int]]:
-    """Boundaries of a drain that resumes strictly after each run's largest cursor.
-
-    Run i ends at the value holding the row ranked ``p + n``, where ``p`` rows
-    are at or below the previous boundary; ``cut`` and ``with_ties`` share these
-    boundaries. Returns ``(end_value, rows_through_it, rows_at_it)`` per run.
-    Each step is one small query over the per-value table, which is kept in
-    memory for the loop.
-    """
-    table_ = counts.select(cursor, "cnt", "cum").persist()
-    try:
-        out = []
-        done = 0
-        while True:
-            row = (table_.where(F.col("cum") >= F.lit(done + n)).orderBy("cum").limit(1)
-                   .select(cursor, "cum", "cnt").first())
-            if row is None:
-                last = (table_.where(F.col("cum") > F.lit(done)).orderBy(F.col("cum").desc()).limit(1)
-                        .select(cursor, "cum", "cnt").first())
-                if last is not None:
-                    out.append((int(last[0]), int(last[1]), int(last[2])))
-                return out
-            out.append((int(row[0]), int(row[1]), int(row[2])))
-            done = int(row[1])
-    finally:
-        table_.unpersist()
-
-
 def cut_mode_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the original cut rule loses at each run's boundary when draining the export by 2000."""
-    n = 2000
-    counts = cursor_value_counts(_valid(spark, tables_dir), CURSOR)
-    rows = []
-    done = 0
-    for batch_id, (end_value, through, _at) in enumerate(drain_boundaries(counts, CURSOR, n), 1):
-        with_ties = through - done
-        taken = min(n, with_ties)
-        rows.append((batch_id, end_value, taken, with_ties - taken))
-        done = through
-    return spark.createDataFrame(
-        rows, "batch_id BIGINT, end_offset BIGINT, row_count BIGINT, lost_rows BIGINT")
+    """Rows the original cut rule loses at each run's boundary when draining the export by 2000.
 
+    Cut and with_ties runs end at the same boundaries; a cut run takes at most
+    N rows of its with_ties chunk, and the rest, all tied at the boundary, are lost.
+    """
+    runs, _ = drain_boundaries(_valid(spark, tables_dir), CURSOR, 2000)
+    return runs.select("batch_id", "end_offset", F.col("taken").alias("row_count"),
+                       (F.col("row_count") - F.col("taken")).cast("long").alias("lost_rows"))
 
 
 # Reference SQL (DuckDB) for the reports above. VALID_CURSOR_CTE adds ``cv``,

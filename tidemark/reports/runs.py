@@ -18,7 +18,6 @@ from tidemark.plans.runner import (
     RunResult,
     backlog_drain,
     csv_sink,
-    drain,
     incremental_step,
     read_committed,
 )
@@ -222,11 +221,15 @@ def csv_round_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drain_with_ties_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The CSV export drained by with_ties runs of 2000 until an empty chunk; its ledger rows."""
+    """The CSV export drained in with_ties runs of 2000 until nothing is pending; its ledger rows.
+
+    All runs are cut and written by one job (``backlog_drain``), which commits
+    what repeated single runs would commit; the tests check the two agree.
+    """
     ws = Workspace(spark, "drain_with_ties")
     job = Job("people_sync", "timestamp", 2000, "with_ties", bad_cursors="quarantine")
-    drain(spark, table(spark, tables_dir, PERSON_EXPORTS), job, ws.ledger, ws.batches,
-          quarantine_root=ws.quarantine)
+    backlog_drain(spark, table(spark, tables_dir, PERSON_EXPORTS), job, ws.ledger, ws.batches,
+                  quarantine_root=ws.quarantine)
     return ws.ledger.read(job.job_id).select("batch_id", "start_offset", "end_offset", "row_count")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -76,3 +76,16 @@ def copy_path(spark: SparkSession, src: str, dst: str) -> None:
     ok = jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_p, dst_fs, dst_p, False, True, conf)
     if not ok:
         raise OSError(f"could not copy {src} to {dst}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()``, but the copy is
+    columnar and compressed, so later reads are cheaper. Values computed while
+    writing (row positions, partition numbers) are kept as written, so every
+    later use of the result sees the same rows, even after executors are lost.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -119,3 +119,15 @@ def test_next_chunk_plan_pushes_the_cursor_filter_and_has_no_window(spark, table
     assert "Window" not in plan
     pushed = plan[plan.index("PushedFilters"):]
     assert "GreaterThan(updated_at" in pushed.split("]")[0]
+
+
+def test_narrowed_top_k_gives_the_same_chunks(spark, tables_dir, monkeypatch):
+    from conftest import assert_same_rows, duck
+    from tidemark.operators import chunking
+    from tidemark.reports import chunks
+    monkeypatch.setattr(chunking, "NARROW_PARTITIONS", 0)
+    con = duck(tables_dir)
+    for report, sql in ((chunks.next_chunk_report, chunks.NEXT_CHUNK_SQL),
+                        (chunks.chunk_limit_with_ties_report, chunks.CHUNK_LIMIT_WITH_TIES_SQL),
+                        (chunks.chunk_limit_keyset_report, chunks.CHUNK_LIMIT_KEYSET_SQL)):
+        assert_same_rows(report(spark, tables_dir), con, sql)

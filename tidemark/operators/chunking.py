@@ -124,20 +124,57 @@ def _literal_for(schema: T.StructType, column: str, value) -> Column:
     return F.lit(value).cast(data_type)
 
 
+# With more input partitions than this, a top-k first narrows its candidates.
+NARROW_PARTITIONS = 64
+_QUANTILES = [1e-7, 1e-6, 1e-5, 3e-5, 1e-4, 3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 0.1, 0.3]
+
+
+def _narrowing_cut(narrow: DataFrame, first: str, n: int):
+    """A value of the leading order column expected to have about 2n rows at or below it.
+
+    One mergeable sketch pass (``percentile_approx``) over the pending rows;
+    returns None when no listed quantile is small enough to help.
+    """
+    row = narrow.agg(F.count(F.lit(1)).alias("total"),
+                     F.percentile_approx(F.col(f"`{first}`"), _QUANTILES, 10_000).alias("q")).first()
+    total = row["total"]
+    if not total or row["q"] is None:
+        return None
+    for fraction, value in zip(_QUANTILES, row["q"]):
+        if fraction * total >= 2 * n + total / 10_000:
+            return value
+    return None
+
+
 def nth_in_order(pending: DataFrame, order: Sequence[str], n: int):
     """The values of ``order`` at the Nth row in that order, or at the last row if fewer.
 
     Returns ``(rows_up_to_it, values)``; ``values`` is None when nothing is
     pending. Time and date values come back as epoch numbers. Only the order
     columns are read, so the top-k carries narrow rows.
+
+    A top-k merges up to N rows from every partition in one task. On inputs
+    with many partitions a sketch pass first picks a cut on the leading column
+    holding about 2N rows, and the top-k runs on rows at or below it, so the
+    merge sees about 2N rows in all. If the cut turns out too low (fewer than N
+    rows under it, while more exist), the top-k is repeated without it.
     """
     narrow = pending.select(*[_transport(pending, c) for c in order])
     cols = [F.col(f"`{c}`") for c in order]
-    if n <= TOP_K_LIMIT:
-        head = narrow.orderBy(*cols).limit(n)
-    else:
+    if n > TOP_K_LIMIT:
         numbered = global_row_number(narrow, order, name="__tm_rn")
-        head = numbered.where(F.col("__tm_rn") <= F.lit(n)).drop("__tm_rn")
+        return _last_of(numbered.where(F.col("__tm_rn") <= F.lit(n)).drop("__tm_rn"), cols)
+    cut = None
+    if narrow.rdd.getNumPartitions() > NARROW_PARTITIONS:
+        cut = _narrowing_cut(narrow, order[0], n)
+    if cut is not None:
+        taken, last = _last_of(narrow.where(cols[0] <= F.lit(cut)).orderBy(*cols).limit(n), cols)
+        if taken == n:
+            return taken, last
+    return _last_of(narrow.orderBy(*cols).limit(n), cols)
+
+
+def _last_of(head: DataFrame, cols: list[Column]):
     row = head.agg(F.count(F.lit(1)).alias("n"), F.max(F.struct(*cols)).alias("last")).first()
     if row is None or row["n"] == 0:
         return 0, None

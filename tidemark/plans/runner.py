@@ -272,26 +272,38 @@ def _tie_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
 
 
 def read_committed(spark: SparkSession, ledger: Ledger, job_id: str,
-                   reader: Callable[[list[str]], DataFrame] | None = None) -> DataFrame:
+                   reader: Callable[[list[str]], DataFrame] | None = None) -> DataFrame | None:
     """A job's delivered rows, read only from folders that its ledger rows name.
 
     Each row carries the ``batch_id`` of the ledger row that names its folder.
-    Folders written by runs that never committed are not read. ``reader`` loads
-    a list of folders (Parquet by default).
+    Folders written by runs that never committed are not read. Batches written
+    together by ``backlog_drain`` share one root of ``batch_id=`` folders and are
+    read in one scan, pruned to the named batches. ``reader`` loads a list of
+    folders (Parquet by default). Returns None when nothing was delivered.
     """
     if reader is None:
         def reader(paths: list[str]) -> DataFrame:
             return spark.read.parquet(*paths)
     named = (ledger.read(job_id).where(F.col("output_path").isNotNull())
-             .select("batch_id", "output_path").distinct().orderBy("batch_id").collect())
-    frames = []
+             .select("batch_id", "output_path").distinct().collect())
+    drains: dict[str, list[int]] = {}
+    singles = []
     for row in named:
-        if not path_exists(spark, row["output_path"]):
-            continue
-        df = reader([row["output_path"]])
+        root, _, leaf = row["output_path"].rpartition("/batch_id=")
+        if root and leaf == str(row["batch_id"]):
+            drains.setdefault(root, []).append(int(row["batch_id"]))
+        elif path_exists(spark, row["output_path"]):
+            singles.append((int(row["batch_id"]), row["output_path"]))
+    frames = []
+    for root, batch_ids in sorted(drains.items()):
+        df = spark.read.option("basePath", root).parquet(root)
+        frames.append(df.where(F.col("batch_id").isin(batch_ids))
+                      .withColumn("batch_id", F.col("batch_id").cast("long")))
+    for batch_id, path in sorted(singles):
+        df = reader([path])
         if "batch_id" in df.columns:
             df = df.drop("batch_id")
-        frames.append(df.withColumn("batch_id", F.lit(int(row["batch_id"])).cast("long")))
+        frames.append(df.withColumn("batch_id", F.lit(batch_id).cast("long")))
     if not frames:
         return None
     out = frames[0]

@@ -24,6 +24,7 @@ CASES = [
     (exports.chunk_count_report, exports.CHUNK_COUNT_SQL),
     (exports.keyset_key_check_report, exports.KEYSET_KEY_CHECK_SQL),
     (exports.late_export_rows_report, exports.LATE_EXPORT_ROWS_SQL),
+    (exports.bad_cursor_profile_report, exports.BAD_CURSOR_PROFILE_SQL),
     (ledger_reports.offset_lookup_report, ledger_reports.OFFSET_LOOKUP_SQL),
     (ledger_reports.ledger_conflicts_report, ledger_reports.LEDGER_CONFLICTS_SQL),
     (ledger_reports.ledger_gaps_report, ledger_reports.LEDGER_GAPS_SQL),

@@ -8,9 +8,10 @@ cursors compare as numbers, never as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.cursor import INT_TEXT_PATTERN, parse_int_text
 from tidemark.operators.chunking import Position, offset_filter
 from tidemark.operators.records import cursor_cast, record_projection, split_bad_cursors
 from tidemark.plans.drains import drain_boundaries
@@ -107,6 +108,36 @@ def cut_mode_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.col("row_count") - F.col("taken")).cast("long").alias("lost_rows"))
 
 
+def bad_cursor_kind(text: Column) -> Column:
+    """Why a cursor text is unusable: null, empty, spaced, decimal, out_of_range or other.
+
+    Null for a valid cursor. ``spaced`` is an integer with outer spaces and
+    ``out_of_range`` an integer beyond BIGINT: both are fixable at the source,
+    unlike ``other`` (placeholders such as N/A).
+    """
+    spaced = text.rlike(r"\A *[+-]?[0-9]+ *\z")
+    decimal = text.rlike(r"\A[+-]?[0-9]+\.[0-9]+\z")
+    valid = parse_int_text(text).isNotNull()
+    return (F.when(text.isNull(), "null")
+            .when(text == "", "empty")
+            .when(valid, None)
+            .when(text.rlike(INT_TEXT_PATTERN), "out_of_range")
+            .when(spaced, "spaced")
+            .when(decimal, "decimal")
+            .otherwise("other"))
+
+
+def bad_cursor_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file and kind of fault, how many rows carry an unusable cursor.
+
+    A data-quality report for the export's producers: where bad cursors come
+    from and which kinds could be repaired upstream.
+    """
+    kinds = _exports(spark, tables_dir).select("export_file", bad_cursor_kind(F.col(CURSOR)).alias("kind"))
+    return kinds.where(F.col("kind").isNotNull()).groupBy("export_file", "kind").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"))
+
+
 # Reference SQL (DuckDB) for the reports above. VALID_CURSOR_CTE adds ``cv``,
 # the cursor's BIGINT value, null for a text that is not an integer.
 VALID_CURSOR_CTE = """
@@ -157,3 +188,18 @@ SELECT v.export_file, count(v.cv) AS valid_rows,
        count(*) FILTER (WHERE v.cv <= r.reached) AS late_rows
 FROM v JOIN r USING (export_file) GROUP BY v.export_file
 """
+
+BAD_CURSOR_PROFILE_SQL = """
+SELECT export_file, kind, count(*) AS "rows" FROM (
+  SELECT export_file, CASE
+      WHEN "timestamp" IS NULL THEN 'null'
+      WHEN "timestamp" = '' THEN 'empty'
+      WHEN regexp_full_match("timestamp", '[+-]?[0-9]+') AND TRY_CAST("timestamp" AS BIGINT) IS NOT NULL
+        THEN NULL
+      WHEN regexp_full_match("timestamp", '[+-]?[0-9]+') THEN 'out_of_range'
+      WHEN regexp_full_match("timestamp", ' *[+-]?[0-9]+ *') THEN 'spaced'
+      WHEN regexp_full_match("timestamp", '[+-]?[0-9]+[.][0-9]+') THEN 'decimal'
+      ELSE 'other' END AS kind
+  FROM person_exports)
+WHERE kind IS NOT NULL GROUP BY export_file, kind
+"""

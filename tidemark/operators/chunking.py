@@ -200,6 +200,10 @@ def take_chunk(pending: DataFrame, cursor: str, n: int, tie_mode: str,
     if tie_mode not in ("keyset", "cut"):
         raise ValueError(f"unknown tie mode {tie_mode!r}")
     order = [cursor] + list(keys)
+    if n <= TOP_K_LIMIT and pending.rdd.getNumPartitions() <= NARROW_PARTITIONS:
+        # (cursor, keys) is a total order, so the top-k is the same rows on every
+        # evaluation; on few partitions its single merge is cheap and one job suffices.
+        return pending.orderBy(*_order_columns(cursor, keys)).limit(n)
     _, last = nth_in_order(pending, order, n)
     if last is None:
         return pending.limit(0)

@@ -3,29 +3,39 @@
 A run that resumes strictly after its largest cursor ends at the value holding
 the row ranked ``p + n``, where ``p`` rows lie at or below the previous run's
 end. Each boundary depends on the one before, so a naive drain needs one step
-per run. Here the chain of boundaries is found by pointer doubling:
+per run. Here the chain of boundaries is found without walking it:
 
 1. Reduce the pending rows to one row per cursor value with its count, and take
    the running total ``cum`` in value order (a range-partitioned running sum).
-2. Give every position ``p`` (0 and each ``cum``) its successor: the smallest
-   ``cum >= p + n``, or the last position when fewer rows remain. This is one
-   ordered pass over positions merged with their targets.
-3. Starting from position 0, jump by 1, 2, 4, ... successors at once. After k
-   passes every boundary within 2^k runs is known; each pass is two joins.
-
-Every step is a distributed join or running sum over the per-value table; no
-list of values or boundaries passes through the driver.
+   Position ``p`` means "p rows at or below the boundary".
+2. The chain moves in steps of exactly ``n`` (p, p + n, p + 2n, ...) until the
+   target rank falls strictly inside a tied value (one with several rows); the
+   boundary then moves to that value's last rank. So only tied values can bend
+   the chain. For each start position (0 and the end of each tied value) the
+   first tied value it would hit is found per phase (rank mod n): the interior
+   ranks of tied values, one per phase, are merged with the start positions in
+   rank order and a running window carries the nearest later hit.
+3. The start positions and their hits form a small graph (one node per tied
+   value). The nodes reached from position 0 are found by pointer doubling: k
+   passes cover 2^k hops, each pass two joins.
+4. The boundaries between two reached nodes are an arithmetic run of
+   positions, expanded with ``sequence``; the tail after the last hit runs to
+   the final position.
+
+Only tied values enter the graph, so its size is the number of tied values,
+not of rows; every step is a distributed join, window or aggregate and no list
+of values or boundaries passes through the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.cursor import offset_value
-from tidemark.plans.ordering import exclusive_prefix_max, running_sum
+from tidemark.plans.ordering import running_sum
 from tidemark.session import materialize
 
 
@@ -35,40 +45,51 @@ def value_counts(rows: DataFrame, cursor: str) -> DataFrame:
     return values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _successors(positions: DataFrame, n: int, total: int) -> DataFrame:
-    """For each position ``cum``: the smallest position >= cum + n, else the last one."""
+def _tie_hops(positions: DataFrame, n: int) -> DataFrame:
+    """For each start node (0 and the end of each tied value): its first tie hit.
+
+    Columns ``node``, ``nxt`` (the hit value's last position, null when the chain
+    runs to the end without a hit) and ``steps`` (runs from ``node`` to ``nxt``).
+    """
     spark = positions.sparkSession
-    ends = positions.select((F.col("cum") * -2).alias("k"), (-F.col("cum")).alias("val"),
-                            F.lit(None).cast("long").alias("node"))
-    starts = positions.select("cum").unionByName(spark.createDataFrame([(0,)], "cum long"))
-    targets = starts.select((-(F.col("cum") + n) * 2 + 1).alias("k"), F.lit(None).cast("long").alias("val"),
-                            F.col("cum").alias("node"))
-    found = exclusive_prefix_max(ends.unionByName(targets), "k", "val", "best")
-    nxt = F.when(F.col("best").isNotNull(), -F.col("best")) \
-        .when(F.col("node") < F.lit(total), F.lit(total))
-    return found.where(F.col("node").isNotNull()).select("node", nxt.cast("long").alias("nxt"))
-
-
-def _chain_from_zero(spark: SparkSession, jumps: DataFrame, max_steps: int) -> DataFrame:
-    """Positions reached from 0 by following ``nxt``, with their step count (0 for the start).
-
-    Every step advances at least one chunk, so the chain has at most
-    ``max_steps`` steps and ceil(log2(max_steps + 1)) doubling passes suffice.
+    tied = positions.where(F.col("cnt") >= 2).select((F.col("cum") - F.col("cnt")).alias("s"), "cum")
+    first_interior = F.col("s") + 1
+    last_interior = F.col("s") + F.least(F.col("cum") - F.col("s") - 1, F.lit(n))
+    entries = tied.select(F.explode(F.sequence(first_interior, last_interior)).alias("rank"),
+                          F.col("cum").alias("hit"))
+    starts = tied.select(F.col("cum").alias("rank")).unionByName(spark.createDataFrame([(0,)], "rank long"))
+    merged = (entries.select("rank", "hit", F.lit(None).cast("long").alias("node"))
+              .unionByName(starts.select("rank", F.lit(None).cast("long").alias("hit"),
+                                         F.col("rank").alias("node"))))
+    by_phase = Window.partitionBy(F.pmod(F.col("rank"), F.lit(n))).orderBy(F.col("rank").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    later_hit = F.last(F.when(F.col("hit").isNotNull(), F.struct("rank", "hit")), ignorenulls=True)
+    found = merged.withColumn("later", later_hit.over(by_phase)).where(F.col("node").isNotNull())
+    return found.select(
+        "node",
+        F.col("later.hit").alias("nxt"),
+        ((F.col("later.rank") - F.col("node")) / F.lit(n)).cast("long").alias("steps"))
+
+
+def _reached_from_zero(spark: SparkSession, hops: DataFrame, max_hops: int) -> DataFrame:
+    """Nodes reached from 0 by following ``nxt``, with the run count ``step`` to reach them.
+
+    Pointer doubling: after k passes every node within 2^k hops is known.
     """
-    jump = materialize(jumps.where(F.col("nxt").isNotNull()), "drain-jumps")
+    jump = materialize(hops.where(F.col("nxt").isNotNull()), "drain-hops")
     reached = spark.createDataFrame([(0, 0)], "node long, step long")
-    passes = max(1, math.ceil(math.log2(max_steps + 1)))
-    span = 1
+    passes = max(1, math.ceil(math.log2(max_hops + 1)))
     for k in range(passes):
         moved = reached.join(jump, "node").select(
-            F.col("nxt").alias("node"), (F.col("step") + span).alias("step"))
+            F.col("nxt").alias("node"), (F.col("step") + F.col("steps")).alias("step"))
         reached = materialize(reached.unionByName(moved), "drain-chain")
         if k + 1 < passes:
             a, b = jump.alias("a"), jump.alias("b")
-            jump = materialize(a.join(b, F.col("a.nxt") == F.col("b.node"))
-                               .select(F.col("a.node").alias("node"), F.col("b.nxt").alias("nxt")),
-                               "drain-jumps")
-            span *= 2
+            jump = materialize(
+                a.join(b, F.col("a.nxt") == F.col("b.node"))
+                .select(F.col("a.node").alias("node"), F.col("b.nxt").alias("nxt"),
+                        (F.col("a.steps") + F.col("b.steps")).alias("steps")),
+                "drain-hops")
     return reached
 
 
@@ -82,26 +103,45 @@ def drain_boundaries(rows: DataFrame, cursor: str, n: int) -> tuple[DataFrame, D
     value ``v`` to the ``batch_id`` of the with_ties run that delivers it.
     """
     spark = rows.sparkSession
-    counts = value_counts(rows, cursor)
-    positions = running_sum(counts, ["v"], "cnt", "cum")
-    total_row = positions.agg(F.max("cum")).first()[0]
-    if total_row is None:
+    positions = materialize(running_sum(value_counts(rows, cursor), ["v"], "cnt", "cum"), "drain-positions")
+    stats = positions.agg(F.max("cum").alias("total"),
+                          F.count(F.when(F.col("cnt") >= 2, 1)).alias("tied")).first()
+    if stats["total"] is None:
         empty_runs = spark.createDataFrame(
             [], "batch_id long, start_offset long, end_offset long, row_count long, taken long")
         return empty_runs, spark.createDataFrame([], "v long, batch_id long")
-    total = int(total_row)
-    chain = _chain_from_zero(spark, _successors(positions, n, total), math.ceil(total / n))
-    ends = chain.where(F.col("step") >= 1).join(
-        positions.select(F.col("cum").alias("node"), F.col("v").alias("end_offset")), "node")
-    previous = chain.select((F.col("step") + 1).alias("step"), F.col("node").alias("prev_node"))
-    before = ends.join(previous, "step", "left").join(
-        positions.select(F.col("cum").alias("prev_node"), F.col("v").alias("start_offset")),
-        "prev_node", "left")
-    with_ties = F.col("node") - F.coalesce(F.col("prev_node"), F.lit(0))
-    runs = before.select(
-        F.col("step").alias("batch_id"), F.col("start_offset"), "end_offset",
-        with_ties.alias("row_count"), F.least(with_ties, F.lit(n)).cast("long").alias("taken"))
-    marked = positions.join(ends.select(F.col("node").alias("cum"), F.lit(1).alias("is_end")), "cum", "left")
+    total = int(stats["total"])
+    hops = materialize(_tie_hops(positions, n), "drain-tie-hops")
+    # Each hop moves at least one run, and each lands on a distinct tied value.
+    reached = _reached_from_zero(spark, hops, min(int(stats["tied"]) + 1, math.ceil(total / n)))
+
+    # Runs between a reached node and its hit are an arithmetic run of positions;
+    # after the last reached node the positions run on to the total.
+    legs = reached.join(hops, "node", "left")
+    count_after = F.when(F.col("nxt").isNotNull(), F.col("steps") - 1) \
+        .otherwise(F.ceil((F.lit(total) - F.col("node")) / F.lit(n)) - 1)
+    middle = legs.where(count_after >= 1).select(
+        "node", "step", F.explode(F.sequence(F.lit(1).cast("long"), count_after.cast("long"))).alias("j"))
+    between = middle.select((F.col("node") + F.col("j") * n).alias("pos"),
+                            (F.col("step") + F.col("j")).alias("batch_id"))
+    hits = reached.where(F.col("step") >= 1).select(F.col("node").alias("pos"), F.col("step").alias("batch_id"))
+    last_leg = legs.where(F.col("nxt").isNull() & (F.col("node") < total))
+    tail = last_leg.select(F.lit(total).cast("long").alias("pos"),
+                           (F.col("step") + F.ceil((F.lit(total) - F.col("node")) / F.lit(n))).cast("long")
+                           .alias("batch_id"))
+    ends = materialize(hits.unionByName(between).unionByName(tail), "drain-ends")
+
+    value_at = positions.select(F.col("cum").alias("pos"), F.col("v").alias("end_offset"))
+    previous = ends.select((F.col("batch_id") + 1).alias("batch_id"), F.col("pos").alias("prev_pos"))
+    runs = (ends.join(value_at, "pos")
+            .join(previous, "batch_id", "left")
+            .join(value_at.select(F.col("pos").alias("prev_pos"), F.col("end_offset").alias("start_offset")),
+                  "prev_pos", "left"))
+    with_ties = F.col("pos") - F.coalesce(F.col("prev_pos"), F.lit(0))
+    runs = runs.select("batch_id", "start_offset", "end_offset", with_ties.cast("long").alias("row_count"),
+                       F.least(with_ties, F.lit(n)).cast("long").alias("taken"))
+
+    marked = positions.join(ends.select(F.col("pos").alias("cum"), F.lit(1).alias("is_end")), "cum", "left")
     weighted = marked.withColumn("is_end", F.coalesce(F.col("is_end"), F.lit(0)))
     per_value = running_sum(weighted, ["v"], "is_end", "ends_through").select(
         "v", (F.col("ends_through") - F.col("is_end") + 1).cast("long").alias("batch_id"))

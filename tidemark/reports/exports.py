@@ -81,19 +81,21 @@ def keyset_key_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_export_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file, rows at or below the cursor that earlier files (by name) already reached.
 
-    Rows are first reduced to one row per file (its largest valid cursor), the
-    running maximum over earlier files is computed on that small table, and the
-    rows are then compared with their file's value in one join. Files holding
-    only bad cursors still get a row, with zero counts.
+    Rows are first counted per (file, cursor value), so a file holding most of
+    the rows costs one row per distinct cursor. The largest cursor per file and
+    the running maximum over earlier files are computed on the per-file table,
+    and the counts are compared with their file's value in one join. Files
+    holding only bad cursors still get a row, with zero counts.
     """
     parsed = cursor_cast(_exports(spark, tables_dir), CURSOR, value_column="cv")
-    rows = parsed.select("export_file", "cv")
-    per_file = rows.groupBy("export_file").agg(F.max("cv").alias("file_max"))
+    counted = parsed.groupBy("export_file", "cv").agg(F.count(F.lit(1)).alias("n"))
+    per_file = counted.groupBy("export_file").agg(F.max("cv").alias("file_max"))
     reached = exclusive_prefix_max(per_file, "export_file", "file_max", "reached")
-    marked = rows.join(reached.select("export_file", "reached"), "export_file")
-    late = F.when(F.col("cv") <= F.col("reached"), 1).otherwise(0)
+    marked = counted.join(reached.select("export_file", "reached"), "export_file")
+    valid = F.when(F.col("cv").isNotNull(), F.col("n")).otherwise(0)
+    late = F.when(F.col("cv") <= F.col("reached"), F.col("n")).otherwise(0)
     return marked.groupBy("export_file").agg(
-        F.count("cv").cast("long").alias("valid_rows"),
+        F.sum(valid).cast("long").alias("valid_rows"),
         F.sum(late).cast("long").alias("late_rows"))
 
 

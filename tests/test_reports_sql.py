@@ -1,4 +1,4 @@
-"""Each stateless report equals its reference SQL run by DuckDB on the same tables."""
+"""Each stateless report equals its expected-result SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each end-to-end run report equals its reference SQL on the same tables."""
+"""Each end-to-end run report equals its expected-result SQL on the same tables."""
 
 from __future__ import annotations
 

@@ -35,7 +35,7 @@ def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_rows(table(spark, tables_dir, PERSON_UPDATES), "updated_at", "ingested_at", "update_id")
 
 
-# Reference SQL (DuckDB) for late_rows_report.
+# Expected-result SQL (DuckDB) for late_rows_report.
 LATE_ROWS_SQL = """
 WITH v AS (SELECT * FROM person_updates WHERE updated_at IS NOT NULL),
 i AS (SELECT ingested_at, max(updated_at) AS m FROM v GROUP BY ingested_at),

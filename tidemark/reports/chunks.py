@@ -101,7 +101,7 @@ def day_cursor_chunk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunk.select(KEY, "cursor_day", F.lit(end_days).cast("long").alias("end_offset"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what each
+# Expected-result SQL (DuckDB, tables as views under their names) stating what each
 # report above returns; the tests compare the reports with these.
 OFFSET_FILTER_SQL = """
 SELECT update_id FROM person_updates WHERE epoch_us(updated_at) > 1717200000000000

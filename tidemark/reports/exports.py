@@ -140,7 +140,7 @@ def bad_cursor_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-# Reference SQL (DuckDB) for the reports above. VALID_CURSOR_CTE adds ``cv``,
+# Expected-result SQL (DuckDB) for the reports above. VALID_CURSOR_CTE adds ``cv``,
 # the cursor's BIGINT value, null for a text that is not an integer.
 VALID_CURSOR_CTE = """
 v AS (

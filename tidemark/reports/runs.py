@@ -283,7 +283,7 @@ def run_all_jobs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(outcomes, RUN_ALL_SCHEMA)
 
 
-# Reference SQL (DuckDB) for the runs above. RANKED numbers the rows that have a cursor.
+# Expected-result SQL (DuckDB) for the runs above. RANKED numbers the rows that have a cursor.
 RANKED_CTE = """
 r AS (SELECT *, epoch_us(updated_at) AS e,
              row_number() OVER (ORDER BY updated_at, update_id) AS rn

@@ -16,7 +16,7 @@ def source_dispatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("change_kind").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
-# Reference SQL (DuckDB) for source_dispatch_report.
+# Expected-result SQL (DuckDB) for source_dispatch_report.
 SOURCE_DISPATCH_SQL = """
 SELECT change_kind, count(*) AS n FROM person_updates GROUP BY change_kind
 """

@@ -60,8 +60,14 @@ class Ledger:
             df = df.where(F.col("job_id") == F.lit(job_id))
         return df
 
+    def exists(self) -> bool:
+        """True once anything has been committed to this ledger."""
+        return path_exists(self.spark, self.path)
+
     def current(self, job_id: str) -> tuple[int, Position] | None:
         """The job's highest batch and its position, or None before its first commit."""
+        if not self.exists():
+            return None
         row = current_offsets(self.read(job_id)).first()
         if row is None:
             return None
@@ -72,6 +78,8 @@ class Ledger:
 
     def named_paths(self, job_id: str, candidates: list[str]) -> set[str]:
         """Those of ``candidates`` that a committed row of the job names, in one query."""
+        if not self.exists():
+            return set()
         hits = self.read(job_id).where(F.col("output_path").isin(candidates))
         return {r["output_path"] for r in hits.select("output_path").distinct().collect()}
 
@@ -93,6 +101,8 @@ class Ledger:
             .partitionBy("job_id").parquet(self.path)
 
     def _refuse_existing(self, job_ids: list[str], batch_ids: list[int]) -> None:
+        if not self.exists():
+            return
         existing = self.read().where(F.col("job_id").isin(job_ids) & F.col("batch_id").isin(batch_ids))
         clash = existing.select("job_id", "batch_id").limit(1).collect()
         if clash:
@@ -127,7 +137,7 @@ class Ledger:
         This is how an operator rewinds (or fast-forwards) a job: the new row is
         the job's highest batch, so the next run resumes after ``offset``.
         """
-        state = self.current(job_id) if path_exists(self.spark, self.path) else None
+        state = self.current(job_id)
         batch_id = 1 if state is None else state[0] + 1
         start = None if state is None else state[1].offset
         self.append([dict(job_id=job_id, batch_id=batch_id, start_offset=start, end_offset=offset,

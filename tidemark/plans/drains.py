@@ -13,8 +13,9 @@ per run. Here the chain of boundaries is found without walking it:
    boundary then moves to that value's last rank. So only tied values can bend
    the chain. For each start position (0 and the end of each tied value) the
    first tied value it would hit is found per phase (rank mod n): the interior
-   ranks of tied values, one per phase, are merged with the start positions in
-   rank order and a running window carries the nearest later hit.
+   ranks of tied values, one per phase, are merged with the start positions,
+   ordered by (phase, rank descending), and a range-partitioned running maximum
+   carries the nearest later hit, whatever the number of phases.
 3. The start positions and their hits form a small graph (one node per tied
    value). The nodes reached from position 0 are found by pointer doubling: k
    passes cover 2^k hops, each pass two joins.
@@ -31,11 +32,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.cursor import offset_value
-from tidemark.plans.ordering import running_sum
+from tidemark.plans.ordering import exclusive_prefix_max, running_sum
 from tidemark.session import materialize
 
 
@@ -61,14 +62,20 @@ def _tie_hops(positions: DataFrame, n: int) -> DataFrame:
     merged = (entries.select("rank", "hit", F.lit(None).cast("long").alias("node"))
               .unionByName(starts.select("rank", F.lit(None).cast("long").alias("hit"),
                                          F.col("rank").alias("node"))))
-    by_phase = Window.partitionBy(F.pmod(F.col("rank"), F.lit(n))).orderBy(F.col("rank").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    later_hit = F.last(F.when(F.col("hit").isNotNull(), F.struct("rank", "hit")), ignorenulls=True)
-    found = merged.withColumn("later", later_hit.over(by_phase)).where(F.col("node").isNotNull())
+    # Order by (phase, rank descending): the rows before a start are the higher
+    # ranks of its phase (and all lower phases). The largest (phase, -rank, hit)
+    # among earlier entries is the nearest later hit if it has the start's phase.
+    keyed = merged.select("*", F.pmod(F.col("rank"), F.lit(n)).alias("phase"),
+                          (-F.col("rank")).alias("neg_rank"))
+    keyed = keyed.withColumn("entry", F.when(F.col("hit").isNotNull(),
+                                             F.struct("phase", "neg_rank", "hit")))
+    found = exclusive_prefix_max(keyed, ["phase", "neg_rank"], "entry", "later")
+    found = found.where(F.col("node").isNotNull())
+    same_phase = F.col("later.phase") == F.col("phase")
     return found.select(
         "node",
-        F.col("later.hit").alias("nxt"),
-        ((F.col("later.rank") - F.col("node")) / F.lit(n)).cast("long").alias("steps"))
+        F.when(same_phase, F.col("later.hit")).alias("nxt"),
+        F.when(same_phase, (-F.col("later.neg_rank") - F.col("node")) / F.lit(n)).cast("long").alias("steps"))
 
 
 def _reached_from_zero(spark: SparkSession, hops: DataFrame, max_hops: int) -> DataFrame:

@@ -74,15 +74,17 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "rn"
     return out.withColumn(name, rn.cast("long")).drop(PID, POS, "__tm_base")
 
 
-def exclusive_prefix_max(df: DataFrame, order_col: str, value_col: str, name: str,
+def exclusive_prefix_max(df: DataFrame, order_col: str | Sequence[str], value_col: str, name: str,
                          num_partitions: int | None = None) -> DataFrame:
-    """For each row, the largest ``value_col`` among rows with a smaller ``order_col``.
+    """For each row, the largest ``value_col`` among rows earlier in ``order_col`` order.
 
-    Rows that share an ``order_col`` value do not see each other. ``df`` should
-    hold one row per ``order_col`` value; aggregate it first when the column
-    repeats, which also removes any skew from hot values.
+    ``order_col`` is one column or a list ordered lexicographically, and should
+    be unique per row: aggregate repeated values first, which also removes any
+    skew from hot values. ``value_col`` may be any orderable type, structs
+    included. Null values are ignored.
     """
-    ordered = range_ordered(df, [order_col], num_partitions)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    ordered = range_ordered(df, order, num_partitions)
     base = _partition_base(ordered, F.col(value_col), F.max, F.max, "__tm_base")
     within = Window.partitionBy(PID).orderBy(POS).rowsBetween(Window.unboundedPreceding, -1)
     local = ordered.withColumn("__tm_local", F.max(value_col).over(within))

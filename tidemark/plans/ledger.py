@@ -14,11 +14,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.chunking import Position
+from tidemark.plans.ordering import exclusive_prefix_max
 from tidemark.session import path_exists
 
 LEDGER_SCHEMA = T.StructType([
@@ -183,6 +184,20 @@ def ledger_conflicts(ledger: DataFrame) -> DataFrame:
         "job_id", "batch_id", F.col("rows").cast("long"), F.col("distinct_rows").cast("long"))
 
 
+def _with_previous_batch(per_batch: DataFrame, carried: list[str]) -> DataFrame:
+    """Add ``prev`` (struct of ``batch_id`` and ``carried``) of the job's previous batch.
+
+    The previous batch is the same job's greatest batch_id below the row's. It
+    is found with a range-partitioned running maximum over (job_id, batch_id)
+    rather than a window partitioned by job, so a job with most of the batches
+    is still split across tasks. ``per_batch`` has one row per (job_id, batch_id).
+    """
+    keyed = per_batch.withColumn("__tm_here", F.struct("job_id", "batch_id", *carried))
+    found = exclusive_prefix_max(keyed, ["job_id", "batch_id"], "__tm_here", "__tm_prev")
+    same_job = F.col("__tm_prev.job_id") == F.col("job_id")
+    return found.withColumn("prev", F.when(same_job, F.col("__tm_prev"))).drop("__tm_here", "__tm_prev")
+
+
 def ledger_gaps(ledger: DataFrame) -> DataFrame:
     """Batch numbers from 1 to each job's highest that the job never committed.
 
@@ -191,10 +206,10 @@ def ledger_gaps(ledger: DataFrame) -> DataFrame:
     range is ever built.
     """
     ids = ledger.select("job_id", "batch_id").distinct()
-    prev = F.lag("batch_id").over(Window.partitionBy("job_id").orderBy("batch_id"))
-    with_prev = ids.withColumn("prev", F.coalesce(prev, F.lit(0)))
-    gaps = with_prev.where(F.col("batch_id") > F.col("prev") + 1)
-    missing = F.explode(F.sequence((F.col("prev") + 1).cast("long"), (F.col("batch_id") - 1).cast("long")))
+    with_prev = _with_previous_batch(ids, []).withColumn(
+        "prev_id", F.coalesce(F.col("prev.batch_id"), F.lit(0)))
+    gaps = with_prev.where(F.col("batch_id") > F.col("prev_id") + 1)
+    missing = F.explode(F.sequence((F.col("prev_id") + 1).cast("long"), (F.col("batch_id") - 1).cast("long")))
     return gaps.select("job_id", missing.alias("missing_batch_id"))
 
 
@@ -202,8 +217,8 @@ def offset_rewinds(ledger: DataFrame) -> DataFrame:
     """Commits whose end_offset is below the smallest end_offset of the job's previous batch."""
     rows = distinct_rows(ledger)
     per_batch = rows.groupBy("job_id", "batch_id").agg(F.min("end_offset").alias("batch_min"))
-    prev_min = F.lag("batch_min").over(Window.partitionBy("job_id").orderBy("batch_id"))
-    with_prev = per_batch.withColumn("previous_end_offset", prev_min).drop("batch_min")
+    with_prev = _with_previous_batch(per_batch, ["batch_min"]).select(
+        "job_id", "batch_id", F.col("prev.batch_min").alias("previous_end_offset"))
     joined = rows.join(with_prev, ["job_id", "batch_id"])
     rewinds = joined.where(F.col("end_offset") < F.col("previous_end_offset"))
     return rewinds.select("job_id", "batch_id", "end_offset", "previous_end_offset").distinct()

@@ -68,6 +68,10 @@ def test_bad_cursor_fails_or_is_quarantined(spark):
     assert batches(spark, ledger, "e3") == [[1, 4]]
     bad = spark.read.parquet(f"{root}/quarantine/e3_1")
     assert sorted(int(r["id"]) for r in bad.collect()) == [2, 3, 5, 6, 7, 8]
+    skipped = incremental_step(spark, df, Job("e3s", "ts", 10, "with_ties", bad_cursors="skip"), ledger, out)
+    assert skipped.row_count == 2
+    with pytest.raises(ValueError):
+        incremental_step(spark, df, Job("e3x", "ts", 10, "with_ties", bad_cursors="drop"), ledger, out)
 
 
 def test_late_rows_are_skipped_and_nothing_pending_commits_nothing(spark):

@@ -50,10 +50,16 @@ class Job:
     """An incremental job: its name, cursor, chunk size and how ties are cut.
 
     ``keys`` break ties on the cursor; with keys the default mode is ``keyset``,
-    without them ``with_ties``. ``bad_cursors`` is ``"fail"`` (raise when any
-    row has an unusable cursor) or ``"quarantine"`` (set such rows aside).
-    A text cursor is parsed as a BIGINT; rows whose text is not an integer are
-    bad.
+    without them ``with_ties``. A text cursor is parsed as a BIGINT; rows whose
+    text is not an integer, or whose cursor or key is null, are bad.
+    ``bad_cursors`` says what a run does with them:
+
+    ``"fail"``        raise if the source holds any (checks the cursor column of
+                      the whole source on every run);
+    ``"quarantine"``  leave them out of every chunk, and write them beside the
+                      batch when the run is given a ``quarantine_root``;
+    ``"skip"``        leave them out without checking, for large sources whose
+                      bad rows are swept separately with ``split_bad_cursors``.
     """
 
     job_id: str
@@ -93,8 +99,8 @@ class RunResult:
 
 def prepare_source(source: DataFrame, job: Job) -> CursorSplit:
     """Split a source into rows with a usable cursor (text cursors parsed) and the rest."""
-    if job.bad_cursors not in ("fail", "quarantine"):
-        raise ValueError(f"bad_cursors must be 'fail' or 'quarantine', got {job.bad_cursors!r}")
+    if job.bad_cursors not in ("fail", "quarantine", "skip"):
+        raise ValueError(f"bad_cursors must be 'fail', 'quarantine' or 'skip', got {job.bad_cursors!r}")
     text_cursor = isinstance(source.schema[job.cursor].dataType, T.StringType)
     split = split_bad_cursors(source, job.cursor, parsed_column=job.cursor if text_cursor else None,
                               required=job.order_keys)
@@ -156,7 +162,7 @@ def incremental_step(
         path = _free_batch_path(spark, ledger, output_root, job.job_id, summary.end_offset, batch_id)
         result = transform(chunk) if transform is not None else chunk
         sink(result, path)
-        if quarantine_root is not None:
+        if quarantine_root is not None and job.bad_cursors == "quarantine":
             write_once(split.bad, f"{quarantine_root.rstrip('/')}/{job.job_id}_{batch_id}")
         run = RunResult(committed=True, batch_id=batch_id,
                         start_offset=None if position is None else position.offset,
@@ -184,14 +190,14 @@ def drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger, outp
     """
     split = prepare_source(source, job)
     valid = split.valid.persist(StorageLevel.MEMORY_AND_DISK)
-    clean_job = Job(job.job_id, job.cursor, job.chunk_size, job.tie_mode, job.keys, "fail")
+    clean_job = Job(job.job_id, job.cursor, job.chunk_size, job.tie_mode, job.keys, "skip")
     runs: list[RunResult] = []
     try:
         while max_runs is None or len(runs) < max_runs:
             run = incremental_step(spark, valid, clean_job, ledger, output_root, transform, sink)
             if not run.committed:
                 break
-            if quarantine_root is not None and not runs:
+            if quarantine_root is not None and job.bad_cursors == "quarantine" and not runs:
                 write_once(split.bad, f"{quarantine_root.rstrip('/')}/{job.job_id}_{run.batch_id}")
             runs.append(run)
     finally:
@@ -230,7 +236,7 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
         raise RuntimeError(f"drain folder {root} already exists")
     out = transform(rows) if transform is not None else rows
     out.write.mode("errorifexists").partitionBy("batch_id").parquet(root)
-    if quarantine_root is not None:
+    if quarantine_root is not None and job.bad_cursors == "quarantine":
         write_once(split.bad, f"{quarantine_root.rstrip('/')}/{job.job_id}_drain_from_{last_batch + 1}")
     ledger_rows = per_batch.select(
         F.lit(job.job_id).alias("job_id"), "batch_id",

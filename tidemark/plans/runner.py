@@ -277,6 +277,11 @@ def _tie_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
     return rows, per_batch
 
 
+def _folder_key(path: F.Column) -> F.Column:
+    """A path with its scheme and leading slashes reduced to one slash, to compare locations."""
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
+
+
 def read_committed(spark: SparkSession, ledger: Ledger, job_id: str,
                    reader: Callable[[list[str]], DataFrame] | None = None) -> DataFrame | None:
     """A job's delivered rows, read only from folders that its ledger rows name.
@@ -284,32 +289,33 @@ def read_committed(spark: SparkSession, ledger: Ledger, job_id: str,
     Each row carries the ``batch_id`` of the ledger row that names its folder.
     Folders written by runs that never committed are not read. Batches written
     together by ``backlog_drain`` share one root of ``batch_id=`` folders and are
-    read in one scan, pruned to the named batches. ``reader`` loads a list of
-    folders (Parquet by default). Returns None when nothing was delivered.
+    read in one scan, pruned to the named batches. Folders of single runs are
+    read in one scan too; each row's batch comes from joining its file's folder
+    with the ledger. ``reader`` loads a list of folders (Parquet by default).
+    Returns None when nothing was delivered.
     """
     if reader is None:
         def reader(paths: list[str]) -> DataFrame:
             return spark.read.parquet(*paths)
-    named = (ledger.read(job_id).where(F.col("output_path").isNotNull())
-             .select("batch_id", "output_path").distinct().collect())
-    drains: dict[str, list[int]] = {}
-    singles = []
-    for row in named:
-        root, _, leaf = row["output_path"].rpartition("/batch_id=")
-        if root and leaf == str(row["batch_id"]):
-            drains.setdefault(root, []).append(int(row["batch_id"]))
-        elif path_exists(spark, row["output_path"]):
-            singles.append((int(row["batch_id"]), row["output_path"]))
+    named = ledger.read(job_id).where(F.col("output_path").isNotNull()).select("batch_id", "output_path")
+    in_drain = F.col("output_path").rlike(r"/batch_id=[0-9]+$")
     frames = []
-    for root, batch_ids in sorted(drains.items()):
+    roots = [r[0] for r in named.where(in_drain).select(
+        F.regexp_extract("output_path", r"^(.*)/batch_id=[0-9]+$", 1)).distinct().collect()]
+    for root in sorted(roots):
+        ids = named.where(in_drain & F.col("output_path").startswith(root + "/batch_id=")).select("batch_id")
         df = spark.read.option("basePath", root).parquet(root)
-        frames.append(df.where(F.col("batch_id").isin(batch_ids))
-                      .withColumn("batch_id", F.col("batch_id").cast("long")))
-    for batch_id, path in sorted(singles):
-        df = reader([path])
+        frames.append(df.withColumn("batch_id", F.col("batch_id").cast("long")).join(ids, "batch_id", "left_semi"))
+    singles = named.where(~in_drain)
+    paths = [r[0] for r in singles.select("output_path").distinct().collect()
+             if path_exists(spark, r[0])]
+    if paths:
+        df = reader(sorted(paths))
         if "batch_id" in df.columns:
             df = df.drop("batch_id")
-        frames.append(df.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        folders = singles.select(_folder_key(F.col("output_path")).alias("__tm_folder"), "batch_id")
+        located = df.withColumn("__tm_folder", _folder_key(F.regexp_replace(F.input_file_name(), "/[^/]*$", "")))
+        frames.append(located.join(folders, "__tm_folder").drop("__tm_folder"))
     if not frames:
         return None
     out = frames[0]

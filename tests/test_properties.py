@@ -60,9 +60,9 @@ def test_modes_agree_on_unique_cursors(spark, cursors, n):
 
 @SETTINGS
 @given(cursors=st.lists(st.integers(0, 5), min_size=1, max_size=25), n=st.integers(1, 6),
-       mode=st.sampled_from(["keyset", "with_ties"]))
+       mode=st.sampled_from(["keyset", "with_ties", "cut"]))
 def test_backlog_drain_equals_repeated_runs(spark, cursors, n, mode):
-    job = Job("d", "ts", n, mode, ("k",) if mode == "keyset" else ())
+    job = Job("d", "ts", n, mode, () if mode == "with_ties" else ("k",))
     one = fresh_dir(spark, "one")
     backlog_drain(spark, _frame(spark, cursors, 3), job, Ledger(spark, f"{one}/ledger"), f"{one}/out")
     many = fresh_dir(spark, "many")
@@ -73,6 +73,8 @@ def test_backlog_drain_equals_repeated_runs(spark, cursors, n, mode):
         return sorted(tuple(r) for r in Ledger(spark, f"{root}/ledger").read("d").select(*cols).collect())
 
     assert ledger_rows(one) == ledger_rows(many)
+    assert sorted(_delivered(spark, Ledger(spark, f"{one}/ledger"), "d")) == \
+        sorted(_delivered(spark, Ledger(spark, f"{many}/ledger"), "d"))
 
 
 def _python_drain(values, n):

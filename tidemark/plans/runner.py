@@ -214,13 +214,12 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
     batch ``last + (r - 1) div N + 1``; rows are numbered with a range-partitioned
     global order. ``with_ties``: batch boundaries are found by pointer doubling
     over the per-value counts (``tidemark.plans.drains``) and each row joins its
-    value's batch. Either way all batches are written by one job into
+    value's batch. ``cut``: the same boundaries, keeping the first N rows of each
+    batch in (cursor, keys) order; the rest, tied at the boundary, are lost. Either way all batches are written by one job into
     ``batch_id=`` folders, and the ledger rows are appended after that write.
     ``transform`` sees all rows with their ``batch_id`` column and must keep it.
     Returns the appended ledger rows.
     """
-    if job.mode not in ("keyset", "with_ties"):
-        raise ValueError("backlog_drain needs keyset or with_ties mode; use drain() for cut")
     n = check_chunk_size(job.chunk_size)
     state = ledger.current(job.job_id)
     last_batch, position = (0, None) if state is None else state
@@ -229,8 +228,10 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
     first_start = F.lit(None if position is None else position.offset).cast("long")
     if job.mode == "keyset":
         rows, per_batch = _keyset_batches(pending, job, n, last_batch)
-    else:
+    elif job.mode == "with_ties":
         rows, per_batch = _tie_batches(pending, job, n, last_batch)
+    else:
+        rows, per_batch = _cut_batches(pending, job, n, last_batch)
     root = f"{output_root.rstrip('/')}/{job.job_id}_drain_from_{last_batch + 1}"
     if path_exists(spark, root):
         raise RuntimeError(f"drain folder {root} already exists")
@@ -277,6 +278,32 @@ def _tie_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
     return rows, per_batch
 
 
+def _cut_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
+    """Cut-mode batches: the first n rows of each with_ties segment; tied rows past them are lost.
+
+    Segments come from ``drain_boundaries``; rows are numbered once in (cursor,
+    keys) order, and a row is delivered when its number is at most n past the
+    previous boundary's position.
+    """
+    runs, per_value = drain_boundaries(pending, job.cursor, n)
+    order = [job.cursor, *job.order_keys]
+    numbered = global_row_number(pending, order, name="__tm_rn")
+    value = offset_value(numbered, job.cursor)
+    with_batch = (numbered.withColumn("__tm_v", value)
+                  .join(per_value.select(F.col("v").alias("__tm_v"), "batch_id"), "__tm_v")
+                  .drop("__tm_v"))
+    first_rank = with_batch.groupBy("batch_id").agg(F.min("__tm_rn").alias("__tm_first"))
+    kept = (with_batch.join(first_rank, "batch_id")
+            .join(runs.select("batch_id", "taken"), "batch_id")
+            .where(F.col("__tm_rn") - F.col("__tm_first") < F.col("taken"))
+            .drop("__tm_rn", "__tm_first", "taken")
+            .withColumn("batch_id", F.col("batch_id") + F.lit(last_batch)))
+    per_batch = runs.select((F.col("batch_id") + F.lit(last_batch)).alias("batch_id"), "start_offset",
+                            "end_offset", F.lit(None).cast("string").alias("end_key"),
+                            F.col("taken").alias("row_count"))
+    return kept, per_batch
+
+
 def _folder_key(path: F.Column) -> F.Column:
     """A path with its scheme and leading slashes reduced to one slash, to compare locations."""
     return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")

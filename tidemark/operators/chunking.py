@@ -1,11 +1,16 @@
 """Offsets, pending rows and chunks.
 
-A chunk is the next N rows past a job's position in cursor order. Rather than
-carrying a ``LIMIT`` through the rest of the run, the chunk is found in two
-steps: one narrow job finds the bound (the cursor, and key, of the Nth pending
-row), then the chunk is the range ``position < (cursor, key) <= bound``. A
-range is a plain filter: it reaches the scan, runs in parallel, and gives the
-same rows every time it is evaluated, so a lost executor cannot change a chunk.
+A chunk is the next N rows past a job's position in cursor order. It must be
+the same rows every time it is evaluated, so that a lost executor cannot change
+it. Two forms give that:
+
+- A range. One narrow job finds the bound (the cursor, and key, of the Nth
+  pending row), then the chunk is ``position < (cursor, key) <= bound``: a plain
+  filter that reaches the scan and runs in parallel. This is always the form
+  for ``with_ties``, for inputs with many partitions and for very large N.
+- A top-k over a total order (``keyset``, or ``cut`` with keys) on inputs with
+  few partitions: ``ORDER BY cursor, keys LIMIT N`` in one job. Its single
+  merge is small there, and a total order makes the result repeatable.
 
 Tie modes, for a cut that falls inside a run of equal cursors:
 

@@ -183,10 +183,12 @@ def drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger, outp
           quarantine_root: str | None = None, max_runs: int | None = None) -> list[RunResult]:
     """Repeat ``incremental_step`` until a run finds nothing pending.
 
-    This is the exact form for ``with_ties`` and ``cut``, where each boundary
-    depends on the previous one. The parsed source is kept in memory for the
-    duration, so each run scans it once. Bad rows are written once, with the
-    first batch, when ``quarantine_root`` is given.
+    Each step is a full run with its own commit, so a failure stops the drain
+    after the last committed batch. For a source that does not change during
+    the drain, ``backlog_drain`` commits the same batches in one job. The
+    parsed source is kept in memory for the duration, so each run scans it
+    once. Bad rows are written once, with the first batch, when
+    ``quarantine_root`` is given.
     """
     split = prepare_source(source, job)
     valid = split.valid.persist(StorageLevel.MEMORY_AND_DISK)
@@ -215,8 +217,9 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
     global order. ``with_ties``: batch boundaries are found by pointer doubling
     over the per-value counts (``tidemark.plans.drains``) and each row joins its
     value's batch. ``cut``: the same boundaries, keeping the first N rows of each
-    batch in (cursor, keys) order; the rest, tied at the boundary, are lost. Either way all batches are written by one job into
-    ``batch_id=`` folders, and the ledger rows are appended after that write.
+    batch in (cursor, keys) order; the rest, tied at the boundary, are lost. In
+    every mode all batches are written by one job into ``batch_id=`` folders,
+    and the ledger rows are appended after that write.
     ``transform`` sees all rows with their ``batch_id`` column and must keep it.
     Returns the appended ledger rows.
     """

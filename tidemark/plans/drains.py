@@ -31,6 +31,7 @@ of values or boundaries passes through the driver.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,15 +82,22 @@ def _tie_hops(positions: DataFrame, n: int) -> DataFrame:
 def _reached_from_zero(spark: SparkSession, hops: DataFrame, max_hops: int) -> DataFrame:
     """Nodes reached from 0 by following ``nxt``, with the run count ``step`` to reach them.
 
-    Pointer doubling: after k passes every node within 2^k hops is known.
+    Pointer doubling: after k passes every node within 2^k hops is known. Pass k
+    adds the nodes 2^k to 2^(k+1) - 1 hops away; when it adds none, the chain
+    has ended and the remaining passes are skipped.
     """
     jump = materialize(hops.where(F.col("nxt").isNotNull()), "drain-hops")
     reached = spark.createDataFrame([(0, 0)], "node long, step long")
+    known = 1
     passes = max(1, math.ceil(math.log2(max_hops + 1)))
     for k in range(passes):
         moved = reached.join(jump, "node").select(
             F.col("nxt").alias("node"), (F.col("step") + F.col("steps")).alias("step"))
         reached = materialize(reached.unionByName(moved), "drain-chain")
+        now_known = reached.count()
+        if now_known == known:
+            break
+        known = now_known
         if k + 1 < passes:
             a, b = jump.alias("a"), jump.alias("b")
             jump = materialize(
@@ -100,15 +108,31 @@ def _reached_from_zero(spark: SparkSession, hops: DataFrame, max_hops: int) -> D
     return reached
 
 
-def drain_boundaries(rows: DataFrame, cursor: str, n: int) -> tuple[DataFrame, DataFrame]:
-    """Boundaries of a drain of ``rows`` in runs of ``n`` that resume after each run's end.
+@dataclass(frozen=True)
+class DrainPlan:
+    """The runs of a drain and what is needed to place each cursor value in one.
 
-    Returns ``(runs, per_value)``. ``runs`` has one row per run: ``batch_id``
-    (1, 2, ...), ``start_offset`` (the previous end, null for the first),
-    ``end_offset``, ``row_count`` (rows up to the end, the with_ties chunk) and
-    ``taken`` (at most ``n``, the cut chunk). ``per_value`` maps each cursor
-    value ``v`` to the ``batch_id`` of the with_ties run that delivers it.
+    ``runs`` has one row per run: ``batch_id`` (1, 2, ...), ``start_offset``
+    (the previous end, null for the first), ``end_offset``, ``row_count`` (rows
+    up to the end, the with_ties chunk) and ``taken`` (at most ``n``, the cut
+    chunk).
     """
+
+    runs: DataFrame
+    positions: DataFrame
+    ends: DataFrame
+
+    def batch_of_values(self) -> DataFrame:
+        """``v`` and the ``batch_id`` of the with_ties run that delivers that cursor value."""
+        marked = self.positions.join(
+            self.ends.select(F.col("pos").alias("cum"), F.lit(1).alias("is_end")), "cum", "left")
+        weighted = marked.withColumn("is_end", F.coalesce(F.col("is_end"), F.lit(0)))
+        return running_sum(weighted, ["v"], "is_end", "ends_through").select(
+            "v", (F.col("ends_through") - F.col("is_end") + 1).cast("long").alias("batch_id"))
+
+
+def drain_boundaries(rows: DataFrame, cursor: str, n: int) -> DrainPlan:
+    """Boundaries of a drain of ``rows`` in runs of ``n`` that resume after each run's end."""
     spark = rows.sparkSession
     positions = materialize(running_sum(value_counts(rows, cursor), ["v"], "cnt", "cum"), "drain-positions")
     stats = positions.agg(F.max("cum").alias("total"),
@@ -116,7 +140,7 @@ def drain_boundaries(rows: DataFrame, cursor: str, n: int) -> tuple[DataFrame, D
     if stats["total"] is None:
         empty_runs = spark.createDataFrame(
             [], "batch_id long, start_offset long, end_offset long, row_count long, taken long")
-        return empty_runs, spark.createDataFrame([], "v long, batch_id long")
+        return DrainPlan(empty_runs, positions, spark.createDataFrame([], "pos long, batch_id long"))
     total = int(stats["total"])
     hops = materialize(_tie_hops(positions, n), "drain-tie-hops")
     # Each hop moves at least one run, and each lands on a distinct tied value.
@@ -147,9 +171,4 @@ def drain_boundaries(rows: DataFrame, cursor: str, n: int) -> tuple[DataFrame, D
     with_ties = F.col("pos") - F.coalesce(F.col("prev_pos"), F.lit(0))
     runs = runs.select("batch_id", "start_offset", "end_offset", with_ties.cast("long").alias("row_count"),
                        F.least(with_ties, F.lit(n)).cast("long").alias("taken"))
-
-    marked = positions.join(ends.select(F.col("pos").alias("cum"), F.lit(1).alias("is_end")), "cum", "left")
-    weighted = marked.withColumn("is_end", F.coalesce(F.col("is_end"), F.lit(0)))
-    per_value = running_sum(weighted, ["v"], "is_end", "ends_through").select(
-        "v", (F.col("ends_through") - F.col("is_end") + 1).cast("long").alias("batch_id"))
-    return runs, per_value
+    return DrainPlan(runs, positions, ends)

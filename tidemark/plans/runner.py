@@ -270,7 +270,8 @@ def _keyset_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
 
 
 def _tie_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
-    runs, per_value = drain_boundaries(pending, job.cursor, n)
+    plan = drain_boundaries(pending, job.cursor, n)
+    runs, per_value = plan.runs, plan.batch_of_values()
     value = offset_value(pending, job.cursor)
     rows = (pending.withColumn("__tm_v", value)
             .join(per_value.select(F.col("v").alias("__tm_v"), "batch_id"), "__tm_v")
@@ -288,7 +289,8 @@ def _cut_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
     keys) order, and a row is delivered when its number is at most n past the
     previous boundary's position.
     """
-    runs, per_value = drain_boundaries(pending, job.cursor, n)
+    plan = drain_boundaries(pending, job.cursor, n)
+    runs, per_value = plan.runs, plan.batch_of_values()
     order = [job.cursor, *job.order_keys]
     numbered = global_row_number(pending, order, name="__tm_rn")
     value = offset_value(numbered, job.cursor)

@@ -133,3 +133,15 @@ def test_narrowed_top_k_gives_the_same_chunks(spark, tables_dir, monkeypatch):
                         (chunks.chunk_limit_with_ties_report, chunks.CHUNK_LIMIT_WITH_TIES_SQL),
                         (chunks.chunk_limit_keyset_report, chunks.CHUNK_LIMIT_KEYSET_SQL)):
         assert_same_rows(report(spark, tables_dir), con, sql)
+
+
+def test_drain_with_ties_rows_equal_python_drain(spark, small_tables_dir):
+    values = sorted(_valid_cursors(spark, small_tables_dir))
+    batch_of, start = {}, 0
+    for i, (end, ties, _cut) in enumerate(_python_drain(values, 2000), 1):
+        for v in values[start:start + ties]:
+            batch_of[v] = i
+        start += ties
+    got = runs.drain_with_ties_rows_report(spark, small_tables_dir).collect()
+    assert len(got) == len(values)
+    assert all(batch_of[r["timestamp"]] == r["batch_id"] for r in got)

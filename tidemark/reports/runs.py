@@ -233,6 +233,20 @@ def drain_with_ties_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ws.ledger.read(job.job_id).select("batch_id", "start_offset", "end_offset", "row_count")
 
 
+def drain_with_ties_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export rows a with_ties drain of 2000 delivers, read back through its ledger.
+
+    One row per delivered row (repeats included): ``id``, the parsed cursor as
+    ``timestamp`` and the ``batch_id`` of the run that delivered it. Every row
+    with a valid cursor appears once; bad cursors are set aside.
+    """
+    ws = Workspace(spark, "drain_with_ties_rows")
+    job = Job("people_sync", "timestamp", 2000, "with_ties", bad_cursors="quarantine")
+    backlog_drain(spark, table(spark, tables_dir, PERSON_EXPORTS), job, ws.ledger, ws.batches,
+                  quarantine_root=ws.quarantine)
+    return read_committed(spark, ws.ledger, job.job_id).select("id", "timestamp", "batch_id")
+
+
 RUN_ALL_SCHEMA = ("job_id STRING, status STRING, detail STRING, batch_id BIGINT, "
                   "start_offset BIGINT, end_offset BIGINT, row_count BIGINT")
 

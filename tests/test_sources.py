@@ -33,3 +33,13 @@ def test_a_run_never_writes_into_a_folder_the_ledger_names(spark):
     run = incremental_step(spark, df, Job("j", "ts", 5, "with_ties"), ledger, f"{root}/out")
     assert run.committed and run.output_path != taken
     assert run.output_path.startswith(taken)
+
+
+def test_rows_after_keeps_the_cursor_filter_pushable(spark, tables_dir):
+    from tidemark.sources.jdbc import rows_after
+    updates = spark.read.parquet(table_path(tables_dir, PERSON_UPDATES))
+    plan = rows_after(updates, "updated_at", 1_717_200_000_000_000)._jdf.queryExecution() \
+        .executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):].split("]")[0]
+    assert "GreaterThan(updated_at" in pushed
+    assert rows_after(updates, "updated_at", None).where("updated_at IS NULL").count() == 0

@@ -1,0 +1,35 @@
+"""The reports again, with every global order forced onto the range-partitioned path.
+
+Small inputs are normally ordered by one window (their planned size is below
+``ONE_TASK_MAX_BYTES``); here that shortcut is switched off, so the path large
+inputs take is checked on the same tables.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, duck
+from tidemark.plans import ordering
+from tidemark.reports import audits, chunks, exports, ledger_reports, runs
+
+CASES = [
+    (chunks.cursor_row_number_report, chunks.CURSOR_ROW_NUMBER_SQL),
+    (exports.late_export_rows_report, exports.LATE_EXPORT_ROWS_SQL),
+    (ledger_reports.pending_backlog_report, ledger_reports.PENDING_BACKLOG_SQL),
+    (ledger_reports.ledger_gaps_report, ledger_reports.LEDGER_GAPS_SQL),
+    (ledger_reports.offset_rewinds_report, ledger_reports.OFFSET_REWINDS_SQL),
+    (audits.late_rows_report, audits.LATE_ROWS_SQL),
+    (runs.backlog_drain_report, runs.BACKLOG_DRAIN_SQL),
+    (runs.backlog_drain_rows_report, runs.BACKLOG_DRAIN_ROWS_SQL),
+]
+
+
+@pytest.fixture
+def ranged(monkeypatch):
+    monkeypatch.setattr(ordering, "ONE_TASK_MAX_BYTES", -1)
+
+
+@pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_range_partitioned_path_matches_sql(spark, tables_dir, ranged, report, sql):
+    assert_same_rows(report(spark, tables_dir), duck(tables_dir), sql)

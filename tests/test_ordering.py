@@ -47,3 +47,18 @@ def test_exclusive_prefix_max_sees_only_earlier_rows(spark, values, parts):
         if v is not None:
             best = v if best is None else max(best, v)
     assert got == want
+
+
+@SETTINGS
+@given(cursors=st.lists(st.integers(-2, 3), min_size=0, max_size=40), parts=st.integers(1, 5))
+def test_small_inputs_take_one_window_with_the_same_numbers(spark, cursors, parts):
+    rows = [(c, k) for k, c in enumerate(cursors)]
+    df = spark.createDataFrame(rows, "c bigint, k bigint").repartition(parts)
+    got = {r["k"]: r["rn"] for r in global_row_number(df, ["c", "k"]).collect()}
+    assert got == {k: i for i, (c, k) in enumerate(sorted(rows), 1)}
+    sums = {r["k"]: r["s"] for r in running_sum(df.withColumn("w", df.c + 3), ["c", "k"], "w", "s").collect()}
+    acc, want = 0, {}
+    for c, k in sorted(rows):
+        acc += c + 3
+        want[k] = acc
+    assert sums == want

@@ -145,3 +145,12 @@ def test_drain_with_ties_rows_equal_python_drain(spark, small_tables_dir):
     got = runs.drain_with_ties_rows_report(spark, small_tables_dir).collect()
     assert len(got) == len(values)
     assert all(batch_of[r["timestamp"]] == r["batch_id"] for r in got)
+
+
+def test_cut_mode_loss_on_the_range_partitioned_path(spark, small_tables_dir, monkeypatch):
+    from tidemark.plans import ordering
+    monkeypatch.setattr(ordering, "ONE_TASK_MAX_BYTES", -1)
+    expected = [(i, end, cut, ties - cut) for i, (end, ties, cut) in
+                enumerate(_python_drain(_valid_cursors(spark, small_tables_dir), 2000), 1)]
+    got = sorted(tuple(r) for r in exports.cut_mode_loss_report(spark, small_tables_dir).collect())
+    assert got == expected

@@ -50,16 +50,27 @@ class Ledger:
         self.spark = spark
         self.path = path
 
+    def _job_folder(self, job_id: str) -> str:
+        """The folder of one job's rows, with the value escaped as Spark escapes partition paths."""
+        utils = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        return f"{self.path.rstrip('/')}/job_id={utils.escapePathName(job_id)}"
+
     def read(self, job_id: str | None = None) -> DataFrame:
-        """All ledger rows, or one job's; empty when nothing was ever committed."""
+        """All ledger rows, or one job's; empty when nothing was ever committed.
+
+        One job's rows are read from its own folder only, so a run never lists
+        the folders of other jobs.
+        """
+        empty = self.spark.createDataFrame([], LEDGER_SCHEMA)
         if not path_exists(self.spark, self.path):
-            df = self.spark.createDataFrame([], LEDGER_SCHEMA)
-        else:
-            df = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        df = df.select(*LEDGER_COLUMNS)
-        if job_id is not None:
-            df = df.where(F.col("job_id") == F.lit(job_id))
-        return df
+            return empty
+        if job_id is None:
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path).select(*LEDGER_COLUMNS)
+        folder = self._job_folder(job_id)
+        if not path_exists(self.spark, folder):
+            return empty
+        df = self.spark.read.schema(LEDGER_SCHEMA).option("basePath", self.path).parquet(folder)
+        return df.select(*LEDGER_COLUMNS).where(F.col("job_id") == F.lit(job_id))
 
     def exists(self) -> bool:
         """True once anything has been committed to this ledger."""

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tidemark.llm.texts import mix
 
-K, SHINGLE = 128, 12
+K, SHINGLE = 128, 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -29,6 +29,8 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Long enough to tell random strings from words, and of the characters that keys are written in.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _CLASSES = 67
+#: Pairs of evidence for the fallback in the model of ordinary identifiers.
+_PRIOR = 100_000
 
 
 def pattern_findings(text: str) -> list[tuple[str, int, int]]:
@@ -99,9 +101,13 @@ def train(scanned: DataFrame) -> np.ndarray:
         counts[:, row[0] // _CLASSES, row[0] % _CLASSES] = row[1:]
     if not counts.sum(axis=(1, 2)).all():
         return np.full(_CLASSES * _CLASSES, -np.inf)
-    # The samples of random strings are mostly hexadecimal, so a share of the model stands for any alphabet.
-    likely = (counts + 0.01) / (counts.sum(axis=2, keepdims=True) + 0.01 * _CLASSES)
-    return np.log((0.9 * likely[0] + 0.1 / _CLASSES) / likely[1]).ravel()
+    random, ordinary = counts
+    # Where a first character is rare, ordinary identifiers fall back to how common the second one is, so that
+    # the few random strings without a pattern do not pass for ordinary. The
+    # samples of random strings are mostly hexadecimal, so a share of their model stands for any alphabet.
+    common = (ordinary.sum(axis=0) + 0.01) / (ordinary.sum() + 0.01 * _CLASSES)
+    likely = (ordinary + _PRIOR * common) / (ordinary.sum(axis=1, keepdims=True) + _PRIOR)
+    return np.log((0.9 * random / np.maximum(1, random.sum(axis=1, keepdims=True)) + 0.1 / _CLASSES) / likely).ravel()
 
 
 def find_secrets(docs: DataFrame, margin: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ A logistic regression turns the weights of a document into its score.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 
@@ -122,8 +123,9 @@ def weigh(text: str, lexicon: Lexicon) -> tuple[float, float]:
 def learn_lexicon(samples: DataFrame, least_contexts: int = 6, max_terms: int = 5_000) -> Lexicon:
     """The lexicon of ``samples`` (``text``, ``label``), of at most ``max_terms`` terms.
 
-    A term follows at least ``least_contexts`` different words in toxic documents, and at least
-    twenty times as many as in clean ones. Counting contexts keeps copies of one toxic
+    A term follows at least ``least_contexts`` different words in toxic documents, more if chance
+    alone could make some word of the vocabulary do so, and at least twenty times as many as in
+    clean ones. Counting contexts keeps copies of one toxic
     document from making terms of all its words. A beginning of four to six letters that at
     least three words share is judged the same way and becomes a stem.
     """
@@ -140,7 +142,9 @@ def learn_lexicon(samples: DataFrame, least_contexts: int = 6, max_terms: int =
     stems = (seen.select("toxic", "clean", F.explode(F.expr("transform(sequence(4, 6), n -> left(word, n))")).alias("stem"), F.length("word").alias("n"))
              .where(F.length("stem") < F.col("n")).groupBy(F.concat("stem", F.lit("*")).alias("word"))
              .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("*").alias("words")).where("words >= 3").drop("words"))
-    terms = [r["word"] for r in seen.unionByName(stems).where((F.col("toxic") >= least_contexts) & (F.col("toxic") >= 20 * F.col("clean")))
+    words, toxic, clean = seen.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    least = max(least_contexts, math.log(10 * words) / math.log(1 + clean / toxic))
+    terms = [r["word"] for r in seen.unionByName(stems).where((F.col("toxic") >= least) & (F.col("toxic") >= 20 * F.col("clean")))
              .orderBy(F.desc("toxic"), "word").limit(max_terms).collect()]
     lexicon = Lexicon(terms)
     near = F.pandas_udf(lambda words: words.map(lambda w: lexicon.edits(w) == 1), "boolean")
@@ -171,7 +175,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 5_000, i
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     samples = choose_samples(docs, labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label").dropna(), per_label)
-    if samples.agg(F.count_distinct("label")).first()[0] < 2:
+    if samples.where(F.col("text").rlike(r"\p{L}")).agg(F.count_distinct("label")).first()[0] < 2:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
     lexicon = learn_lexicon(samples)
 

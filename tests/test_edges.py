@@ -66,7 +66,7 @@ def test_bad_cursor_fails_or_is_quarantined(spark):
                            ledger, out, quarantine_root=f"{root}/quarantine")
     assert run.row_count == 2
     assert batches(spark, ledger, "e3") == [[1, 4]]
-    bad = spark.read.parquet(f"{root}/quarantine/e3_1")
+    bad = spark.read.parquet(f"{root}/quarantine/e3")
     assert sorted(int(r["id"]) for r in bad.collect()) == [2, 3, 5, 6, 7, 8]
     skipped = incremental_step(spark, df, Job("e3s", "ts", 10, "with_ties", bad_cursors="skip"), ledger, out)
     assert skipped.row_count == 2

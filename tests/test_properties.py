@@ -123,18 +123,6 @@ def test_next_chunk_plan_pushes_the_cursor_filter_and_has_no_window(spark, table
     assert "GreaterThan(updated_at" in pushed.split("]")[0]
 
 
-def test_narrowed_top_k_gives_the_same_chunks(spark, tables_dir, monkeypatch):
-    from conftest import assert_same_rows, duck
-    from tidemark.operators import chunking
-    from tidemark.reports import chunks
-    monkeypatch.setattr(chunking, "NARROW_PARTITIONS", 0)
-    con = duck(tables_dir)
-    for report, sql in ((chunks.next_chunk_report, chunks.NEXT_CHUNK_SQL),
-                        (chunks.chunk_limit_with_ties_report, chunks.CHUNK_LIMIT_WITH_TIES_SQL),
-                        (chunks.chunk_limit_keyset_report, chunks.CHUNK_LIMIT_KEYSET_SQL)):
-        assert_same_rows(report(spark, tables_dir), con, sql)
-
-
 def test_drain_with_ties_rows_equal_python_drain(spark, small_tables_dir):
     values = sorted(_valid_cursors(spark, small_tables_dir))
     batch_of, start = {}, 0
@@ -145,12 +133,3 @@ def test_drain_with_ties_rows_equal_python_drain(spark, small_tables_dir):
     got = runs.drain_with_ties_rows_report(spark, small_tables_dir).collect()
     assert len(got) == len(values)
     assert all(batch_of[r["timestamp"]] == r["batch_id"] for r in got)
-
-
-def test_cut_mode_loss_on_the_range_partitioned_path(spark, small_tables_dir, monkeypatch):
-    from tidemark.plans import ordering
-    monkeypatch.setattr(ordering, "ONE_TASK_MAX_BYTES", -1)
-    expected = [(i, end, cut, ties - cut) for i, (end, ties, cut) in
-                enumerate(_python_drain(_valid_cursors(spark, small_tables_dir), 2000), 1)]
-    got = sorted(tuple(r) for r in exports.cut_mode_loss_report(spark, small_tables_dir).collect())
-    assert got == expected

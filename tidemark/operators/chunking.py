@@ -1,21 +1,16 @@
 """Offsets, pending rows and chunks.
 
-A chunk is the next N rows past a job's position in cursor order. It must be
-the same rows every time it is evaluated, so that a lost executor cannot change
-it. Two forms give that:
-
-- A range. One narrow job finds the bound (the cursor, and key, of the Nth
-  pending row), then the chunk is ``position < (cursor, key) <= bound``: a plain
-  filter that reaches the scan and runs in parallel. This is always the form
-  for ``with_ties``, for inputs with many partitions and for very large N.
-- A top-k over a total order (``keyset``, or ``cut`` with keys) on inputs with
-  few partitions: ``ORDER BY cursor, keys LIMIT N`` in one job. Its single
-  merge is small there, and a total order makes the result repeatable.
+A chunk is the next N rows past a job's position in cursor order. It must be the
+same rows every time it is evaluated, so that a lost executor cannot change it.
+One narrow job finds the bound (the cursor, and key, of the Nth pending row), and
+the chunk is then ``position < (cursor, key) <= bound``: a plain filter that
+reaches the scan and runs in parallel, whatever the size of the input.
 
 Tie modes, for a cut that falls inside a run of equal cursors:
 
 ``keyset``     order by (cursor, keys) and resume after the last pair; exactly N
-               rows, lossless when the pair is unique.
+               rows when the pair is unique. Rows that repeat the last pair come
+               along, so none is lost.
 ``with_ties``  take every row tied with the Nth; may exceed N, never loses rows
                when the next run resumes strictly after the offset.
 ``cut``        the first N rows, resuming strictly after the largest cursor;
@@ -28,6 +23,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +41,6 @@ from tidemark.plans.ordering import global_row_number
 
 TIE_MODES = ("keyset", "with_ties", "cut")
 
-# Above this many rows the bound is found by global numbering instead of a
-# top-k, whose final merge runs in one task.
-TOP_K_LIMIT = 200_000
-
 
 @dataclass(frozen=True)
 class Position:
@@ -129,8 +122,6 @@ def _literal_for(schema: T.StructType, column: str, value) -> Column:
     return F.lit(value).cast(data_type)
 
 
-# With more input partitions than this, a top-k first narrows its candidates.
-NARROW_PARTITIONS = 64
 _QUANTILES = [1e-7, 1e-6, 1e-5, 3e-5, 1e-4, 3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 0.1, 0.3]
 
 
@@ -158,20 +149,15 @@ def nth_in_order(pending: DataFrame, order: Sequence[str], n: int):
     pending. Time and date values come back as epoch numbers. Only the order
     columns are read, so the top-k carries narrow rows.
 
-    A top-k merges up to N rows from every partition in one task. On inputs
-    with many partitions a sketch pass first picks a cut on the leading column
-    holding about 2N rows, and the top-k runs on rows at or below it, so the
-    merge sees about 2N rows in all. If the cut turns out too low (fewer than N
+    A top-k merges up to N rows from every partition in one task. A sketch pass
+    therefore first picks a cut on the leading column holding about 2N rows, and
+    the top-k runs on rows at or below it, so the merge sees a small multiple of N
+    narrow rows in all, however many partitions there are. If the cut turns out too low (fewer than N
     rows under it, while more exist), the top-k is repeated without it.
     """
     narrow = pending.select(*[_transport(pending, c) for c in order])
     cols = [F.col(f"`{c}`") for c in order]
-    if n > TOP_K_LIMIT:
-        numbered = global_row_number(narrow, order, name="__tm_rn")
-        return _last_of(numbered.where(F.col("__tm_rn") <= F.lit(n)).drop("__tm_rn"), cols)
-    cut = None
-    if narrow.rdd.getNumPartitions() > NARROW_PARTITIONS:
-        cut = _narrowing_cut(narrow, order[0], n)
+    cut = _narrowing_cut(narrow, order[0], n)
     if cut is not None:
         taken, last = _last_of(narrow.where(cols[0] <= F.lit(cut)).orderBy(*cols).limit(n), cols)
         if taken == n:
@@ -191,29 +177,45 @@ def take_chunk(pending: DataFrame, cursor: str, n: int, tie_mode: str,
     """The next chunk of ``pending`` in the given tie mode; empty when nothing is pending."""
     n = check_chunk_size(n)
     schema = pending.schema
-    if tie_mode == "with_ties" or (tie_mode == "cut" and not keys):
-        taken, last = nth_in_order(pending, [cursor], n)
-        if last is None:
-            return pending.limit(0)
-        bound = _literal_for(schema, cursor, last[0])
-        c = F.col(f"`{cursor}`")
-        if tie_mode == "with_ties":
-            return pending.where(c <= bound)
-        below = pending.where(c < bound)
-        below_count = below.count()
-        return below.unionByName(pending.where(c == bound).limit(taken - below_count))
-    if tie_mode not in ("keyset", "cut"):
+    if tie_mode not in TIE_MODES:
         raise ValueError(f"unknown tie mode {tie_mode!r}")
-    order = [cursor] + list(keys)
-    if n <= TOP_K_LIMIT and pending.rdd.getNumPartitions() <= NARROW_PARTITIONS:
-        # (cursor, keys) is a total order, so the top-k is the same rows on every
-        # evaluation; on few partitions its single merge is cheap and one job suffices.
-        return pending.orderBy(*_order_columns(cursor, keys)).limit(n)
+    order = [cursor] if tie_mode == "with_ties" else [cursor, *keys]
     _, last = nth_in_order(pending, order, n)
     if last is None:
         return pending.limit(0)
-    values = [_literal_for(schema, name, v) for name, v in zip(order, last)]
-    return pending.where(tuple_at_most(_order_columns(cursor, keys), values))
+    cols = _order_columns(cursor, order[1:])
+    bound = [_literal_for(schema, name, v) for name, v in zip(order, last)]
+    upto = pending.where(tuple_at_most(cols, bound))
+    return _cut_last_tie(upto, cols, bound, n) if tie_mode == "cut" else upto
+
+
+def _cut_last_tie(upto: DataFrame, cols: Sequence[Column], bound: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of ``upto``, whose last rows all equal ``bound``.
+
+    Rows tied at the bound are taken in the order of a hash over all their
+    columns, so the cut falls in the same place on every evaluation.
+    """
+    at_bound = reduce(and_, [c == v for c, v in zip(cols, bound)])
+    counts = upto.agg(F.count(F.lit(1)).alias("all"), F.count(F.when(at_bound, 1)).alias("tied")).first()
+    if counts["all"] <= n:
+        return upto
+    tied = upto.where(at_bound).withColumn("__tm_hash", F.xxhash64(*[F.col(f"`{c}`") for c in upto.columns]))
+    room = n - (counts["all"] - counts["tied"])
+    kept = global_row_number(tied, ["__tm_hash"], name="__tm_rn").where(F.col("__tm_rn") <= room)
+    return upto.where(~at_bound).unionByName(kept.drop("__tm_hash", "__tm_rn"))
+
+
+def encode_key(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A row's key as the JSON text of the ledger, exact for every key type.
+
+    Times and dates are epoch numbers and decimals are text; ``typed_literal``
+    turns each back into a value of the column's type.
+    """
+    def part(k: str) -> Column:
+        value = _transport(df, k)
+        return (value.cast("string") if isinstance(df.schema[k].dataType, T.DecimalType) else value).alias(k)
+
+    return F.to_json(F.struct(*[part(k) for k in keys]))
 
 
 @dataclass(frozen=True)
@@ -234,8 +236,7 @@ def summarize_chunk(chunk: DataFrame, cursor: str, keys: Sequence[str] = ()) ->
     aggs = [F.count(F.lit(1)).alias("row_count"),
             F.max(offset_value(chunk, cursor)).alias("end_offset")]
     if keys:
-        key_json = F.to_json(F.struct(*[_transport(chunk, k).alias(k) for k in keys]))
-        aggs.append(F.max_by(key_json, F.struct(*_order_columns(cursor, keys))).alias("end_key"))
+        aggs.append(F.max_by(encode_key(chunk, keys), F.struct(*_order_columns(cursor, keys))).alias("end_key"))
     row = chunk.agg(*aggs).first()
     return ChunkSummary(row_count=int(row["row_count"]),
                         end_offset=None if row["end_offset"] is None else int(row["end_offset"]),

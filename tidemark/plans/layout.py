@@ -20,9 +20,10 @@ def write_day_partitioned(df: DataFrame, cursor: str, path: str, day_column: str
     """Write ``df`` partitioned by the UTC date of its TIMESTAMP cursor; fails if ``path`` exists.
 
     Rows are first grouped by day so each day's folder gets few, large files.
+    With adaptive execution, days with very many rows are split over several tasks.
     """
     laid_out = df.withColumn(day_column, utc_date(F.col(cursor)))
-    laid_out.repartition(day_column).write.mode("errorifexists").partitionBy(day_column).parquet(path)
+    laid_out.hint("rebalance", F.col(day_column)).write.mode("errorifexists").partitionBy(day_column).parquet(path)
 
 
 def offset_day(data_type: T.DataType, offset: int) -> int:

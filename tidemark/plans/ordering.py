@@ -5,10 +5,8 @@ to one task. Here the rows are range-partitioned on the full order (so a hot
 cursor value with distinct keys is still split), sorted within partitions and
 saved once with a reliable checkpoint, which keeps partition contents fixed
 even if executors are lost. Per-partition totals form a table with one row per
-partition, a size bounded by the partition count, so it is safe to broadcast.
-
-Inputs that Catalyst's size estimate bounds below ``ONE_TASK_MAX_BYTES`` skip
-all this and use one window, the way Spark itself broadcasts small join sides.
+partition, a size bounded by the partition count, so it is safe to broadcast. Without a given
+partition count Spark merges small ranges itself, so small inputs use few tasks.
 """
 
 from __future__ import annotations
@@ -24,31 +22,6 @@ PID = "__tm_pid"
 POS = "__tm_pos"
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
-# Inputs whose planned size is at most this many bytes are ordered by one
-# window in one task; larger ones take the range-partitioned path.
-ONE_TASK_MAX_BYTES = 32 * 1024 * 1024
-
-
-def fits_one_task(df: DataFrame) -> bool:
-    """True when Catalyst's size estimate for ``df`` is at most ``ONE_TASK_MAX_BYTES``.
-
-    The estimate is the one Spark uses to decide broadcasts: file sizes for
-    scans, never below the real input. Without an estimate the answer is False.
-    """
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        size = int(size.toString()) if hasattr(size, "toString") else int(size)
-    except Exception:
-        return False
-    return size <= ONE_TASK_MAX_BYTES
-
-
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_ordered(df: DataFrame, order_cols: Sequence[str], num_partitions: int | None = None,
                   checkpoint: bool = True) -> DataFrame:
     """``df`` range-partitioned and sorted on ``order_cols``, with partition and position.
@@ -58,10 +31,10 @@ def range_ordered(df: DataFrame, order_cols: Sequence[str], num_partitions: int
     session's checkpoint folder (``materialize``), so every later use sees the
     same positions.
     """
-    n = _partitions(df, num_partitions)
     cols = [F.col(c) for c in order_cols]
     mono = F.monotonically_increasing_id()
-    ordered = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    ordered = (ranged.sortWithinPartitions(*cols)
                .withColumn("__tm_mono", mono)
                .withColumn(PID, F.shiftright("__tm_mono", _POS_BITS))
                .withColumn(POS, F.col("__tm_mono") - F.shiftleft(F.col(PID), _POS_BITS))
@@ -86,11 +59,8 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "rn"
     """Number rows 1, 2, 3, ... in ``order_cols`` order across the whole DataFrame.
 
     ``order_cols`` should form a total order (add a unique key); otherwise rows
-    that tie get an arbitrary but fixed numbering. Inputs that fit one task
-    (``fits_one_task``) are numbered by a single window.
+    that tie get an arbitrary but fixed numbering.
     """
-    if num_partitions is None and fits_one_task(df):
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
     ordered = range_ordered(df, order_cols, num_partitions)
     base = _partition_base(ordered, F.lit(1), F.count, F.sum, "__tm_base")
     out = ordered.join(F.broadcast(base), PID, "left")
@@ -108,9 +78,6 @@ def exclusive_prefix_max(df: DataFrame, order_col: str | Sequence[str], value_co
     included. Null values are ignored.
     """
     order = [order_col] if isinstance(order_col, str) else list(order_col)
-    if num_partitions is None and fits_one_task(df):
-        earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(name, F.max(value_col).over(earlier))
     ordered = range_ordered(df, order, num_partitions)
     base = _partition_base(ordered, F.col(value_col), F.max, F.max, "__tm_base")
     within = Window.partitionBy(PID).orderBy(POS).rowsBetween(Window.unboundedPreceding, -1)
@@ -123,9 +90,6 @@ def exclusive_prefix_max(df: DataFrame, order_col: str | Sequence[str], value_co
 def running_sum(df: DataFrame, order_cols: Sequence[str], weight_col: str, name: str,
                 num_partitions: int | None = None) -> DataFrame:
     """Inclusive running sum of ``weight_col`` in ``order_cols`` order, across all rows."""
-    if num_partitions is None and fits_one_task(df):
-        upto = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-        return df.withColumn(name, F.sum(weight_col).over(upto).cast("long"))
     ordered = range_ordered(df, order_cols, num_partitions)
     base = _partition_base(ordered, F.col(weight_col), F.sum, F.sum, "__tm_base")
     within = Window.partitionBy(PID).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)

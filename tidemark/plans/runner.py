@@ -8,11 +8,12 @@ same position; folders left behind are never named by the ledger, and readers
 go through the ledger (``read_committed``), so they never see them.
 
 Nothing here deletes or overwrites: a batch goes to ``<job>_<end_offset>`` when
-that folder is free, else to a name with the batch id (and a retry counter).
+that folder is free, else to a name of its own.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from tidemark.functions.cursor import offset_value
 from tidemark.operators.chunking import (
     Position,
     check_chunk_size,
+    encode_key,
     pending_rows,
     resolve_tie_mode,
     summarize_chunk,
@@ -36,7 +38,7 @@ from tidemark.plans.ledger import Ledger
 from tidemark.plans.ordering import global_row_number
 from tidemark.session import path_exists
 from tidemark.sources.csv import csv_scan
-from tidemark.sources.sinks import csv_sink, parquet_sink, write_once
+from tidemark.sources.sinks import csv_sink, keep_new, parquet_sink
 
 Transform = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame, str], None]
@@ -56,8 +58,8 @@ class Job:
 
     ``"fail"``        raise if the source holds any (checks the cursor column of
                       the whole source on every run);
-    ``"quarantine"``  leave them out of every chunk, and write them beside the
-                      batch when the run is given a ``quarantine_root``;
+    ``"quarantine"``  leave them out of every chunk, and keep each once under
+                      ``<quarantine_root>/<job_id>`` when the run is given that;
     ``"skip"``        leave them out without checking, for large sources whose
                       bad rows are swept separately with ``split_bad_cursors``.
     """
@@ -101,6 +103,8 @@ def prepare_source(source: DataFrame, job: Job) -> CursorSplit:
     """Split a source into rows with a usable cursor (text cursors parsed) and the rest."""
     if job.bad_cursors not in ("fail", "quarantine", "skip"):
         raise ValueError(f"bad_cursors must be 'fail', 'quarantine' or 'skip', got {job.bad_cursors!r}")
+    if "batch_id" in source.columns:
+        raise ValueError("batch_id names the delivering run; rename the source's column of that name")
     text_cursor = isinstance(source.schema[job.cursor].dataType, T.StringType)
     split = split_bad_cursors(source, job.cursor, parsed_column=job.cursor if text_cursor else None,
                               required=job.order_keys)
@@ -120,12 +124,14 @@ def _free_batch_path(spark: SparkSession, ledger: Ledger, root: str, job_id: str
                      end_offset: int, batch_id: int) -> str:
     """``<job>_<end_offset>`` if no folder or ledger row has it, else a name with the batch id."""
     base = f"{root.rstrip('/')}/{job_id}_{end_offset}"
-    candidates = [base, f"{base}_b{batch_id}"] + [f"{base}_b{batch_id}_r{i}" for i in range(1, 100)]
-    named = ledger.named_paths(job_id, candidates)
-    for path in candidates:
-        if path not in named and not path_exists(spark, path):
-            return path
-    raise RuntimeError(f"no free batch folder for job {job_id!r} under {root}")
+    if not ledger.named_paths(job_id, [base]) and not path_exists(spark, base):
+        return base
+    return f"{base}_b{batch_id}_{uuid.uuid4().hex[:12]}"
+
+
+def _quarantine(split: CursorSplit, job: Job, root: str | None) -> None:
+    if root is not None and job.bad_cursors == "quarantine":
+        keep_new(split.bad, f"{root.rstrip('/')}/{job.job_id}")
 
 
 def incremental_step(
@@ -151,6 +157,7 @@ def incremental_step(
     state = ledger.current(job.job_id)
     last_batch, position = (0, None) if state is None else state
     split = prepare_source(source, job)
+    _quarantine(split, job, quarantine_root)
     pending = pending_rows(split.valid, job.cursor, position, job.resume_keys)
     chunk = take_chunk(pending, job.cursor, job.chunk_size, job.mode, job.order_keys)
     chunk = chunk.persist(StorageLevel.MEMORY_AND_DISK)
@@ -162,8 +169,6 @@ def incremental_step(
         path = _free_batch_path(spark, ledger, output_root, job.job_id, summary.end_offset, batch_id)
         result = transform(chunk) if transform is not None else chunk
         sink(result, path)
-        if quarantine_root is not None and job.bad_cursors == "quarantine":
-            write_once(split.bad, f"{quarantine_root.rstrip('/')}/{job.job_id}_{batch_id}")
         run = RunResult(committed=True, batch_id=batch_id,
                         start_offset=None if position is None else position.offset,
                         end_offset=summary.end_offset, end_key=summary.end_key,
@@ -187,10 +192,10 @@ def drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger, outp
     after the last committed batch. For a source that does not change during
     the drain, ``backlog_drain`` commits the same batches in one job. The
     parsed source is kept in memory for the duration, so each run scans it
-    once. Bad rows are written once, with the first batch, when
-    ``quarantine_root`` is given.
+    once. Bad rows are kept once when ``quarantine_root`` is given.
     """
     split = prepare_source(source, job)
+    _quarantine(split, job, quarantine_root)
     valid = split.valid.persist(StorageLevel.MEMORY_AND_DISK)
     clean_job = Job(job.job_id, job.cursor, job.chunk_size, job.tie_mode, job.keys, "skip")
     runs: list[RunResult] = []
@@ -199,8 +204,6 @@ def drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger, outp
             run = incremental_step(spark, valid, clean_job, ledger, output_root, transform, sink)
             if not run.committed:
                 break
-            if quarantine_root is not None and job.bad_cursors == "quarantine" and not runs:
-                write_once(split.bad, f"{quarantine_root.rstrip('/')}/{job.job_id}_{run.batch_id}")
             runs.append(run)
     finally:
         valid.unpersist()
@@ -221,6 +224,8 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
     every mode all batches are written by one job into ``batch_id=`` folders,
     and the ledger rows are appended after that write.
     ``transform`` sees all rows with their ``batch_id`` column and must keep it.
+    Each attempt writes a folder of its own, so a drain that stopped before its
+    commit can be repeated; with nothing pending, none is written.
     Returns the appended ledger rows.
     """
     n = check_chunk_size(job.chunk_size)
@@ -228,6 +233,9 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
     last_batch, position = (0, None) if state is None else state
     split = prepare_source(source, job)
     pending = pending_rows(split.valid, job.cursor, position, job.resume_keys)
+    _quarantine(split, job, quarantine_root)
+    if pending.isEmpty():
+        return ledger.read(job.job_id).where(F.lit(False))
     first_start = F.lit(None if position is None else position.offset).cast("long")
     if job.mode == "keyset":
         rows, per_batch = _keyset_batches(pending, job, n, last_batch)
@@ -235,13 +243,12 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
         rows, per_batch = _tie_batches(pending, job, n, last_batch)
     else:
         rows, per_batch = _cut_batches(pending, job, n, last_batch)
-    root = f"{output_root.rstrip('/')}/{job.job_id}_drain_from_{last_batch + 1}"
-    if path_exists(spark, root):
-        raise RuntimeError(f"drain folder {root} already exists")
+    root = f"{output_root.rstrip('/')}/{job.job_id}_drain_from_{last_batch + 1}_{uuid.uuid4().hex[:12]}"
     out = transform(rows) if transform is not None else rows
-    out.write.mode("errorifexists").partitionBy("batch_id").parquet(root)
-    if quarantine_root is not None and job.bad_cursors == "quarantine":
-        write_once(split.bad, f"{quarantine_root.rstrip('/')}/{job.job_id}_drain_from_{last_batch + 1}")
+    # Each batch's rows meet in one task, which writes one file for it.
+    out.repartitionByRange("batch_id").write.mode("errorifexists").partitionBy("batch_id").parquet(root)
+    # An empty file keeps the columns when the transform left no rows.
+    out.drop("batch_id").limit(0).write.mode("append").parquet(f"{root}/batch_id={last_batch + 1}")
     ledger_rows = per_batch.select(
         F.lit(job.job_id).alias("job_id"), "batch_id",
         F.when(F.col("batch_id") == last_batch + 1, first_start)
@@ -258,12 +265,11 @@ def _keyset_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
     numbered = global_row_number(pending, order, name="__tm_rn")
     batch = F.lit(last_batch + 1) + F.floor((F.col("__tm_rn") - 1) / F.lit(n)).cast("long")
     rows = numbered.withColumn("batch_id", batch.cast("long"))
-    key_json = F.to_json(F.struct(*[F.col(f"`{k}`").alias(k) for k in job.resume_keys]))
     order_struct = F.struct(*[F.col(f"`{c}`") for c in order])
     per_batch = rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.max(offset_value(rows, job.cursor)).alias("end_offset"),
-        F.max_by(key_json, order_struct).alias("end_key"))
+        F.max_by(encode_key(rows, job.resume_keys), order_struct).alias("end_key"))
     prev = per_batch.select((F.col("batch_id") + 1).alias("batch_id"),
                             F.col("end_offset").alias("start_offset"))
     return rows.drop("__tm_rn"), per_batch.join(prev, "batch_id", "left")
@@ -309,13 +315,20 @@ def _cut_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
     return kept, per_batch
 
 
+def _folder_of_file() -> F.Column:
+    """The folder of the file a row came from, with the URL escapes of ``input_file_name`` undone."""
+    escaped = F.replace(F.regexp_replace(F.input_file_name(), "/[^/]*$", ""), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped)
+
+
 def _folder_key(path: F.Column) -> F.Column:
     """A path with its scheme and leading slashes reduced to one slash, to compare locations."""
     return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
 
 
 def read_committed(spark: SparkSession, ledger: Ledger, job_id: str,
-                   reader: Callable[[list[str]], DataFrame] | None = None) -> DataFrame | None:
+                   reader: Callable[[list[str]], DataFrame] | None = None,
+                   schema: T.StructType | None = None) -> DataFrame:
     """A job's delivered rows, read only from folders that its ledger rows name.
 
     Each row carries the ``batch_id`` of the ledger row that names its folder.
@@ -324,7 +337,8 @@ def read_committed(spark: SparkSession, ledger: Ledger, job_id: str,
     read in one scan, pruned to the named batches. Folders of single runs are
     read in one scan too; each row's batch comes from joining its file's folder
     with the ledger. ``reader`` loads a list of folders (Parquet by default).
-    Returns None when nothing was delivered.
+    A folder that the ledger names and that is missing raises. When nothing was
+    delivered the result has no rows, and the columns of ``schema`` if it is given.
     """
     if reader is None:
         def reader(paths: list[str]) -> DataFrame:
@@ -339,17 +353,17 @@ def read_committed(spark: SparkSession, ledger: Ledger, job_id: str,
         df = spark.read.option("basePath", root).parquet(root)
         frames.append(df.withColumn("batch_id", F.col("batch_id").cast("long")).join(ids, "batch_id", "left_semi"))
     singles = named.where(~in_drain)
-    paths = [r[0] for r in singles.select("output_path").distinct().collect()
-             if path_exists(spark, r[0])]
+    paths = [r[0] for r in singles.select("output_path").distinct().collect()]
     if paths:
         df = reader(sorted(paths))
         if "batch_id" in df.columns:
             df = df.drop("batch_id")
-        folders = singles.select(_folder_key(F.col("output_path")).alias("__tm_folder"), "batch_id")
-        located = df.withColumn("__tm_folder", _folder_key(F.regexp_replace(F.input_file_name(), "/[^/]*$", "")))
+        folders = singles.select(_folder_key(F.col("output_path")).alias("__tm_folder"), "batch_id").distinct()
+        located = df.withColumn("__tm_folder", _folder_key(_folder_of_file()))
         frames.append(located.join(folders, "__tm_folder").drop("__tm_folder"))
     if not frames:
-        return None
+        fields = [*(schema or T.StructType()).fields, T.StructField("batch_id", T.LongType())]
+        return spark.createDataFrame([], T.StructType(fields))
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)

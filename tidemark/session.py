@@ -78,6 +78,14 @@ def copy_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not copy {src} to {dst}")
 
 
+def move_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename a folder within one file system."""
+    fs, src_p = _fs_and_path(spark, src)
+    _, dst_p = _fs_and_path(spark, dst)
+    if not fs.rename(src_p, dst_p):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 

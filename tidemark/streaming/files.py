@@ -68,9 +68,11 @@ def start_record_stream(stream: DataFrame, cursor: str, sink_dir: str, quarantin
     is not an integer go unchanged to ``<quarantine_dir>/batch_id=<n>``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         split = split_bad_cursors(batch, cursor, parsed_column=cursor)
         write_once(record_projection(split.valid), f"{sink_dir}/batch_id={batch_id}")
         write_once(split.bad, f"{quarantine_dir}/batch_id={batch_id}")
+        batch.unpersist()
 
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 

@@ -51,7 +51,7 @@ def test_exclusive_prefix_max_sees_only_earlier_rows(spark, values, parts):
 
 @SETTINGS
 @given(cursors=st.lists(st.integers(-2, 3), min_size=0, max_size=40), parts=st.integers(1, 5))
-def test_small_inputs_take_one_window_with_the_same_numbers(spark, cursors, parts):
+def test_numbers_and_sums_follow_the_order_on_any_input(spark, cursors, parts):
     rows = [(c, k) for k, c in enumerate(cursors)]
     df = spark.createDataFrame(rows, "c bigint, k bigint").repartition(parts)
     got = {r["k"]: r["rn"] for r in global_row_number(df, ["c", "k"]).collect()}

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators import chunking
 from tidemark.operators.chunking import take_chunk
 from tidemark.plans.ledger import Ledger
 from tidemark.plans.runner import Job, backlog_drain, drain, incremental_step, read_committed
@@ -30,6 +31,13 @@ def test_repeated_pairs_do_not_depend_on_partitions(spark, partitions):
     assert read_committed(spark, ledger, "j").count() == 4
 
 
+def test_the_bound_is_the_same_however_it_is_found(spark, monkeypatch):
+    df = spark.range(500).select((F.col("id") % 40).alias("ts"), F.col("id").alias("k")).repartition(7)
+    want = [_ids(take_chunk(df, "ts", 33, mode, ["k"])) for mode in ("keyset", "with_ties", "cut")]
+    monkeypatch.setattr(chunking, "MERGE_ROWS", 0)
+    assert [_ids(take_chunk(df, "ts", 33, mode, ["k"])) for mode in ("keyset", "with_ties", "cut")] == want
+
+
 def test_idle_and_crashed_drains_can_be_repeated(spark, monkeypatch):
     root = fresh_dir(spark, "idle-drains")
     ledger, job = Ledger(spark, f"{root}/ledger"), Job("a job", "ts", 2, "keyset", ("k",))

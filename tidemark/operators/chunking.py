@@ -41,6 +41,9 @@ from tidemark.plans.ordering import global_row_number
 
 TIE_MODES = ("keyset", "with_ties", "cut")
 
+# The most rows that one task merges to find a bound; how it is found never changes it.
+MERGE_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Position:
@@ -126,20 +129,18 @@ _QUANTILES = [1e-7, 1e-6, 1e-5, 3e-5, 1e-4, 3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 0.1, 0
 
 
 def _narrowing_cut(narrow: DataFrame, first: str, n: int):
-    """A value of the leading order column expected to have about 2n rows at or below it.
+    """The number of rows, and a value of the leading column with about 2n rows at or below it.
 
-    One mergeable sketch pass (``percentile_approx``) over the pending rows;
-    returns None when no listed quantile is small enough to help.
+    One mergeable sketch pass (``percentile_approx``) over the pending rows; the
+    value is None when no listed quantile is small enough to help.
     """
     row = narrow.agg(F.count(F.lit(1)).alias("total"),
                      F.percentile_approx(F.col(f"`{first}`"), _QUANTILES, 10_000).alias("q")).first()
     total = row["total"]
-    if not total or row["q"] is None:
-        return None
-    for fraction, value in zip(_QUANTILES, row["q"]):
+    for fraction, value in zip(_QUANTILES, row["q"] or []):
         if fraction * total >= 2 * n + total / 10_000:
-            return value
-    return None
+            return total, value
+    return total, None
 
 
 def nth_in_order(pending: DataFrame, order: Sequence[str], n: int):
@@ -152,12 +153,19 @@ def nth_in_order(pending: DataFrame, order: Sequence[str], n: int):
     A top-k merges up to N rows from every partition in one task. A sketch pass
     therefore first picks a cut on the leading column holding about 2N rows, and
     the top-k runs on rows at or below it, so the merge sees a small multiple of N
-    narrow rows in all, however many partitions there are. If the cut turns out too low (fewer than N
+    narrow rows in all, however many partitions there are. Bounds beyond
+    ``MERGE_ROWS`` rows come from global numbering, which finds the same row in
+    many tasks. If the cut turns out too low (fewer than N
     rows under it, while more exist), the top-k is repeated without it.
     """
     narrow = pending.select(*[_transport(pending, c) for c in order])
     cols = [F.col(f"`{c}`") for c in order]
-    cut = _narrowing_cut(narrow, order[0], n)
+    total, cut = _narrowing_cut(narrow, order[0], n)
+    if total <= n:
+        return _last_of(narrow, cols)
+    if n > MERGE_ROWS:
+        numbered = global_row_number(narrow, order, name="__tm_rn")
+        return _last_of(numbered.where(F.col("__tm_rn") <= F.lit(n)).drop("__tm_rn"), cols)
     if cut is not None:
         taken, last = _last_of(narrow.where(cols[0] <= F.lit(cut)).orderBy(*cols).limit(n), cols)
         if taken == n:

@@ -44,7 +44,9 @@ def common_start(a: list, b: list) -> int:
 
 
 def _suffixes(docs: DataFrame, run: int) -> DataFrame:
-    """The retained suffixes: for each shared run and document, the words around its first place.
+    """The retained suffixes: for each shared run and document, the words before and after its first place.
+
+    The words of the run itself are left out, since they follow from its ``key``.
 
     ``again`` lists further places of the run in the document, with the words to the left
     and right that they have in common with the first.
@@ -70,10 +72,10 @@ def _suffixes(docs: DataFrame, run: int) -> DataFrame:
                 words, first = data.split(), {}
                 for key, i in zip(hashes.view(np.int64).tolist(), at.tolist(), strict=True):
                     first.setdefault(key, []).append(i)
-                around = lambda i: (words[max(0, i - run):i][::-1], words[i:i + 2 * run])
+                around = lambda i: (words[max(0, i - run):i][::-1], words[i + run:i + 2 * run])
                 for key in map(int, keys):
                     left, right = around(first[key][0])
-                    again = [(i, common_start(left, around(i)[0]), common_start(right, around(i)[1])) for i in first[key][1:]]
+                    again = [(i, common_start(left, around(i)[0]), run + common_start(right, around(i)[1])) for i in first[key][1:]]
                     rows.append((key, doc_id, first[key][0], b" ".join(left).decode(), b" ".join(right).decode(), again))
             for start in range(0, len(rows), 5000):
                 yield pd.DataFrame(rows[start:start + 5000], columns=["key", "doc_id", "at", "left", "right", "again"])
@@ -83,9 +85,9 @@ def _suffixes(docs: DataFrame, run: int) -> DataFrame:
 
 
 def _extents(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """Words in common to the left and right of two suffixes; none when their first runs differ."""
-    rows = [(common_start(al.split(), bl.split()), common_start(ar.split(), br.split())) if ak == bk else (0, 0)
-            for ak, al, ar, bk, bl, br in zip(a["key"], a["left"], a["right"], b["key"], b["left"], b["right"], strict=True)]
+    """Words that two suffixes have in common before and after their first run."""
+    rows = [(common_start(al.split(), bl.split()), common_start(ar.split(), br.split()))
+            for al, ar, bl, br in zip(a["left"], a["right"], b["left"], b["right"], strict=True)]
     return pd.DataFrame(rows, columns=["left", "right"])
 
 
@@ -104,13 +106,13 @@ def shared_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_i
     ordered = with_previous(_suffixes(docs, run), ["key", "right", "doc_id"], ["key", "doc_id", "at", "left", "right", "again"])
     extents = F.pandas_udf(_extents, "left int, right int")
     pairs = (ordered.where(F.col("key") == F.col("previous.key"))
-             .withColumn("common", extents(F.struct("key", "left", "right"), F.struct("previous.key", "previous.left", "previous.right"))))
+             .withColumn("common", extents(F.struct("left", "right"), F.struct("previous.left", "previous.right"))))
 
     def side(own: str, other: str) -> Column:
         """One document of a pair with every place where it has the passage."""
-        first = F.struct(F.col(f"{own}at").alias("at"), F.col("common.left").alias("left"), F.col("common.right").alias("right"))
+        first = F.struct(F.col(f"{own}at").alias("at"), F.col("common.left").alias("left"), (run + F.col("common.right")).alias("right"))
         again = F.transform(f"{own}again", lambda p: F.struct(
-            p["at"].alias("at"), F.least(p["left"], "common.left").alias("left"), F.least(p["right"], "common.right").alias("right")))
+            p["at"].alias("at"), F.least(p["left"], "common.left").alias("left"), F.least(p["right"], run + F.col("common.right")).alias("right")))
         return F.struct(F.col(f"{own}doc_id").alias("doc_id"), F.col(f"{other}doc_id").alias("other_id"), F.concat(F.array(first), again).alias("places"))
 
     matches = (pairs.select(F.explode(F.array(side("", "previous."), side("previous.", ""))).alias("m"))

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, fingerprints, mixing, near_dedup, packing, passages, quality, secret_scan, toxicity, warc
+from tidemark.llm import exact_dedup, fingerprints, graphs, mixing, near_dedup, packing, passages, quality, secret_scan, toxicity, warc
 from tidemark.session import fresh_dir
 
 SCHEMA = "doc_id long, text string, source string, key string, size int"
@@ -202,6 +202,20 @@ def test_models_separate_held_out_documents(spark):
     assert {r.score for r in toxicity.score_toxicity(frame(spark, ODD), labels.limit(0)).collect()} == {0.0}
 
 
+def test_components_of_chains_stars_and_random_links(spark):
+    r = random.Random(8)
+    links = [(i, i + 1) for i in range(100, 160)] + [(299, i) for i in range(200, 240)] + [(7, 7), (9, 8), (8, 9)]
+    links += [(r.randrange(400, 600), r.randrange(400, 600)) for _ in range(110)]
+    root = {n: n for pair in links for n in pair if pair[0] != pair[1]}
+    for a, b in links:
+        if a != b and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = {n: low if x == high else x for n, x in root.items()}
+    got = graphs.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(got) == len(root) and {x.node: x.component for x in got} == root
+    assert graphs.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_link_within_uses_complete_sets():
     sets = [np.arange(100, dtype=np.uint64), np.arange(8, 100, dtype=np.uint64), np.arange(16, 100, dtype=np.uint64), np.arange(500, 600, dtype=np.uint64)]
     root = near_dedup.link_within(sets, 85)

@@ -32,21 +32,31 @@ def with_previous(df: DataFrame, order: Sequence[str], carry: Sequence[str], nam
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each node of ``links`` (``a``, ``b``), as ``node``, ``component``.
 
-    Each pass takes the smallest label among a node's neighbours and then follows
-    that label once more, so even long chains settle in a logarithmic number of
-    passes. Only one number per pass, the count of changed labels, reaches the driver.
+    Each pass hooks every node to its smallest neighbour, follows these hooks to their
+    roots and contracts the links to links between roots, so most links are read once.
+    Two passes at least halve the nodes that still have links. Only one flag per step
+    reaches the driver.
     """
-    both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                       .where("a <> b").distinct(), "links")
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-                         .select("node", F.least("node", "near").alias("component"), F.lit(1).alias("changed")), "labels")
-    while labels.agg(F.max("changed")).first()[0]:
-        near = (both.join(labels.select(F.col("node").alias("b"), "component"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        hooked = materialize(labels.join(near, "node").select(
-            "node", F.col("component").alias("old"), F.least("component", "near").alias("component")), "hooked")
-        roots = hooked.select(F.col("node").alias("component"), F.col("component").alias("root"))
-        labels = materialize(hooked.join(roots, "component").select(
-            "node", F.least("component", "root").alias("component"),
-            (F.least("component", "root") < F.col("old")).cast("int").alias("changed")), "labels")
-    return labels.select("node", "component")
+    ends = lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    between = lambda df, a, b: materialize(df.select(ends(a, b).alias("l")).select("l.a", "l.b").where("a < b").distinct(), "links")
+    links = between(links, "a", "b")
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    while not links.isEmpty():
+        roots = _roots(links)
+        labels = materialize(labels.join(roots.withColumnRenamed("node", "component"), "component", "left")
+                             .select("node", F.coalesce("root", "component").alias("component")), "labels")
+        of = lambda end: roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        links = between(links.join(of("a"), "a").join(of("b"), "b"), "root_a", "root_b")
+    return labels
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """Where each ``node`` ends when every node follows its smallest neighbour, as ``root``."""
+    both = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("near")),
+                                          F.struct(F.col("b").alias("node"), F.col("a").alias("near")))).alias("l")).select("l.*")
+    roots = materialize(both.groupBy("node").agg(F.min("near").alias("near"))
+                        .select("node", F.least("node", "near").alias("root"), F.lit(True).alias("moved")), "hooks")
+    while roots.agg(F.max("moved")).first()[0]:
+        above = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
+        roots = materialize(roots.join(above, "root").select("node", F.col("above").alias("root"), (F.col("above") < F.col("root")).alias("moved")), "hooks")
+    return roots.drop("moved")

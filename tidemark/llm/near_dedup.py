@@ -127,9 +127,8 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
     def link(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["doc_id"].to_numpy()
         root = link_within([shingles((t or "").encode().lower(), words) for t in group["text"]], percent)
-        order = np.lexsort((ids, root))
-        same = root[order][1:] == root[order][:-1]
-        return pd.DataFrame({"a": ids[order][:-1][same], "b": ids[order][1:][same]})
+        lead = pd.Series(ids).groupby(root).transform("min").to_numpy()
+        return pd.DataFrame({"a": lead, "b": ids})[lead < ids]
 
     return spread.groupBy("component", "pair").applyInPandas(link, "a long, b long")
 

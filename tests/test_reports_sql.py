@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from tidemark.reports import audits, chunks, exports, ledger_reports
+from tidemark.reports import audits, chunks, exports, ledger_reports, people, reconciliation
 
 CASES = [
     (chunks.offset_filter_report, chunks.OFFSET_FILTER_SQL),
@@ -33,6 +33,9 @@ CASES = [
     (ledger_reports.job_spec_validation_report, ledger_reports.JOB_SPEC_VALIDATION_SQL),
     (ledger_reports.pending_backlog_report, ledger_reports.PENDING_BACKLOG_SQL),
     (audits.late_rows_report, audits.LATE_ROWS_SQL),
+    (people.person_current_report, people.PERSON_CURRENT_SQL),
+    (people.person_history_report, people.PERSON_HISTORY_SQL),
+    (reconciliation.batch_reconciliation_report, reconciliation.BATCH_RECONCILIATION_SQL),
 ]
 
 

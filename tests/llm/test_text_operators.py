@@ -220,3 +220,12 @@ def test_link_within_uses_complete_sets():
     sets = [np.arange(100, dtype=np.uint64), np.arange(8, 100, dtype=np.uint64), np.arange(16, 100, dtype=np.uint64), np.arange(500, 600, dtype=np.uint64)]
     root = near_dedup.link_within(sets, 85)
     assert root[0] == root[1] == root[2] != root[3]
+
+
+def test_neighbours_are_found_across_partitions(spark):
+    rows = [(i % 7, i, None if i % 5 == 0 else f"t{i}") for i in range(200)]
+    df = spark.createDataFrame(rows, "k int, i int, t string").repartition(9)
+    got = graphs.with_previous(df, ["k", "i"], ["i", "t"]).collect()
+    ordered = sorted(rows)
+    before = dict(zip([r[1] for r in ordered], [None, *[(r[1], r[2]) for r in ordered[:-1]]], strict=True))
+    assert {r.i: r.previous and tuple(r.previous) for r in got} == before

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tidemark.session import materialize
 
@@ -14,17 +16,30 @@ def with_previous(df: DataFrame, order: Sequence[str], carry: Sequence[str], nam
     """Give each row the ``carry`` columns of the row before it in ``order``, as a struct.
 
     ``order`` should be a total order. The rows are range-partitioned on all of
-    it, so rows that agree on the first columns are still spread over tasks. The
+    it, so rows that agree on the first columns are still spread over tasks, and each
+    task pairs its sorted rows as it writes them, without a second shuffle. The
     last row of each partition, one small row per partition, is broadcast to
     serve the first row of the next. The very first row gets null.
     """
-    ordered = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ordered")
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
     carried = F.struct(*carry)
+    inside_type = sorted_rows.select(carried.alias("_inside")).schema["_inside"].dataType
+    schema = StructType([*sorted_rows.schema, StructField("_inside", inside_type, nullable=True)])
+
+    def shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            if batch.num_rows:
+                own = pa.StructArray.from_arrays([batch.column(c) for c in carry], names=list(carry))
+                last = pa.nulls(1, own.type) if last is None else last
+                inside = pa.concat_arrays([last, own[:-1]])
+                last = own[-1:]
+                yield pa.RecordBatch.from_arrays([*batch.columns, inside], names=[*batch.schema.names, "_inside"])
+
+    ordered = materialize(sorted_rows.mapInArrow(shift, schema), "ordered")
     last = ordered.groupBy("_part").agg(F.max_by(carried, F.struct(*order)).alias("_last"))
     before = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_before"))
-    within = Window.partitionBy("_part").orderBy(*order)
-    return (ordered.withColumn("_inside", F.lag(carried).over(within))
-            .join(F.broadcast(before), "_part", "left")
+    return (ordered.join(F.broadcast(before), "_part", "left")
             .withColumn(name, F.coalesce("_inside", "_before"))
             .drop("_part", "_inside", "_before"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("person_exports", "person_updates", "job_specs", "offset_ledger")
+TABLES = ("person_exports", "export_landings", "person_updates", "job_specs", "offset_ledger")
 
 
 def data_root() -> str:

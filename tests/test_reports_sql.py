@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from tidemark.reports import audits, chunks, exports, ledger_reports, people, reconciliation
+from tidemark.reports import audits, chunks, deliveries, exports, ledger_reports, people, reconciliation
 
 CASES = [
     (chunks.offset_filter_report, chunks.OFFSET_FILTER_SQL),
@@ -35,6 +35,8 @@ CASES = [
     (audits.late_rows_report, audits.LATE_ROWS_SQL),
     (people.person_current_report, people.PERSON_CURRENT_SQL),
     (people.person_history_report, people.PERSON_HISTORY_SQL),
+    (deliveries.export_load_once_report, deliveries.EXPORT_LOAD_ONCE_SQL),
+    (deliveries.lookback_sync_report, deliveries.LOOKBACK_SYNC_SQL),
     (reconciliation.batch_reconciliation_report, reconciliation.BATCH_RECONCILIATION_SQL),
 ]
 

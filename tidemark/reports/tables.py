@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The tables these jobs read: raw CSV exports of people, a typed change table,
+# The tables these jobs read: raw CSV exports of people and when they landed, a typed change table,
 # job definitions and a history of committed offsets.
 PERSON_EXPORTS = "person_exports"
+EXPORT_LANDINGS = "export_landings"
 PERSON_UPDATES = "person_updates"
 JOB_SPECS = "job_specs"
 OFFSET_LEDGER = "offset_ledger"

@@ -4,6 +4,7 @@ Jobs write their ledgers, batches and checkpoints under a folder that every
 executor can reach. The session names it in ``spark.checkpoint.dir``; when that
 is unset, a folder under ``spark.sql.warehouse.dir`` is used and registered as
 the checkpoint folder, so ``DataFrame.checkpoint()`` lands on the same storage.
+On a cluster that folder may not be on a local disk.
 """
 
 from __future__ import annotations
@@ -23,10 +24,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_tidemark_checkpoints"
+        require_shared(spark, configured, sc.master)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def require_shared(spark: SparkSession, path: str, master: str) -> None:
+    """Raise when executors on other machines could not see ``path``."""
+    fs, _ = _fs_and_path(spark, path)
+    if fs.getUri().getScheme() == "file" and not master.startswith("local"):
+        raise ValueError(f"{path} is on one machine's disk; set spark.checkpoint.dir to a folder that all executors share")
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder, for one run."""
     root = checkpoint_root(spark).rstrip("/")
@@ -95,5 +104,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     later use of the result sees the same rows, even after executors are lost.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)

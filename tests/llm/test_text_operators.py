@@ -137,6 +137,17 @@ def test_every_source_gets_its_share_to_within_one_block(spark):
     assert mixing.mix(frame(spark, [])).count() == 0
 
 
+def test_more_sources_than_slots_in_a_period_all_get_their_share(spark):
+    source = F.when(F.col("id") < 2000, F.lit("big")).otherwise(F.concat(F.lit("s"), (F.col("id") % 100).cast("string")))
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10).alias("text"), source.alias("source"))
+    rows = mixing.mix(docs, {"big": 100.0, "s0": 1.0}, block_size=100, period=40).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(4000))
+    order = [r.source for r in sorted(rows, key=lambda r: (r.mix_slot, r.mix_rank))]
+    for n in (500, 1000, 2000, 3000):
+        assert abs(order[:n].count("big") / n - 0.5) < 0.06
+    assert len(set(order[:1000])) > 95
+
+
 def test_archives_give_back_every_page(spark):
     big = "<p>" + prose(1, 400)
     pages = [(1, "u1", big), (2, None, big), (3, "u 3\n", "small"), (4, "u4", "small"), (5, "u5", None), (6, "u6", "é" * 600), (7, "u7", big)]

@@ -18,30 +18,48 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 
 def period_shares(sizes: DataFrame, weights: Mapping[str, float] | None, period: int) -> DataFrame:
-    """Slots per period for each source (``source``, ``due``), by largest remainder, at least one each.
+    """What each source gets of a period: one row per source with ``entry``, ``due`` and ``span``.
 
     ``sizes`` has one row per source with its ``size``. Without ``weights`` the
     target is the square root of the size, which lifts small sources. Sources
     missing from ``weights`` get the smallest given weight.
+
+    An entry has ``due`` slots per period, by largest remainder and at least one. Up to a tenth
+    of ``period`` sources are entries of their own. With more, only those whose target
+    is worth two slots are, and the others share one entry that has the sum of their
+    targets. ``span`` is how much of the shared entry passes until the source runs out, and
+    null for a source that has its own.
     """
     if weights:
         given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
         target = F.coalesce(F.try_element_at(given, "source"), F.lit(float(min(weights.values()))))
     else:
         target = F.sqrt(F.greatest("size", F.lit(1)))
+    targets = sizes.withColumn("target", target.cast("double"))
+    totals = targets.agg(F.count("*").alias("sources"), F.sum("target").alias("total"))
+    few = F.col("sources") <= period // 10
+    alone = few | (F.col("target") * period >= 2 * F.col("total"))
+    # Kept as written, so that every later use puts a source into the same entry.
+    members = materialize(targets.crossJoin(F.broadcast(totals)).select(
+        "source", "size", "target", alone.alias("alone"), F.when(alone, F.concat(F.lit("="), "source")).otherwise("").alias("entry"),
+        (few | ~alone).cast("int").alias("least")), "mix-sources")
     everything = Window.partitionBy(F.lit(1))
-    # One slot each, and the rest in proportion.
-    exact = (F.lit(period) - F.count("*").over(everything)) * F.col("target") / F.sum("target").over(everything)
-    return (sizes.withColumn("target", target.cast("double")).withColumn("exact", exact)
-            .withColumn("short", F.lit(period) - F.sum(F.floor("exact") + 1).over(everything))
-            .withColumn("place", F.row_number().over(everything.orderBy(F.desc(F.col("exact") - F.floor("exact")), "source")))
-            .select("source", (F.floor("exact") + 1 + (F.col("place") <= F.col("short")).cast("int")).cast("int").alias("due")))
+    entries = members.groupBy("entry").agg(F.sum("target").alias("sum"), F.max("least").alias("least"))
+    # The least number of slots each, and the rest in proportion.
+    exact = (F.lit(period) - F.sum("least").over(everything)) * F.col("sum") / F.sum("sum").over(everything)
+    shares = (entries.withColumn("exact", exact)
+              .withColumn("short", F.lit(period) - F.sum(F.floor("exact") + F.col("least")).over(everything))
+              .withColumn("place", F.row_number().over(everything.orderBy(F.desc(F.col("exact") - F.floor("exact")), "entry")))
+              .select("entry", "sum", (F.floor("exact") + F.col("least") + (F.col("place") <= F.col("short")).cast("int")).cast("int").alias("due")))
+    return members.join(F.broadcast(shares), "entry").select("source", "entry", "due", F.when(~F.col("alone"), F.col("size") * F.col("sum") / F.col("target")).alias("span"))
 
 
 def _one_period(sources: Column, period: int) -> Column:
-    """The source index of each slot in a period, by earliest deadline among released blocks."""
+    """The entry's index for each slot in a period, by earliest deadline among released blocks."""
     def step(state: Column, slot: Column) -> Column:
         def candidate(source: Column, i: Column) -> Column:
             served = F.get(state["served"], i)
@@ -59,11 +77,11 @@ def _one_period(sources: Column, period: int) -> Column:
 
 
 def schedule(shares: DataFrame, period: int) -> DataFrame:
-    """One period as rows (``source``, ``due``, ``nth``, ``slot``): the source's nth block of the period takes the slot."""
-    listed = shares.agg(F.sort_array(F.collect_list(F.struct("source", "due"))).alias("sources"))
+    """One period as rows (``entry``, ``due``, ``nth``, ``slot``): the entry's nth block of the period takes the slot."""
+    listed = shares.select("entry", "due").distinct().agg(F.sort_array(F.collect_list(F.struct("entry", "due"))).alias("sources"))
     return (listed.select("sources", F.posexplode(_one_period(F.col("sources"), period)).alias("slot", "pick"))
             .select(F.get("sources", F.col("pick.i")).alias("of"), F.col("pick.block").alias("nth"), "slot")
-            .select("of.source", "of.due", "nth", "slot"))
+            .select("of.entry", "of.due", "nth", "slot"))
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_size: int = 65_536, period: int = 1_000,
@@ -75,9 +93,12 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_size:
     characters of it. When a source runs out, its slots stay empty and the others go
     on in their proportions, so every row is kept exactly once.
 
-    A null source is a source of its own. Null and empty texts take no room. At most
-    ``period`` sources can be mixed; an empty table gives no rows. Existing columns
-    with the added names are replaced.
+    With more than a tenth of ``period`` sources, the small ones share blocks. There each
+    document's place follows from its hash, its source's size and its source's target, so a small
+    source gets its share on average and not to within a block.
+
+    A null source is a source of its own. Null and empty texts take no room. An empty
+    table gives no rows. Existing columns with the added names are replaced.
     """
     source, size = F.coalesce(F.col(source_col).cast("string"), F.lit("")), F.coalesce(F.length(text_col), F.lit(0))
     rank = F.xxhash64(F.col(id_col))
@@ -88,14 +109,17 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block_size:
     before = Window.partitionBy("_source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = shards.select("_source", "_shard", F.coalesce(F.sum("shard_size").over(before), F.lit(0)).alias("_base"))
     sizes = shards.groupBy(F.col("_source").alias("source")).agg(F.sum("shard_size").alias("size"))
-    plan = schedule(period_shares(sizes, weights, period), period)
+    shares = period_shares(sizes, weights, period)
+    due = schedule(shares, period).groupBy("entry").agg(F.first("due").alias("_due"), F.map_from_entries(F.collect_list(F.struct("nth", "slot"))).alias("_slots"))
+    bases = bases.join(shares.select(F.col("source").alias("_source"), F.col("entry").alias("_entry"), F.col("span").alias("_span")), "_source")
     within = Window.partitionBy("_source", "_shard").orderBy("mix_rank", id_col).rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("_base") + F.coalesce(F.sum("_size").over(within), F.lit(0))
-    due = plan.groupBy(F.col("source").alias("_source")).agg(F.first("due").alias("_due"), F.map_from_entries(F.collect_list(F.struct("nth", "slot"))).alias("_slots"))
-    placed = (rows.join(bases, ["_source", "_shard"]).withColumn("mix_block", F.floor(start / block_size))
-              .join(F.broadcast(due), "_source"))
+    # In shared blocks, sources advance in proportion to their targets. The hash says how far along its source a document is.
+    shared_start = F.col("_span") * (F.col("mix_rank") / F.lit(2.0 ** 64) + 0.5)
+    placed = (rows.join(bases, ["_source", "_shard"]).withColumn("mix_block", F.floor(F.coalesce(shared_start, start) / block_size))
+              .join(F.broadcast(due.withColumnRenamed("entry", "_entry")), "_entry"))
     slot = F.floor(F.col("mix_block") / F.col("_due")) * period + F.try_element_at("_slots", (F.col("mix_block") % F.col("_due")).cast("int"))
-    return placed.withColumn("mix_slot", slot).drop("_source", "_size", "_shard", "_base", "_due", "_slots")
+    return placed.withColumn("mix_slot", slot).drop("_source", "_size", "_shard", "_base", "_entry", "_span", "_due", "_slots")
 
 
 #: Each source is ordered in 2 ** SHARD_BITS pieces.

@@ -88,6 +88,28 @@ def test_shared_passages_cover_what_documents_share(spark):
     assert passages.shared_passages(frame(spark, [])).count() == 0
 
 
+def test_passages_ending_in_common_boilerplate_match_brute_force(spark):
+    common, r = prose(600, 45), random.Random(7)
+    pairs = [prose(700 + i // 2, 10 + i // 2 % 3 * 5) for i in range(80)]
+    rows = [(i, f"{prose(800 + i, r.randint(5, 40))} {pairs[i] if i < 80 else ''} {common} {prose(2000 + i, 30)}") for i in range(400)]
+    rows += [(500, f"{rows[0][1]} {prose(3000, 60)} {rows[0][1]}")]
+    holders, want = defaultdict(set), {}
+    texts = {i: t.split() for i, t in rows}
+    for i, words in texts.items():
+        for at in range(len(words) - 49):
+            holders[tuple(words[at:at + 50])].add(i)
+    for i, words in texts.items():
+        passages_of = []
+        for at in range(len(words) - 49):
+            if others := holders[tuple(words[at:at + 50])] - {i}:
+                if not passages_of or at > passages_of[-1][1]:
+                    passages_of.append([at, at, min(others)])
+                passages_of[-1][1:] = [at + 50, min(passages_of[-1][2], *others)]
+        want.update({(i, start): (end, other) for start, end, other in passages_of})
+    got = passages.shared_passages(frame(spark, rows)).collect()
+    assert len(want) > 80 and {(r.doc_id, r.start_word): (r.end_word, r.other_id) for r in got} == want
+
+
 def test_packing_places_every_piece_once(spark):
     r = random.Random(4)
     lengths = [r.choice([1, 7, 30, 64, 100, r.randint(1, 100)]) for _ in range(700)]

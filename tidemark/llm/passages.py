@@ -1,14 +1,13 @@
-"""Find long passages that documents share, with a sparse suffix array.
-
-1. A minimiser scheme selects word positions by content: of each ``RUN`` neighbouring
-   runs of words, the one with the smallest hash. A passage of the wanted length has at
-   least one selected run inside it, and the same one wherever it occurs.
-2. Only selected suffixes whose first run occurs in several documents are retained, one
-   per run and document.
-3. They are sorted, and each is compared with its two neighbours. The match is extended
-   to the right and to the left, word by word. The next selected position is never
-   farther than the compared stretch, so matches of any length are covered piece by piece.
-4. Overlapping matches of a document are merged.
+"""Find long passages that documents share, by the hashes of all their windows.
+
+1. A minimiser scheme selects word positions by content: of each ``run`` neighbouring
+   runs of words, the one with the smallest hash. Every window of the wanted length
+   is assigned the run selected in its beginning, the same one wherever the window occurs.
+2. Only windows whose run occurs in several documents are retained, since no other
+   window can be shared.
+3. A window found in two or more documents is a match. Documents are never compared in
+   pairs, so text that very many of them share costs no more than other text.
+4. Overlapping matches of a document are merged, which gives passages of any length.
 """
 
 from __future__ import annotations
@@ -16,46 +15,29 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.graphs import with_previous
 from tidemark.llm.texts import in_slices, read_texts, run_hashes, word_hashes
 from tidemark.session import materialize
 
 
-def selected(words: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and positions of the runs of ``run`` words that are smallest among ``run`` neighbours."""
-    runs = run_hashes(words, run)
-    if len(runs) < run:
-        return runs[:0], np.empty(0, np.int64)
-    at = np.unique(np.lib.stride_tricks.sliding_window_view(runs, run).argmin(axis=1) + np.arange(len(runs) - run + 1))
-    return runs[at], at
+def window_runs(words: np.ndarray, run: int, least_words: int) -> np.ndarray:
+    """For each window of ``least_words`` words, the smallest hash among its first ``run`` runs of ``run`` words."""
+    windows = len(words) - least_words + 1
+    if windows <= 0:
+        return np.empty(0, np.int64)
+    return np.lib.stride_tricks.sliding_window_view(run_hashes(words, run), run)[:windows].min(axis=1).view(np.int64)
 
 
-def common_start(a: list, b: list) -> int:
-    """How many items two lists have in common from their start."""
-    for i, (x, y) in enumerate(zip(a, b, strict=False)):
-        if x != y:
-            return i
-    return min(len(a), len(b))
-
-
-def _suffixes(docs: DataFrame, run: int) -> DataFrame:
-    """The retained suffixes: for each shared run and document, the words before and after its first place.
-
-    The words of the run itself are left out, since they follow from its ``key``.
-
-    ``again`` lists further places of the run in the document, with the words to the left
-    and right that they have in common with the first.
-    """
+def _windows(docs: DataFrame, run: int, least_words: int) -> DataFrame:
+    """The retained windows: ``window`` and ``run`` (hashes), ``doc_id`` and ``at``, the window's first word."""
     seeds = pa.schema([("doc_id", pa.int64()), ("key", pa.int64())])
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 1000):
-            keys = [np.unique(selected(word_hashes(t), run)[0]).view(np.int64) for t in read_texts(batch, "text")]
+            keys = [np.unique(window_runs(word_hashes(t), run, least_words)) for t in read_texts(batch, "text")]
             ids = np.repeat(batch.column("doc_id").to_numpy(), list(map(len, keys)))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate([np.empty(0, np.int64), *keys]))], schema=seeds)
 
@@ -63,66 +45,43 @@ def _suffixes(docs: DataFrame, run: int) -> DataFrame:
     shared = materialize(found.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"), "shared-runs")
     wanted = found.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, keys in zip(batch["doc_id"], batch["text"], batch["keys"], strict=True):
-                data = text.encode()
-                hashes, at = selected(word_hashes(data), run)
-                words, first = data.split(), {}
-                for key, i in zip(hashes.view(np.int64).tolist(), at.tolist(), strict=True):
-                    first.setdefault(key, []).append(i)
-                around = lambda i: (words[max(0, i - run):i][::-1], words[i + run:i + 2 * run])
-                for key in map(int, keys):
-                    left, right = around(first[key][0])
-                    again = [(i, common_start(left, around(i)[0]), run + common_start(right, around(i)[1])) for i in first[key][1:]]
-                    rows.append((key, doc_id, first[key][0], b" ".join(left).decode(), b" ".join(right).decode(), again))
-            for start in range(0, len(rows), 5000):
-                yield pd.DataFrame(rows[start:start + 5000], columns=["key", "doc_id", "at", "left", "right", "again"])
-
-    return docs.join(wanted, "doc_id").mapInPandas(
-        cut, "key long, doc_id long, at int, left string, right string, again array<struct<at:int,left:int,right:int>>")
-
-
-def _extents(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """Words that two suffixes have in common before and after their first run."""
-    rows = [(common_start(al.split(), bl.split()), common_start(ar.split(), br.split()))
-            for al, ar, bl, br in zip(a["left"], a["right"], b["left"], b["right"], strict=True)]
-    return pd.DataFrame(rows, columns=["left", "right"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 200):
+            for doc_id, text, keys in zip(batch.column("doc_id").to_pylist(), read_texts(batch, "text"), batch.column("keys"), strict=True):
+                words = word_hashes(text)
+                runs = window_runs(words, run, least_words)
+                at = np.flatnonzero(np.isin(runs, keys.values.to_numpy()))
+                windows = run_hashes(words, least_words)[at].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(windows), pa.array(runs[at].astype(np.int32)), pa.array(np.full(len(at), doc_id)),
+                                                  pa.array(at.astype(np.int32))], names=["window", "run", "doc_id", "at"])
+
+    return docs.join(wanted, "doc_id").mapInArrow(cut, "window long, run int, doc_id long, at int")
 
 
 def shared_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``least_words`` words that another document has too.
 
     One row per passage: ``doc_id``, ``start_word`` and ``end_word`` (from 0, end exclusive) and
-    ``other_id``, the smallest id among the documents it was matched with. Words are separated by
-    white space and compared exactly; overlapping passages are merged. Null, empty and
-    short texts have no passages, rows without an id are left out, other columns are
-    ignored, and an empty table gives no rows.
+    ``other_id``, the smallest id among the other documents that have a part of it of
+    ``least_words`` words. Words are separated by white space and compared by 96 bits of
+    hashes a window; overlapping passages are merged. Null, empty and short texts have
+    no passages, rows without an id are left out, other columns are ignored, and an
+    empty table gives no rows.
     """
-    run = least_words // 2
     docs = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
             .where("doc_id is not null"))
-    ordered = with_previous(_suffixes(docs, run), ["key", "right", "doc_id"], ["key", "doc_id", "at", "left", "right", "again"])
-    extents = F.pandas_udf(_extents, "left int, right int")
-    pairs = (ordered.where(F.col("key") == F.col("previous.key"))
-             .withColumn("common", extents(F.struct("left", "right"), F.struct("previous.left", "previous.right"))))
-
-    def side(own: str, other: str) -> Column:
-        """One document of a pair with every place where it has the passage."""
-        first = F.struct(F.col(f"{own}at").alias("at"), F.col("common.left").alias("left"), (run + F.col("common.right")).alias("right"))
-        again = F.transform(f"{own}again", lambda p: F.struct(
-            p["at"].alias("at"), F.least(p["left"], "common.left").alias("left"), F.least(p["right"], run + F.col("common.right")).alias("right")))
-        return F.struct(F.col(f"{own}doc_id").alias("doc_id"), F.col(f"{other}doc_id").alias("other_id"), F.concat(F.array(first), again).alias("places"))
-
-    matches = (pairs.select(F.explode(F.array(side("", "previous."), side("previous.", ""))).alias("m"))
-               .select("m.doc_id", "m.other_id", F.explode("m.places").alias("p"))
-               .where(F.col("p.left") + F.col("p.right") >= least_words)
-               .groupBy("doc_id", (F.col("p.at") - F.col("p.left")).alias("start"), (F.col("p.at") + F.col("p.right")).alias("end"))
-               .agg(F.min("other_id").alias("other_id")))
-    by_start = Window.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (matches.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
-            .withColumn("passage", F.sum("opens").over(by_start))
-            .groupBy("doc_id", "passage").agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("other_id").alias("other_id"))
+    windows = materialize(_windows(docs, least_words // 2, least_words), "windows")
+    shared = windows.groupBy("window", "run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
+    found = materialize(windows.join(shared, ["window", "run"]), "shared-windows")
+    # The first document of a window is matched with the second, and all others with the first.
+    first = (found.groupBy("window", "run", "low")
+             .agg(F.min(F.when(F.col("doc_id") > F.col("low"), F.col("doc_id"))).alias("other_id"),
+                  F.collect_list(F.when(F.col("doc_id") == F.col("low"), F.col("at"))).alias("places"))
+             .select(F.col("low").alias("doc_id"), F.explode("places").alias("at"), "other_id"))
+    matches = found.where("doc_id > low").select("doc_id", "at", F.col("low").alias("other_id")).unionByName(first)
+    by_start = Window.partitionBy("doc_id").orderBy("at")
+    opens = F.coalesce(F.col("at") > F.lag("at").over(by_start) + least_words, F.lit(True))
+    return (matches.withColumn("opens", opens.cast("int")).withColumn("passage", F.sum("opens").over(by_start))
+            .groupBy("doc_id", "passage")
+            .agg(F.min("at").alias("start_word"), (F.max("at") + least_words).alias("end_word"), F.min("other_id").alias("other_id"))
             .drop("passage"))

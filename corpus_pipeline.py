@@ -29,14 +29,17 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Order the documents so that every source gets its share throughout."""
-    return mixing.in_mixed_order(docs)
+    """Order the documents so that every source gets its share throughout.
+
+    ``mix_slot`` and ``mix_rank`` hold the order for the packing.
+    """
+    return mixing.mix(docs).drop("mix_block").orderBy("mix_slot", "mix_rank")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 4096 tokens."""
-    pieces = packing.tokenize(docs, queries.tokenizer_path(), queries.SEQUENCE, queries.END_ID)
-    return packing.pack(pieces, queries.SEQUENCE)
+    """Token pieces with their places in sequences of 4096 tokens, which follow the mix."""
+    pieces = packing.tokenize(docs, queries.tokenizer_path(), queries.SEQUENCE, queries.END_ID, keep=["mix_slot", "mix_rank"])
+    return packing.pack_in_order(pieces, queries.SEQUENCE, "mix_slot", "mix_rank").drop("mix_slot", "mix_rank")
 
 
 STAGES = [

@@ -131,6 +131,28 @@ def test_packing_places_every_piece_once(spark):
     assert packing.pack(df.limit(0), 100).count() == 0
 
 
+def test_packed_sequences_follow_the_mix(spark):
+    import corpus_pipeline
+
+    # The long texts of one source run out halfway through the mix.
+    rows = [(i, prose(i, 900), "long") for i in range(100)] + [(i, prose(i, 90), "short") for i in range(1000, 5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, {"long": 1.0, "short": 1.0}, block_size=5000).drop("mix_block")
+    got = corpus_pipeline.packed(spark, mixed, "").orderBy("sequence_id", "offset").collect()
+    assert sorted(r.doc_id for r in got if not r.piece) == [i for i, *_ in rows]
+    bins = defaultdict(list)
+    for row in got:
+        bins[row.sequence_id].append(row)
+    total = sum(r.length for r in got)
+    assert sorted(bins) == list(range(len(bins))) and len(bins) <= total / 4096 + 2
+    for pieces in bins.values():
+        assert [r.offset for r in pieces] == [0, *itertools.accumulate(r.length for r in pieces)][:-1] and sum(r.length for r in pieces) <= 4096
+    long = sum(r.length for r in got if r.doc_id < 1000)
+    for share in (0.25, 0.5, 0.75):
+        read = [r for r in got if r.sequence_id < 2 * share * long / 4096]
+        assert abs(sum(r.length for r in read if r.doc_id < 1000) / sum(r.length for r in read) - 0.5) < 0.1
+
+
 def test_tokens_equal_those_of_the_tokenizer(spark, corpus):
     from tokenizers import Tokenizer
 

@@ -14,7 +14,7 @@ import os
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -102,6 +102,66 @@ def pack(pieces: DataFrame, size: int, length_col: str = "length") -> DataFrame:
             .drop("_length", "_row", "_shard", "_nth", "_base", "_rank", "_runs", "_run"))
 
 
+def arrange(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bin and the offset of each piece, so that the bins follow the order of the pieces.
+
+    The longest pieces of alike bins are taken evenly from those left of their length, and
+    each is joined by the nearest pieces of the other lengths. The bins are numbered by the
+    mean position of what they hold.
+    """
+    values, counts = np.unique(lengths, return_counts=True)
+    left = dict(zip(values.tolist(), np.split(np.argsort(lengths, kind="stable"), np.cumsum(counts)[:-1]), strict=True))
+    bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    for first, times, chosen in plan_bins(dict(zip(values.tolist(), counts.tolist(), strict=True)), size):
+        near, offset = None, 0
+        for length, n in sorted(chosen.items(), reverse=True):
+            free, steps = left[length], np.arange(times * n)
+            if near is None:
+                at = (2 * steps + 1) * len(free) // (2 * times * n)
+                near = free[at[::n]]
+            else:
+                wanted = np.maximum(np.searchsorted(free, np.repeat(near, n)) - n // 2, 0)
+                # Each piece once: later ones move on, and back again where the pieces end.
+                at = np.minimum(np.maximum.accumulate(wanted - steps) + steps, len(free) - times * n + steps)
+            bins[free[at]], offsets[free[at]] = first + steps // n, offset + steps % n * length
+            left[length] = np.delete(free, at)
+            offset += length * n
+    middle = np.bincount(bins, lengths * np.arange(len(lengths))) / np.bincount(bins, lengths)
+    return np.argsort(np.argsort(middle, kind="stable"))[bins], offsets
+
+
+def pack_in_order(pieces: DataFrame, size: int, slot_col: str, rank_col: str, group: int = 1024, length_col: str = "length") -> DataFrame:
+    """``pieces`` packed as by ``pack``, with sequences that follow the order of ``slot_col`` and ``rank_col``.
+
+    The order is cut into groups that fill about ``group`` sequences. Each group is packed by itself, so no
+    piece moves farther than its group, at the cost of about one partly filled sequence per group.
+    ``slot_col`` holds whole numbers from 0, each with few pieces compared to a group.
+    """
+    held = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    narrow = held.select("_row", F.col(slot_col).alias("slot"), F.col(rank_col).alias("rank"), F.col(length_col).cast("long").alias("length"))
+    # Running length over the slots in two steps, so that they are not ordered in one task.
+    slots = narrow.groupBy("slot").agg(F.sum("length").alias("size"))
+    last = slots.agg(F.max("slot")).first()[0] or 0
+    slots = slots.withColumn("shard", F.floor(F.col("slot") * SHARDS / (last + 1)))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    bases = slots.groupBy("shard").agg(F.sum("size").alias("size")).select(
+        "shard", F.coalesce(F.sum("size").over(before(Window.orderBy("shard"))), F.lit(0)).alias("base"))
+    start = F.col("base") + F.coalesce(F.sum("size").over(before(Window.partitionBy("shard").orderBy("slot"))), F.lit(0))
+    groups = slots.join(bases, "shard").select("slot", F.floor(start / (size * group)).alias("group"))
+
+    def place(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("slot", "ascending"), ("rank", "ascending"), ("_row", "ascending")])
+        bins, offsets = arrange(table.column("length").to_numpy(), size)
+        return pa.table({"_row": table.column("_row"), "group": table.column("group"), "bin": bins, "offset": offsets})
+
+    placed = materialize(narrow.join(groups, "slot").groupBy("group").applyInArrow(place, "_row long, group long, bin long, offset long"), "places")
+    # One row per group.
+    firsts = placed.groupBy("group").agg((F.max("bin") + 1).alias("bins")).select(
+        "group", F.coalesce(F.sum("bins").over(before(Window.orderBy("group"))), F.lit(0)).alias("first"))
+    places = placed.join(firsts, "group").select("_row", (F.col("first") + F.col("bin")).alias("sequence_id"), "offset")
+    return held.join(places, "_row").drop("_row")
+
+
 class WordTokenizer:
     """Token ids of UTF-8 texts, with each word encoded once and remembered.
 
@@ -148,11 +208,12 @@ class WordTokenizer:
 _LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, size: int, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_path: str, size: int, end_id: int, id_col: str = "doc_id", text_col: str = "text",
+             keep: Sequence[str] = ()) -> DataFrame:
     """Token pieces of at most ``size`` ids, each document's ids followed by ``end_id``.
 
     Columns: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
-    ``length`` and ``ids``. Only documents with more than ``size`` ids are cut, and their
+    ``length``, ``ids`` and those of the document named in ``keep``. Only documents with more than ``size`` ids are cut, and their
     last piece may be shorter. A null text counts as empty and has just ``end_id``.
     ``tokenizer_path`` names a file that every executor has, for a tokenizer that never
     joins text across white space.
@@ -170,11 +231,14 @@ def tokenize(docs: DataFrame, tokenizer_path: str, size: int, end_id: int, id_co
                 rows += [(doc_id, i, start, len(part := ids[start:start + size]), part) for i, start in enumerate(range(0, len(ids), size))]
             columns = list(zip(*rows, strict=True))
             ends = np.cumsum([0, *columns[3]], dtype=np.int32)
+            of_doc = pa.array(np.cumsum(np.equal(columns[1], 0)) - 1)
             yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns[:4], schema.types)),
-                                              pa.ListArray.from_arrays(ends, np.concatenate(columns[4]))], schema=schema)
+                                              pa.ListArray.from_arrays(ends, np.concatenate(columns[4])),
+                                              *(batch.column(c).take(of_doc) for c in keep)], names=[*schema.names, *keep])
 
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(run, "doc_id long, piece int, start long, length long, ids array<int>"))
+    kept = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
+    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *keep)
+            .mapInArrow(run, f"doc_id long, piece int, start long, length long, ids array<int>{kept}"))
 
 
 def ids_crc32(ids: pd.Series) -> pd.Series:

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, mixing, near_dedup, packing, passages, quality, secret_scan, toxicity, warc
+from tidemark.llm import (
+    collocations,
+    exact_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    passages,
+    quality,
+    ranked_search,
+    rule_votes,
+    secret_scan,
+    toxicity,
+    warc,
+)
 
 #: Documents of this remainder are held out of training.
 FOLDS, HELD_OUT = 5, 0
@@ -90,3 +103,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
     return passages.shared_passages(table(spark, tables_dir, "documents"))
+
+
+def voted_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep: two hard limits, then the verdict of rules that vote."""
+    judged = rule_votes.judge(table(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (F.col("good") >= 0.5)).alias("kept"), "good")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -11,7 +11,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -30,7 +30,9 @@ _WORDS = r"[^\x20\x09-\x0D.,;:!?]+"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 CHUNK_WORDS = 1 << 21
 FILTER_BITS = 26
-_KEY_BITS = 32
+#: A task adds up the counts of so many phrases before it passes them on.
+HELD_PHRASES = 500_000
+_KEY_BITS = 24
 
 
 class Chunk:
@@ -113,6 +115,16 @@ def count_phrases(ids: np.ndarray, word_hash: np.ndarray, longest: int, keep: Ke
         codes = same[going] * len(word_hash) + ids[at + size]
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2 ** 32 as their low bytes, then their next bytes, and so on, which compresses small ones well."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The numbers again."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
 class Summary:
     """A Misra-Gries summary of weighted keys.
 
@@ -123,7 +135,7 @@ class Summary:
 
     def __init__(self, capacity: int, least: int) -> None:
         self.capacity, self.least, self.lowered = capacity, least, 0
-        self.keys, self.counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.keys, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
         self.size = 0
 
@@ -187,23 +199,24 @@ def frequent_table(docs: DataFrame, least: int, mass: int, longest: int, words:
             found = [(h, c) for size, _, h, c in count_phrases(np.concatenate(chunk.parts), chunk.vocabulary()[1], longest, keep) if size > 1 or not known]
             hashes, counts = np.concatenate([h for h, _ in found] or [np.empty(0, np.uint64)]), np.concatenate([c for _, c in found] or [np.empty(0, np.int64)])
             order = np.argsort(hashes)
-            hashes, counts = hashes[order], counts[order].astype(np.uint32)
-            keys = (hashes >> np.uint64(64 - part_bits - _KEY_BITS)).astype(np.uint32)
+            hashes, counts = hashes[order], counts[order]
+            # The bits after those of the partition. Phrases that agree in all of them are counted as one here, which loses none.
+            keys = (hashes >> np.uint64(64 - part_bits - _KEY_BITS)).astype(np.int64) & ((1 << _KEY_BITS) - 1)
             parts, starts = np.unique(hashes >> np.uint64(64 - part_bits), return_index=True)
             ends = [*starts[1:], len(hashes)]
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array(parts.astype(np.int32)),
-                "keys": pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends, strict=False)], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends, strict=False)], pa.binary())})
+                "keys": pa.array([pack(np.diff(keys[a:b], prepend=0)) for a, b in zip(starts, ends, strict=False)], pa.binary()),
+                "counts": pa.array([pack(counts[a:b]) for a, b in zip(starts, ends, strict=False)], pa.binary())})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries: dict[int, Summary] = defaultdict(lambda: Summary(capacity, least))
         for batch in batches:
             for part, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("part", "keys", "counts")), strict=True):
-                summaries[part].add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
+                summaries[part].add(np.cumsum(unpack(keys)), unpack(counts))
         for part, summary in summaries.items():
             stretch = np.zeros(1 << (FILTER_BITS - part_bits), np.uint8)
-            stretch[summary.frequent() >> np.uint32(_KEY_BITS - FILTER_BITS + part_bits)] = 1
+            stretch[summary.frequent() >> (_KEY_BITS - FILTER_BITS + part_bits)] = 1
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "bits": pa.array([np.packbits(stretch).tobytes()], pa.binary())})
 
     stretches = (docs.mapInArrow(summarise, "part int, keys binary, counts binary").repartition("part")
@@ -219,17 +232,25 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, mass: int, chunk
     words = frequent_table(docs, least, mass, 1, chunk_words=chunk_words)
     phrases = frequent_table(docs, least, mass * (longest - 1), longest, words, chunk_words) if longest > 1 else words
 
+    def rows(held: Counter) -> pa.RecordBatch:
+        langs, phrases, sizes = zip(*held, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()),
+                                           pa.array(held.values(), pa.int64())], names=["lang", "phrase", "size", "count"])
+
     def count_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _bit_test(words), _bit_test(phrases)
+        known, held = (_bit_test(words), _bit_test(phrases)), Counter()
         for chunk in chunks(batches, chunk_words):
             ids = np.concatenate(chunk.parts)
             names, hashes, langs = chunk.vocabulary()
             for size, first, _, counts in count_phrases(ids, hashes, longest, lambda size, hashes: known[size > 1](hashes)):
-                numbers = [ids[at:at + size].tolist() for at in first.tolist()]
-                yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([langs[n[0]] for n in numbers], pa.string()),
-                    "phrase": pa.array([b" ".join([names[i] for i in n]) for n in numbers], pa.binary()).cast(pa.string()),
-                    "size": pa.array(np.full(len(first), size, np.int32)), "count": pa.array(counts.astype(np.int64))})
+                for at, n in zip(first.tolist(), counts.tolist(), strict=True):
+                    numbers = ids[at:at + size].tolist()
+                    held[langs[numbers[0]], b" ".join([names[i] for i in numbers]), size] += n
+            if len(held) >= HELD_PHRASES:
+                yield rows(held)
+                held.clear()
+        if held:
+            yield rows(held)
 
     counted = docs.mapInArrow(count_exactly, "lang string, phrase string, size int, count long")
     return materialize(counted.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).where(F.col("count") >= least), "phrases")

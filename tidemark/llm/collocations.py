@@ -28,7 +28,7 @@ _ENDS, _BREAK = b".,;:!?\n\x0b\x0c\r", b"."
 _PLAIN = bytes.maketrans(_ENDS + b"\t", _BREAK * len(_ENDS) + b" ")
 _WORDS = r"[^\x20\x09-\x0D.,;:!?]+"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 20
 FILTER_BITS = 26
 #: A task adds up the counts of so many phrases before it passes them on.
 HELD_PHRASES = 500_000

@@ -8,14 +8,16 @@ alike their texts are, how far one contains the other, and how many shingles eac
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tidemark.llm.texts import mix
+from tidemark.llm.texts import in_slices, mix
 
 K, SHINGLE = 128, 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -104,3 +106,24 @@ def shingle_count(packed: Column | str) -> Column:
     """The estimated number of distinct shingles behind a packed sketch; null counts as empty."""
     run = lambda sketches: pd.Series([distinct_shingles(unpack_sketch(s or "")) for s in sketches], dtype="int64")
     return F.pandas_udf(run, LongType())(packed)
+
+
+def add_fingerprints(df: DataFrame, fingerprints: Mapping[str, str], likenesses: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Replace text columns by fingerprints and likenesses, with one sketch per text in a single pass.
+
+    ``fingerprints`` maps new columns to the text column they stand for, and ``likenesses`` new columns to
+    the two text columns that they compare. The text columns are dropped and all others
+    stay. Null counts as empty, and two empty texts are alike. An empty table gives no rows.
+    """
+    texts = dict.fromkeys([*fingerprints.values(), *(c for pair in likenesses.values() for c in pair)])
+    kept = [f for f in df.schema if f.name not in texts]
+    schema = StructType([*kept, *(StructField(c, StringType()) for c in fingerprints), *(StructField(c, DoubleType()) for c in likenesses)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 200):
+            of = {c: [sketch(t or "") for t in batch.column(c).to_pylist()] for c in texts}
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(f.name) for f in kept), *(pa.array([pack_sketch(s) for s in of[c]], pa.string()) for c in fingerprints.values()),
+                 *(pa.array([resemblance(x, y) for x, y in zip(of[a], of[b], strict=True)], pa.float64()) for a, b in likenesses.values())], names=schema.names)
+
+    return df.mapInArrow(run, schema)

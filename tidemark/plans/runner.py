@@ -177,7 +177,7 @@ def incremental_step(
             before_commit(run)
         ledger.append([dict(job_id=job.job_id, batch_id=batch_id, start_offset=run.start_offset,
                             end_offset=run.end_offset, end_key=run.end_key,
-                            row_count=run.row_count, output_path=path)])
+                            row_count=run.row_count, output_path=path)], after=last_batch)
         return run
     finally:
         chunk.unpersist()
@@ -256,7 +256,7 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
         "end_offset", "end_key", "row_count",
         F.concat(F.lit(root + "/batch_id="), F.col("batch_id").cast("string")).alias("output_path"),
         F.current_timestamp().alias("committed_at"))
-    ledger.append_frame(ledger_rows)
+    ledger.append_frame(job.job_id, ledger_rows, after=last_batch)
     return ledger.read(job.job_id).where(F.col("batch_id") > last_batch)
 
 

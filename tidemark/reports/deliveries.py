@@ -100,7 +100,7 @@ def lookback_sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
      .repartitionByRange("run_day", "update_id").write.parquet(path))
     delivered = spark.read.parquet(path)
     batches = delivered.groupBy("run_day", "start_offset", "end_offset").agg(F.count("*").alias("row_count"))
-    ws.ledger.append_frame(batches.select(
+    ws.ledger.append_frame(LOOKBACK_JOB, batches.select(
         F.lit(LOOKBACK_JOB).alias("job_id"), F.row_number().over(Window.orderBy("run_day")).alias("batch_id"), "start_offset", "end_offset",
         F.lit(None).alias("end_key"), "row_count", F.lit(path).alias("output_path"), F.current_timestamp().alias("committed_at")))
     return delivered.select("update_id", "run_day", "late")

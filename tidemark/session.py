@@ -9,6 +9,7 @@ On a cluster that folder may not be on a local disk.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +96,31 @@ def move_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def publish_file(spark: SparkSession, src: str, dst: str) -> bool:
+    """Give the file ``src`` the name ``dst`` if nothing has that name; of several writers, exactly one gets True.
+
+    Needs a file system whose rename refuses an existing target in one step, as HDFS does. On a
+    local disk a hard link does that, since a rename there would replace the target.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_and_path(spark, dst)
+    fs.mkdirs(target.getParent())
+    if fs.getUri().getScheme() != "file":
+        return not fs.exists(target) and fs.rename(jvm.org.apache.hadoop.fs.Path(src), target)
+    local = lambda path: fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)).toUri().getPath()
+    try:
+        os.link(local(src), local(dst))
+    except FileExistsError:
+        return False
+    return True
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling function has just made for itself under a random name."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 

@@ -31,7 +31,6 @@ of values or boundaries passes through the driver.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,39 +107,19 @@ def _reached_from_zero(spark: SparkSession, hops: DataFrame, max_hops: int) -> D
     return reached
 
 
-@dataclass(frozen=True)
-class DrainPlan:
-    """The runs of a drain and what is needed to place each cursor value in one.
+def drain_boundaries(rows: DataFrame, cursor: str, n: int) -> DataFrame:
+    """The runs of a drain of ``rows`` in runs of ``n`` that resume after each run's end.
 
-    ``runs`` has one row per run: ``batch_id`` (1, 2, ...), ``start_offset``
-    (the previous end, null for the first), ``end_offset``, ``row_count`` (rows
-    up to the end, the with_ties chunk) and ``taken`` (at most ``n``, the cut
-    chunk).
+    One row per run: ``batch_id`` (1, 2, ...), ``start_offset`` (the previous end, null for the
+    first), ``end_offset``, ``row_count`` (rows up to the end, the with_ties chunk) and
+    ``taken`` (at most ``n``, the cut chunk).
     """
-
-    runs: DataFrame
-    positions: DataFrame
-    ends: DataFrame
-
-    def batch_of_values(self) -> DataFrame:
-        """``v`` and the ``batch_id`` of the with_ties run that delivers that cursor value."""
-        marked = self.positions.join(
-            self.ends.select(F.col("pos").alias("cum"), F.lit(1).alias("is_end")), "cum", "left")
-        weighted = marked.withColumn("is_end", F.coalesce(F.col("is_end"), F.lit(0)))
-        return running_sum(weighted, ["v"], "is_end", "ends_through").select(
-            "v", (F.col("ends_through") - F.col("is_end") + 1).cast("long").alias("batch_id"))
-
-
-def drain_boundaries(rows: DataFrame, cursor: str, n: int) -> DrainPlan:
-    """Boundaries of a drain of ``rows`` in runs of ``n`` that resume after each run's end."""
     spark = rows.sparkSession
     positions = materialize(running_sum(value_counts(rows, cursor), ["v"], "cnt", "cum"), "drain-positions")
     stats = positions.agg(F.max("cum").alias("total"),
                           F.count(F.when(F.col("cnt") >= 2, 1)).alias("tied")).first()
     if stats["total"] is None:
-        empty_runs = spark.createDataFrame(
-            [], "batch_id long, start_offset long, end_offset long, row_count long, taken long")
-        return DrainPlan(empty_runs, positions, spark.createDataFrame([], "pos long, batch_id long"))
+        return spark.createDataFrame([], "batch_id long, start_offset long, end_offset long, row_count long, taken long")
     total = int(stats["total"])
     hops = materialize(_tie_hops(positions, n), "drain-tie-hops")
     # Each hop moves at least one run, and each lands on a distinct tied value.
@@ -169,6 +148,5 @@ def drain_boundaries(rows: DataFrame, cursor: str, n: int) -> DrainPlan:
             .join(value_at.select(F.col("pos").alias("prev_pos"), F.col("end_offset").alias("start_offset")),
                   "prev_pos", "left"))
     with_ties = F.col("pos") - F.coalesce(F.col("prev_pos"), F.lit(0))
-    runs = runs.select("batch_id", "start_offset", "end_offset", with_ties.cast("long").alias("row_count"),
+    return runs.select("batch_id", "start_offset", "end_offset", with_ties.cast("long").alias("row_count"),
                        F.least(with_ties, F.lit(n)).cast("long").alias("taken"))
-    return DrainPlan(runs, positions, ends)

@@ -33,10 +33,11 @@ from tidemark.operators.chunking import (
     take_chunk,
 )
 from tidemark.operators.records import CursorSplit, require_valid, split_bad_cursors
+from tidemark.plans import placement
 from tidemark.plans.drains import drain_boundaries
 from tidemark.plans.ledger import Ledger
 from tidemark.plans.ordering import global_row_number
-from tidemark.session import path_exists
+from tidemark.session import list_child_names, materialize, path_exists
 from tidemark.sources.csv import csv_scan
 from tidemark.sources.sinks import csv_sink, keep_new, parquet_sink
 
@@ -213,16 +214,18 @@ def drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger, outp
 def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger,
                   output_root: str, transform: Transform | None = None,
                   quarantine_root: str | None = None) -> DataFrame:
-    """Cut every pending row into the batches repeated runs would make, and commit them in one job.
-
-    ``keyset``: row r after the job's position, in (cursor, keys) order, goes to
-    batch ``last + (r - 1) div N + 1``; rows are numbered with a range-partitioned
-    global order. ``with_ties``: batch boundaries are found by pointer doubling
-    over the per-value counts (``tidemark.plans.drains``) and each row joins its
-    value's batch. ``cut``: the same boundaries, keeping the first N rows of each
-    batch in (cursor, keys) order; the rest, tied at the boundary, are lost. In
-    every mode all batches are written by one job into ``batch_id=`` folders,
-    and the ledger rows are appended after that write.
+    """Cut every pending row into the batches repeated runs would make, and commit them together.
+
+    The ends of all batches are found on the order columns alone, and each row then looks up
+    its batch among them (``tidemark.plans.placement``), so whole rows are shuffled once, for the write.
+
+    ``keyset``: a batch ends at every Nth row in (cursor, keys) order. Rows that repeat the last pair of a
+    batch go with it. ``with_ties``: the ends are found by pointer doubling
+    over the per-value counts (``tidemark.plans.drains``). ``cut``: the same ends, keeping the first N rows of each
+    batch in (cursor, keys) order; the rest, tied at the end, are lost. In
+    every mode all batches are written by one job into ``batch_id=`` folders, a large batch by several tasks,
+    and the ledger rows are appended after that write, in one commit. A backlog of more than
+    ``MAX_BATCHES`` batches is drained in rounds of so many.
     ``transform`` sees all rows with their ``batch_id`` column and must keep it.
     Each attempt writes a folder of its own, so a drain that stopped before its
     commit can be repeated; with nothing pending, none is written.
@@ -230,89 +233,87 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
     """
     n = check_chunk_size(job.chunk_size)
     state = ledger.current(job.job_id)
-    last_batch, position = (0, None) if state is None else state
+    before = last_batch = 0 if state is None else state[0]
     split = prepare_source(source, job)
-    pending = pending_rows(split.valid, job.cursor, position, job.resume_keys)
     _quarantine(split, job, quarantine_root)
-    if pending.isEmpty():
-        return ledger.read(job.job_id).where(F.lit(False))
-    first_start = F.lit(None if position is None else position.offset).cast("long")
-    if job.mode == "keyset":
-        rows, per_batch = _keyset_batches(pending, job, n, last_batch)
-    elif job.mode == "with_ties":
-        rows, per_batch = _tie_batches(pending, job, n, last_batch)
-    else:
-        rows, per_batch = _cut_batches(pending, job, n, last_batch)
+    while True:
+        position = None if state is None else state[1]
+        pending = pending_rows(split.valid, job.cursor, position, job.resume_keys)
+        if pending.isEmpty():
+            break
+        _drain_round(spark, pending, job, n, ledger, output_root, last_batch, position, transform)
+        state = ledger.current(job.job_id)
+        if state[0] - last_batch < placement.MAX_BATCHES:
+            break
+        last_batch = state[0]
+    return ledger.read(job.job_id).where(F.col("batch_id") > before)
+
+
+def _drain_round(spark: SparkSession, pending: DataFrame, job: Job, n: int, ledger: Ledger, output_root: str,
+                 last_batch: int, position: Position | None, transform: Transform | None) -> None:
+    cut = {"keyset": _keyset_batches, "with_ties": _tie_batches, "cut": _cut_batches}[job.mode]
+    rows, per_batch = cut(pending, job, n, last_batch)
     root = f"{output_root.rstrip('/')}/{job.job_id}_drain_from_{last_batch + 1}_{uuid.uuid4().hex[:12]}"
     out = transform(rows) if transform is not None else rows
-    # Each batch's rows meet in one task, which writes one file for it.
-    out.repartitionByRange("batch_id").write.mode("errorifexists").partitionBy("batch_id").parquet(root)
+    out.hint("rebalance", "batch_id").write.mode("errorifexists").partitionBy("batch_id").parquet(root)
     # An empty file keeps the columns when the transform left no rows.
     out.drop("batch_id").limit(0).write.mode("append").parquet(f"{root}/batch_id={last_batch + 1}")
-    ledger_rows = per_batch.select(
+    written = [(int(name.split("=")[1]), f"{root}/{name}") for name in list_child_names(spark, root) if name.startswith("batch_id=")]
+    first_start = F.lit(None if position is None else position.offset).cast("long")
+    ledger.append_frame(job.job_id, per_batch.join(spark.createDataFrame(written, "batch_id long, output_path string"), "batch_id", "left").select(
         F.lit(job.job_id).alias("job_id"), "batch_id",
-        F.when(F.col("batch_id") == last_batch + 1, first_start)
-        .otherwise(F.col("start_offset")).alias("start_offset"),
-        "end_offset", "end_key", "row_count",
-        F.concat(F.lit(root + "/batch_id="), F.col("batch_id").cast("string")).alias("output_path"),
-        F.current_timestamp().alias("committed_at"))
-    ledger.append_frame(job.job_id, ledger_rows, after=last_batch)
-    return ledger.read(job.job_id).where(F.col("batch_id") > last_batch)
+        F.when(F.col("batch_id") == last_batch + 1, first_start).otherwise(F.col("start_offset")).alias("start_offset"),
+        "end_offset", "end_key", "row_count", "output_path", F.current_timestamp().alias("committed_at")), after=last_batch)
 
 
 def _keyset_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
+    """Rows with their batch, and what the ledger records of each batch."""
     order = [job.cursor, *job.resume_keys]
-    numbered = global_row_number(pending, order, name="__tm_rn")
-    batch = F.lit(last_batch + 1) + F.floor((F.col("__tm_rn") - 1) / F.lit(n)).cast("long")
-    rows = numbered.withColumn("batch_id", batch.cast("long"))
-    order_struct = F.struct(*[F.col(f"`{c}`") for c in order])
-    per_batch = rows.groupBy("batch_id").agg(
+    columns = [F.col(f"`{c}`") for c in order]
+    numbered = global_row_number(pending.select(*columns), order, name="__tm_rn")
+    total = min(numbered.count(), n * placement.MAX_BATCHES)
+    ends = materialize(numbered.where((F.col("__tm_rn") <= total) & ((F.col("__tm_rn") % n == 0) | (F.col("__tm_rn") == total)))
+                       .select(*columns).distinct(), "drain-ends")
+    count = ends.count()
+    with_batch = lambda df: placement.place(df, order, ends, count).withColumn("batch_id", F.col("batch_id") + F.lit(last_batch))
+    per_batch = with_batch(numbered).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.max(offset_value(rows, job.cursor)).alias("end_offset"),
-        F.max_by(encode_key(rows, job.resume_keys), order_struct).alias("end_key"))
+        F.max(offset_value(numbered, job.cursor)).alias("end_offset"),
+        F.max_by(encode_key(numbered, job.resume_keys), F.struct(*columns)).alias("end_key"))
     prev = per_batch.select((F.col("batch_id") + 1).alias("batch_id"),
                             F.col("end_offset").alias("start_offset"))
-    return rows.drop("__tm_rn"), per_batch.join(prev, "batch_id", "left")
+    return with_batch(pending), per_batch.join(prev, "batch_id", "left")
 
 
 def _tie_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
-    plan = drain_boundaries(pending, job.cursor, n)
-    runs, per_value = plan.runs, plan.batch_of_values()
-    value = offset_value(pending, job.cursor)
-    rows = (pending.withColumn("__tm_v", value)
-            .join(per_value.select(F.col("v").alias("__tm_v"), "batch_id"), "__tm_v")
-            .drop("__tm_v")
-            .withColumn("batch_id", F.col("batch_id") + F.lit(last_batch)))
+    """Rows with their batch, and what the ledger records of each batch."""
+    runs = drain_boundaries(pending, job.cursor, n).where(F.col("batch_id") <= placement.MAX_BATCHES)
+    runs = materialize(runs, "drain-runs")
+    rows = placement.place(pending.withColumn("__tm_v", offset_value(pending, job.cursor)), ["__tm_v"],
+                           runs.select(F.col("end_offset").alias("__tm_v")), runs.count())
     per_batch = runs.select((F.col("batch_id") + F.lit(last_batch)).alias("batch_id"), "start_offset",
                             "end_offset", F.lit(None).cast("string").alias("end_key"), "row_count")
-    return rows, per_batch
+    return rows.drop("__tm_v").withColumn("batch_id", F.col("batch_id") + F.lit(last_batch)), per_batch
 
 
 def _cut_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
-    """Cut-mode batches: the first n rows of each with_ties segment; tied rows past them are lost.
+    """Cut-mode batches: the first n rows of each with_ties batch; tied rows past them are lost.
 
-    Segments come from ``drain_boundaries``; rows are numbered once in (cursor,
-    keys) order, and a row is delivered when its number is at most n past the
-    previous boundary's position.
+    Only the rows tied at the end of a batch that is too large are put in order, by batch and keys.
     """
-    plan = drain_boundaries(pending, job.cursor, n)
-    runs, per_value = plan.runs, plan.batch_of_values()
-    order = [job.cursor, *job.order_keys]
-    numbered = global_row_number(pending, order, name="__tm_rn")
-    value = offset_value(numbered, job.cursor)
-    with_batch = (numbered.withColumn("__tm_v", value)
-                  .join(per_value.select(F.col("v").alias("__tm_v"), "batch_id"), "__tm_v")
-                  .drop("__tm_v"))
-    first_rank = with_batch.groupBy("batch_id").agg(F.min("__tm_rn").alias("__tm_first"))
-    kept = (with_batch.join(first_rank, "batch_id")
-            .join(runs.select("batch_id", "taken"), "batch_id")
-            .where(F.col("__tm_rn") - F.col("__tm_first") < F.col("taken"))
-            .drop("__tm_rn", "__tm_first", "taken")
-            .withColumn("batch_id", F.col("batch_id") + F.lit(last_batch)))
+    runs = materialize(drain_boundaries(pending, job.cursor, n).where(F.col("batch_id") <= placement.MAX_BATCHES), "drain-runs")
+    value = offset_value(pending, job.cursor)
+    placed = placement.place(pending.withColumn("__tm_v", value), ["__tm_v"], runs.select(F.col("end_offset").alias("__tm_v")), runs.count())
+    over = runs.where("row_count > taken").select("batch_id", F.col("end_offset").alias("__tm_v"), (F.col("row_count") - F.col("taken")).alias("__tm_lost"))
+    tied = placed.join(over, ["batch_id", "__tm_v"])
+    last_first = global_row_number(tied, ["batch_id", *job.order_keys], name="__tm_rn")
+    ends = last_first.groupBy("batch_id").agg(F.max("__tm_rn").alias("__tm_end"))
+    kept = last_first.join(ends, "batch_id").where(F.col("__tm_rn") <= F.col("__tm_end") - F.col("__tm_lost"))
+    rows = placed.join(over, ["batch_id", "__tm_v"], "left_anti").select(placed.columns).unionByName(kept.select(placed.columns))
     per_batch = runs.select((F.col("batch_id") + F.lit(last_batch)).alias("batch_id"), "start_offset",
                             "end_offset", F.lit(None).cast("string").alias("end_key"),
                             F.col("taken").alias("row_count"))
-    return kept, per_batch
+    return rows.drop("__tm_v").withColumn("batch_id", F.col("batch_id") + F.lit(last_batch)), per_batch
 
 
 def _folder_of_file() -> F.Column:
@@ -329,38 +330,55 @@ def _folder_key(path: F.Column) -> F.Column:
 def read_committed(spark: SparkSession, ledger: Ledger, job_id: str,
                    reader: Callable[[list[str]], DataFrame] | None = None,
                    schema: T.StructType | None = None) -> DataFrame:
-    """A job's delivered rows, read only from folders that its ledger rows name.
-
-    Each row carries the ``batch_id`` of the ledger row that names its folder.
-    Folders written by runs that never committed are not read. Batches written
-    together by ``backlog_drain`` share one root of ``batch_id=`` folders and are
-    read in one scan, pruned to the named batches. Folders of single runs are
-    read in one scan too; each row's batch comes from joining its file's folder
-    with the ledger. ``reader`` loads a list of folders (Parquet by default).
+    """A job's delivered rows, read only from folders that its ledger names.
+
+    Each row carries the ``batch_id`` of the ledger row that delivered it.
+    Folders written by runs that never committed are not read, and neither are those that were
+    merged into others (``tidemark.plans.compaction``). ``reader`` loads a list of folders (Parquet by default).
     A folder that the ledger names and that is missing raises. When nothing was
     delivered the result has no rows, and the columns of ``schema`` if it is given.
     """
+    return read_folders(spark, ledger.folders(job_id), reader, schema)
+
+
+MERGED = "folder_no"
+
+
+def read_folders(spark: SparkSession, folders: DataFrame, reader: Callable[[list[str]], DataFrame] | None = None,
+                 schema: T.StructType | None = None) -> DataFrame:
+    """The rows of batches that lie in ``folders`` (``batch_id``, ``output_path``), with their ``batch_id``.
+
+    Batches drained together share one root of ``batch_id=`` folders and are read in one scan, pruned to
+    the named batches. Merged folders hold the ``batch_id`` of each row. All folders of single runs are
+    read in one scan too; there a row's batch comes from joining its file's folder with ``folders``.
+    """
     if reader is None:
         def reader(paths: list[str]) -> DataFrame:
             return spark.read.parquet(*paths)
-    named = ledger.read(job_id).where(F.col("output_path").isNotNull()).select("batch_id", "output_path")
-    in_drain = F.col("output_path").rlike(r"/batch_id=[0-9]+$")
+    kind = F.regexp_extract("output_path", f"/(batch_id|{MERGED})=[0-9]+$", 1)
+    root = F.regexp_replace("output_path", "/[^/]*$", "")
     frames = []
-    roots = [r[0] for r in named.where(in_drain).select(
-        F.regexp_extract("output_path", r"^(.*)/batch_id=[0-9]+$", 1)).distinct().collect()]
-    for root in sorted(roots):
-        ids = named.where(in_drain & F.col("output_path").startswith(root + "/batch_id=")).select("batch_id")
-        df = spark.read.option("basePath", root).parquet(root)
-        frames.append(df.withColumn("batch_id", F.col("batch_id").cast("long")).join(ids, "batch_id", "left_semi"))
-    singles = named.where(~in_drain)
+    together = folders.where(kind != "").groupBy(kind.alias("kind"), root.alias("root")).agg(F.collect_set("output_path").alias("paths"))
+    for group in sorted(together.collect()):
+        missing = {p.rsplit("/", 1)[1] for p in group["paths"]} - set(list_child_names(spark, group["root"]))
+        if missing:
+            raise FileNotFoundError(f"the ledger names {min(missing)} in {group['root']}, which does not exist")
+        if group["kind"] == MERGED:
+            df = spark.read.option("basePath", group["root"]).parquet(*sorted(group["paths"])).drop(MERGED)
+        else:
+            ids = folders.where(F.col("output_path").startswith(group["root"] + "/batch_id=")).select("batch_id")
+            df = spark.read.option("basePath", group["root"]).parquet(group["root"])
+            df = df.withColumn("batch_id", F.col("batch_id").cast("long")).join(ids, "batch_id", "left_semi")
+        frames.append(df)
+    singles = folders.where(kind == "")
     paths = [r[0] for r in singles.select("output_path").distinct().collect()]
     if paths:
         df = reader(sorted(paths))
         if "batch_id" in df.columns:
             df = df.drop("batch_id")
-        folders = singles.select(_folder_key(F.col("output_path")).alias("__tm_folder"), "batch_id").distinct()
+        names = singles.select(_folder_key(F.col("output_path")).alias("__tm_folder"), "batch_id").distinct()
         located = df.withColumn("__tm_folder", _folder_key(_folder_of_file()))
-        frames.append(located.join(folders, "__tm_folder").drop("__tm_folder"))
+        frames.append(located.join(names, "__tm_folder").drop("__tm_folder"))
     if not frames:
         fields = [*(schema or T.StructType()).fields, T.StructField("batch_id", T.LongType())]
         return spark.createDataFrame([], T.StructType(fields))

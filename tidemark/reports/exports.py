@@ -105,7 +105,7 @@ def cut_mode_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Cut and with_ties runs end at the same boundaries; a cut run takes at most
     N rows of its with_ties chunk, and the rest, all tied at the boundary, are lost.
     """
-    runs = drain_boundaries(_valid(spark, tables_dir), CURSOR, 2000).runs
+    runs = drain_boundaries(_valid(spark, tables_dir), CURSOR, 2000)
     return runs.select("batch_id", "end_offset", F.col("taken").alias("row_count"),
                        (F.col("row_count") - F.col("taken")).cast("long").alias("lost_rows"))
 

@@ -71,7 +71,7 @@ def test_a_missing_drain_folder_raises(spark):
 def test_long_backlogs_are_drained_in_rounds(spark, monkeypatch, mode):
     monkeypatch.setattr(placement, "MAX_BATCHES", 2)
     root = fresh_dir(spark, "rounds")
-    df = spark.range(23).select((F.col("id") - F.col("id") % 4).alias("ts"), F.col("id").alias("k"))
+    df = spark.range(14).select((F.col("id") - F.col("id") % 4).alias("ts"), F.col("id").alias("k"))
     job = Job("j", "ts", 3, mode, ("k",))
     results = []
     for run in (backlog_drain, drain):

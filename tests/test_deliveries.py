@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidemark.plans.runner import read_committed
-from tidemark.reports.deliveries import EXPORTS_JOB, load_landed_files
+from tidemark.reports import deliveries
+from tidemark.reports.deliveries import EXPORTS_JOB, LOOKBACK_JOB, load_landed_files, lookback_sync_report
 from tidemark.reports.runs import Workspace
 
 
@@ -22,3 +23,14 @@ def test_a_row_sent_again_is_loaded_once(spark):
     assert sorted((r.id, r.city or "", r.city is None, r.export_file) for r in rows) == [
         ("1", "", True, "f2"), ("2", "", False, "f2"), ("2", "", True, "f3")]
     assert ws.ledger.current(EXPORTS_JOB)[1].offset == 3
+
+
+def test_each_day_of_late_changes_is_a_batch_of_its_own(spark, small_tables_dir, monkeypatch):
+    workspaces = []
+    monkeypatch.setattr(deliveries, "Workspace", lambda *a: workspaces.append(Workspace(*a)) or workspaces[-1])
+    delivered = lookback_sync_report(spark, small_tables_dir)
+    ledger = workspaces[0].ledger
+    counted = read_committed(spark, ledger, LOOKBACK_JOB).groupBy("batch_id").count()
+    recorded = ledger.read(LOOKBACK_JOB).select("batch_id", "row_count")
+    assert delivered.count() == counted.agg(F.sum("count")).first()[0]
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, recorded.collect()))

@@ -19,6 +19,7 @@ CASES = [
     (runs.backlog_drain_report, runs.BACKLOG_DRAIN_SQL),
     (runs.backlog_drain_rows_report, runs.BACKLOG_DRAIN_ROWS_SQL),
     (runs.committed_output_read_report, runs.COMMITTED_OUTPUT_READ_SQL),
+    (runs.compact_batches_report, runs.COMPACT_BATCHES_SQL),
     (runs.csv_round_trip_report, runs.CSV_ROUND_TRIP_SQL),
 ]
 

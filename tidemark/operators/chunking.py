@@ -106,7 +106,7 @@ def _order_columns(cursor: str, keys: Sequence[str]) -> list[Column]:
     return [F.col(f"`{cursor}`")] + [F.col(f"`{k}`") for k in keys]
 
 
-def _transport(df: DataFrame, column: str) -> Column:
+def transport(df: DataFrame, column: str) -> Column:
     """A column's value as it travels to the driver: epoch numbers for times and dates.
 
     Times leave Spark as integers so that no Python time zone conversion can
@@ -158,7 +158,7 @@ def nth_in_order(pending: DataFrame, order: Sequence[str], n: int):
     many tasks. If the cut turns out too low (fewer than N
     rows under it, while more exist), the top-k is repeated without it.
     """
-    narrow = pending.select(*[_transport(pending, c) for c in order])
+    narrow = pending.select(*[transport(pending, c) for c in order])
     cols = [F.col(f"`{c}`") for c in order]
     total, cut = _narrowing_cut(narrow, order[0], n)
     if total <= n:
@@ -220,7 +220,7 @@ def encode_key(df: DataFrame, keys: Sequence[str]) -> Column:
     turns each back into a value of the column's type.
     """
     def part(k: str) -> Column:
-        value = _transport(df, k)
+        value = transport(df, k)
         return (value.cast("string") if isinstance(df.schema[k].dataType, T.DecimalType) else value).alias(k)
 
     return F.to_json(F.struct(*[part(k) for k in keys]))

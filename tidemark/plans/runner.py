@@ -274,8 +274,7 @@ def _keyset_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
     total = min(numbered.count(), n * placement.MAX_BATCHES)
     ends = materialize(numbered.where((F.col("__tm_rn") <= total) & ((F.col("__tm_rn") % n == 0) | (F.col("__tm_rn") == total)))
                        .select(*columns).distinct(), "drain-ends")
-    count = ends.count()
-    with_batch = lambda df: placement.place(df, order, ends, count).withColumn("batch_id", F.col("batch_id") + F.lit(last_batch))
+    with_batch = lambda df: placement.place(df, order, ends).withColumn("batch_id", F.col("batch_id") + F.lit(last_batch))
     per_batch = with_batch(numbered).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.max(offset_value(numbered, job.cursor)).alias("end_offset"),
@@ -290,7 +289,7 @@ def _tie_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
     runs = drain_boundaries(pending, job.cursor, n).where(F.col("batch_id") <= placement.MAX_BATCHES)
     runs = materialize(runs, "drain-runs")
     rows = placement.place(pending.withColumn("__tm_v", offset_value(pending, job.cursor)), ["__tm_v"],
-                           runs.select(F.col("end_offset").alias("__tm_v")), runs.count())
+                           runs.select(F.col("end_offset").alias("__tm_v")))
     per_batch = runs.select((F.col("batch_id") + F.lit(last_batch)).alias("batch_id"), "start_offset",
                             "end_offset", F.lit(None).cast("string").alias("end_key"), "row_count")
     return rows.drop("__tm_v").withColumn("batch_id", F.col("batch_id") + F.lit(last_batch)), per_batch
@@ -303,7 +302,7 @@ def _cut_batches(pending: DataFrame, job: Job, n: int, last_batch: int):
     """
     runs = materialize(drain_boundaries(pending, job.cursor, n).where(F.col("batch_id") <= placement.MAX_BATCHES), "drain-runs")
     value = offset_value(pending, job.cursor)
-    placed = placement.place(pending.withColumn("__tm_v", value), ["__tm_v"], runs.select(F.col("end_offset").alias("__tm_v")), runs.count())
+    placed = placement.place(pending.withColumn("__tm_v", value), ["__tm_v"], runs.select(F.col("end_offset").alias("__tm_v")))
     over = runs.where("row_count > taken").select("batch_id", F.col("end_offset").alias("__tm_v"), (F.col("row_count") - F.col("taken")).alias("__tm_lost"))
     tied = placed.join(over, ["batch_id", "__tm_v"])
     last_first = global_row_number(tied, ["batch_id", *job.order_keys], name="__tm_rn")

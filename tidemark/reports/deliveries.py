@@ -13,6 +13,7 @@ from tidemark.functions.cursor import offset_value
 from tidemark.plans.runner import read_committed
 from tidemark.reports.runs import Workspace
 from tidemark.reports.tables import EXPORT_LANDINGS, PERSON_EXPORTS, PERSON_UPDATES, table
+from tidemark.session import materialize
 
 EXPORTS_JOB, LOOKBACK_JOB = "export_load", "updates_lookback"
 EXPORT_ROW = ("id", "first_name", "last_name", "timestamp", "email", "city")
@@ -87,6 +88,7 @@ def lookback_sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     All days are caught up in one job, which gives the same rows and ledger as one run a
     day: the offset never falls, so a row is delivered on the day it arrives or never. Rows
     too late for the lookback are kept in a folder of their own, and so are rows without a cursor.
+    Each day's rows are a batch with a folder of its own, and the result is read back through the ledger.
     """
     ws = Workspace(spark, "lookback_sync")
     updates = table(spark, tables_dir, PERSON_UPDATES)
@@ -95,15 +97,18 @@ def lookback_sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     in_reach = F.col("start_offset").isNull() | (F.col("position") > F.col("start_offset") - LOOKBACK_DAYS * DAY_MICROS)
     runs.where(~in_reach).select(*updates.columns, "run_day").write.parquet(f"{ws.quarantine}/too_late")
 
+    delivered = runs.where(in_reach).withColumn("late", F.coalesce(F.col("position") <= F.col("start_offset"), F.lit(False)))
+    # One row per calendar day on which rows arrived.
+    batches = materialize(delivered.groupBy("run_day", "start_offset", "end_offset").agg(F.count("*").alias("row_count"))
+                          .withColumn("batch_id", F.row_number().over(Window.orderBy("run_day")).cast("long")), "lookback-runs")
     path = f"{ws.batches}/{LOOKBACK_JOB}"
-    (runs.where(in_reach).withColumn("late", F.coalesce(F.col("position") <= F.col("start_offset"), F.lit(False)))
-     .repartitionByRange("run_day", "update_id").write.parquet(path))
-    delivered = spark.read.parquet(path)
-    batches = delivered.groupBy("run_day", "start_offset", "end_offset").agg(F.count("*").alias("row_count"))
+    (delivered.join(F.broadcast(batches.select("run_day", "batch_id")), "run_day").hint("rebalance", "batch_id")
+     .write.partitionBy("batch_id").parquet(path))
     ws.ledger.append_frame(LOOKBACK_JOB, batches.select(
-        F.lit(LOOKBACK_JOB).alias("job_id"), F.row_number().over(Window.orderBy("run_day")).alias("batch_id"), "start_offset", "end_offset",
-        F.lit(None).alias("end_key"), "row_count", F.lit(path).alias("output_path"), F.current_timestamp().alias("committed_at")))
-    return delivered.select("update_id", "run_day", "late")
+        F.lit(LOOKBACK_JOB).alias("job_id"), "batch_id", "start_offset", "end_offset", F.lit(None).alias("end_key"), "row_count",
+        F.concat(F.lit(f"{path}/batch_id="), "batch_id").alias("output_path"), F.current_timestamp().alias("committed_at")))
+    empty = delivered.select("update_id", "run_day", "late").schema
+    return read_committed(spark, ws.ledger, LOOKBACK_JOB, schema=empty).select("update_id", "run_day", "late")
 
 
 # Expected-result SQL (DuckDB) for the reports above.

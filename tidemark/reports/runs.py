@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.plans.compaction import compact_batches
 from tidemark.plans.ledger import DuplicateBatchError, Ledger, LedgerConflictError
 from tidemark.plans.runner import (
     Job,
@@ -219,6 +220,15 @@ def committed_output_read_report(spark: SparkSession, tables_dir: str) -> DataFr
     return read_committed(spark, ws.ledger, UPDATES_JOB, schema=_updates(spark, tables_dir).schema).select(KEY, "batch_id")
 
 
+def compact_batches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A drained job whose batches were merged five by five: its rows, with their batch and the merged folder they lie in."""
+    ws = _drain_updates(spark, tables_dir, "compact_batches")
+    compact_batches(spark, ws.ledger, UPDATES_JOB, ws.batches, every=5)
+    places = ws.ledger.folders(UPDATES_JOB).select("batch_id", F.regexp_extract("output_path", r"/folder_no=(\d+)$", 1).alias("folder_no"))
+    rows = read_committed(spark, ws.ledger, UPDATES_JOB, schema=_updates(spark, tables_dir).schema)
+    return rows.join(places, "batch_id").select(KEY, "batch_id", F.col("folder_no").cast("long"))
+
+
 def csv_round_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole change table written as header CSV and read back with its own schema."""
     ws = Workspace(spark, "csv_round_trip")
@@ -362,6 +372,10 @@ BACKLOG_DRAIN_ROWS_SQL = "WITH " + RANKED_CTE + """
 SELECT update_id, CAST((rn - 1) // 1000 + 1 AS BIGINT) AS batch_id FROM r
 """
 
+COMPACT_BATCHES_SQL = "WITH " + RANKED_CTE + """
+SELECT update_id, CAST((rn - 1) // 1000 + 1 AS BIGINT) AS batch_id, CAST((rn - 1) // 5000 + 1 AS BIGINT) AS folder_no FROM r
+"""
+
 COMMITTED_OUTPUT_READ_SQL = BACKLOG_DRAIN_ROWS_SQL
 
 CSV_ROUND_TRIP_SQL = """

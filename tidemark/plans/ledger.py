@@ -44,6 +44,7 @@ LEDGER_SCHEMA = T.StructType([
 LEDGER_COLUMNS = tuple(f.name for f in LEDGER_SCHEMA.fields)
 _STORED = T.StructType([f for f in LEDGER_SCHEMA.fields if f.name != "job_id"])
 _FOLDERS = T.StructType([T.StructField("batch_id", T.LongType(), False), T.StructField("output_path", T.StringType(), False)])
+_CHECKED = T.StructType([T.StructField("path", T.StringType(), False), T.StructField("bad_rows", T.StringType(), True)])
 SNAPSHOT_EVERY = 100
 
 
@@ -219,6 +220,23 @@ class Ledger:
         if not self._publish(written, self._job_folder(job_id, "_folders/"), "version", version + 1):
             raise LedgerConflictError(f"the batches of job {job_id!r} were moved by another run in the meantime")
 
+    def checked_files(self, job_id: str) -> tuple[int, set[str], str | None]:
+        """The source files whose cursors were checked for a job, by the number of checks, and where the last one put bad rows.
+
+        The set is as large as the list of files that Spark itself makes on the driver to read the source.
+        """
+        checks = self._numbered(self._job_folder(job_id, "_checked/"), "files")
+        if not checks:
+            return 0, set(), None
+        number = max(checks)
+        rows = self.spark.read.schema(_CHECKED).parquet(checks[number]).collect()
+        return number, {r["path"] for r in rows}, rows[0]["bad_rows"]
+
+    def add_checked_files(self, job_id: str, number: int, files: Iterable[str], bad_rows: str | None) -> bool:
+        """Record the check after ``number``, with all files checked so far; False when another run did it first."""
+        written = self._write(self.spark.createDataFrame([(f, bad_rows) for f in files], _CHECKED))
+        return self._publish(written, self._job_folder(job_id, "_checked/"), "files", number + 1)
+
     def import_history(self, rows: DataFrame) -> None:
         """Copy ledger rows kept elsewhere into this new ledger as they are, repeats included.
 

@@ -13,11 +13,13 @@ that folder is free, else to a name of its own.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,12 +39,13 @@ from tidemark.plans import placement
 from tidemark.plans.drains import drain_boundaries
 from tidemark.plans.ledger import Ledger
 from tidemark.plans.ordering import global_row_number
-from tidemark.session import list_child_names, materialize, path_exists
+from tidemark.session import list_child_names, materialize, move_files, path_exists
 from tidemark.sources.csv import csv_scan
 from tidemark.sources.sinks import csv_sink, keep_new, parquet_sink
 
 Transform = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame, str], None]
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
 
 __all__ = ["Job", "RunResult", "backlog_drain", "csv_reader", "csv_sink", "drain", "incremental_step",
            "next_chunk", "parquet_sink", "prepare_source", "read_committed"]
@@ -57,8 +60,8 @@ class Job:
     text is not an integer, or whose cursor or key is null, are bad.
     ``bad_cursors`` says what a run does with them:
 
-    ``"fail"``        raise if the source holds any (checks the cursor column of
-                      the whole source on every run);
+    ``"fail"``        raise if the source holds any (each run checks the cursor
+                      column of the files that are new since the last);
     ``"quarantine"``  leave them out of every chunk, and keep each once under
                       ``<quarantine_root>/<job_id>`` when the run is given that;
     ``"skip"``        leave them out without checking, for large sources whose
@@ -100,20 +103,73 @@ class RunResult:
     output_path: str | None = None
 
 
-def prepare_source(source: DataFrame, job: Job) -> CursorSplit:
-    """Split a source into rows with a usable cursor (text cursors parsed) and the rest."""
+def split_source(source: DataFrame, job: Job) -> CursorSplit:
+    """Split a source into rows with a usable cursor (text cursors parsed) and the rest, without looking at any row."""
     if job.bad_cursors not in ("fail", "quarantine", "skip"):
         raise ValueError(f"bad_cursors must be 'fail', 'quarantine' or 'skip', got {job.bad_cursors!r}")
     if "batch_id" in source.columns:
         raise ValueError("batch_id names the delivering run; rename the source's column of that name")
     text_cursor = isinstance(source.schema[job.cursor].dataType, T.StringType)
-    split = split_bad_cursors(source, job.cursor, parsed_column=job.cursor if text_cursor else None,
-                              required=job.order_keys)
+    return split_bad_cursors(source, job.cursor, parsed_column=job.cursor if text_cursor else None,
+                             required=job.order_keys)
+
+
+def prepare_source(source: DataFrame, job: Job) -> CursorSplit:
+    """``split_source``, after checking all rows if the job fails on bad ones."""
+    split = split_source(source, job)
     if job.bad_cursors == "fail":
         require_valid(split, job.cursor)
     return split
 
 
+def _files_of(source: DataFrame) -> list[str] | None:
+    """The files behind a source that is a plain scan of files, whose rows tell their file; else None.
+
+    Paths start with one slash, as Spark writes the scheme of a path in more than one way.
+    """
+    try:
+        source.select("_metadata.file_path").schema
+    except AnalysisException:
+        return None
+    return [re.sub(_SCHEME, "/", path) for path in source.inputFiles()]
+
+
+def check_source(source: DataFrame, job: Job, ledger: Ledger, quarantine_root: str | None) -> CursorSplit:
+    """``split_source``, after dealing with bad rows as the job wants; files that an earlier run checked are not read again.
+
+    Bad rows are written to a hidden folder, then the ledger records the files together with that folder, and
+    last the rows are moved to where they are kept. A run that stops in between leaves either files that are
+    checked again or rows that the next run moves, so each bad row is kept once. Files should not
+    change once written. A source that is not a plain scan of files is checked as a whole.
+    """
+    split = split_source(source, job)
+    keeps = job.bad_cursors == "quarantine" and quarantine_root is not None
+    if not keeps and job.bad_cursors != "fail":
+        return split
+    files = _files_of(source)
+    if files is None:
+        prepare_source(source, job)
+        _quarantine(split, job, quarantine_root)
+        return split
+    spark, kept = source.sparkSession, f"{quarantine_root}/{job.job_id}"
+    number, seen, waiting = ledger.checked_files(job.job_id)
+    if waiting:
+        move_files(spark, waiting, kept)
+    new = [f for f in files if f not in seen]
+    if not new:
+        return split
+    bad = (split_source(source.where(_folder_key(F.col("_metadata.file_path")).isin(new)), job) if seen else split)
+    folder = None
+    if job.bad_cursors == "fail":
+        require_valid(bad, job.cursor)
+    else:
+        folder = f"{kept}/_check-{uuid.uuid4().hex}"
+        bad.bad.write.parquet(folder)
+    if ledger.add_checked_files(job.job_id, number, [*seen, *new], folder) and folder:
+        move_files(spark, folder, kept)
+    return split
+
+
 def next_chunk(source: DataFrame, job: Job, position: Position | None) -> DataFrame:
     """The rows the job would take next from ``position``; changes no state."""
     split = prepare_source(source, job)
@@ -157,8 +213,7 @@ def incremental_step(
     check_chunk_size(job.chunk_size)
     state = ledger.current(job.job_id)
     last_batch, position = (0, None) if state is None else state
-    split = prepare_source(source, job)
-    _quarantine(split, job, quarantine_root)
+    split = check_source(source, job, ledger, quarantine_root)
     pending = pending_rows(split.valid, job.cursor, position, job.resume_keys)
     chunk = take_chunk(pending, job.cursor, job.chunk_size, job.mode, job.order_keys)
     chunk = chunk.persist(StorageLevel.MEMORY_AND_DISK)
@@ -195,8 +250,7 @@ def drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledger, outp
     parsed source is kept in memory for the duration, so each run scans it
     once. Bad rows are kept once when ``quarantine_root`` is given.
     """
-    split = prepare_source(source, job)
-    _quarantine(split, job, quarantine_root)
+    split = check_source(source, job, ledger, quarantine_root)
     valid = split.valid.persist(StorageLevel.MEMORY_AND_DISK)
     clean_job = Job(job.job_id, job.cursor, job.chunk_size, job.tie_mode, job.keys, "skip")
     runs: list[RunResult] = []
@@ -234,8 +288,7 @@ def backlog_drain(spark: SparkSession, source: DataFrame, job: Job, ledger: Ledg
     n = check_chunk_size(job.chunk_size)
     state = ledger.current(job.job_id)
     before = last_batch = 0 if state is None else state[0]
-    split = prepare_source(source, job)
-    _quarantine(split, job, quarantine_root)
+    split = check_source(source, job, ledger, quarantine_root)
     while True:
         position = None if state is None else state[1]
         pending = pending_rows(split.valid, job.cursor, position, job.resume_keys)
@@ -323,7 +376,7 @@ def _folder_of_file() -> F.Column:
 
 def _folder_key(path: F.Column) -> F.Column:
     """A path with its scheme and leading slashes reduced to one slash, to compare locations."""
-    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/")
+    return F.regexp_replace(path, _SCHEME, "/")
 
 
 def read_committed(spark: SparkSession, ledger: Ledger, job_id: str,

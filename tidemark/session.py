@@ -96,6 +96,13 @@ def move_path(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def move_files(spark: SparkSession, src: str, dst: str) -> None:
+    """Move the data files of a folder into another one; can be repeated if it stopped midway."""
+    for name in list_child_names(spark, src):
+        if name.startswith("part-"):
+            move_path(spark, f"{src}/{name}", f"{dst}/{name}")
+
+
 def publish_file(spark: SparkSession, src: str, dst: str) -> bool:
     """Give the file ``src`` the name ``dst`` if nothing has that name; of several writers, exactly one gets True.
 

@@ -127,11 +127,11 @@ def _files_of(source: DataFrame) -> list[str] | None:
 
     Paths start with one slash, as Spark writes the scheme of a path in more than one way.
     """
+    files = [re.sub(_SCHEME, "/", path) for path in source.inputFiles()]
     try:
-        source.select("_metadata.file_path").schema
+        return files if files and source.select("_metadata.file_path").schema else None
     except AnalysisException:
         return None
-    return [re.sub(_SCHEME, "/", path) for path in source.inputFiles()]
 
 
 def check_source(source: DataFrame, job: Job, ledger: Ledger, quarantine_root: str | None) -> CursorSplit:
@@ -316,7 +316,7 @@ def _drain_round(spark: SparkSession, pending: DataFrame, job: Job, n: int, ledg
     ledger.append_frame(job.job_id, per_batch.join(spark.createDataFrame(written, "batch_id long, output_path string"), "batch_id", "left").select(
         F.lit(job.job_id).alias("job_id"), "batch_id",
         F.when(F.col("batch_id") == last_batch + 1, first_start).otherwise(F.col("start_offset")).alias("start_offset"),
-        "end_offset", "end_key", "row_count", "output_path", F.current_timestamp().alias("committed_at")), after=last_batch)
+        "end_offset", "end_key", "row_count", "output_path", F.current_timestamp().alias("committed_at")), last_batch)
 
 
 def _keyset_batches(pending: DataFrame, job: Job, n: int, last_batch: int):

@@ -11,7 +11,9 @@ margin per character.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -41,6 +43,17 @@ def pattern_findings(text: str) -> list[tuple[str, int, int]]:
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
+def overlaps(spans: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test for whether a span overlaps any of ``spans``, which are sorted by start."""
+    starts, reach = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+
+    def test(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and reach[before - 1] > start
+
+    return test
+
+
 _CODES = np.zeros(128, np.uint8)
 for _i, _c in enumerate(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"):
     _CODES[_c] = _i
@@ -68,8 +81,8 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
             for text in map(bytes.decode, read_texts(batch, "text")):
                 base = pattern_findings(text)
                 findings.append([dict(zip(("kind", "start", "end"), f, strict=True)) for f in base])
-                tokens.append([{"start": m.start(), "token": m[0], "secret": any(s < m.end() and m.start() < e for _, s, e in base)}
-                               for m in _TOKEN.finditer(text)])
+                covered = overlaps([(start, end) for _, start, end in base])
+                tokens.append([{"start": m.start(), "token": m[0], "secret": covered(m.start(), m.end())} for m in _TOKEN.finditer(text)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(findings, found), pa.array(tokens, token)], ["doc_id", "findings", "tokens"])
 
     return materialize(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

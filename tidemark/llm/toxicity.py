@@ -14,9 +14,10 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,8 +121,8 @@ def weigh(text: str, lexicon: Lexicon) -> tuple[float, float]:
     return totals[0], totals[1]
 
 
-def learn_lexicon(samples: DataFrame, least_contexts: int = 6, max_terms: int = 5_000) -> Lexicon:
-    """The lexicon of ``samples`` (``text``, ``label``), of at most ``max_terms`` terms.
+def learn_lexicon(samples: DataFrame, least_contexts: int = 6) -> Lexicon:
+    """The lexicon of ``samples`` (``text``, ``label``).
 
     A term follows at least ``least_contexts`` different words in toxic documents, more if chance
     alone could make some word of the vocabulary do so, and at least twenty times as many as in
@@ -145,7 +146,7 @@ def learn_lexicon(samples: DataFrame, least_contexts: int = 6, max_terms: int =
     words, toxic, clean = seen.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     least = max(least_contexts, math.log(10 * words) / math.log(1 + clean / toxic))
     terms = [r["word"] for r in seen.unionByName(stems).where((F.col("toxic") >= least) & (F.col("toxic") >= 20 * F.col("clean")))
-             .orderBy(F.desc("toxic"), "word").limit(max_terms).collect()]
+             .select("word").collect()]
     lexicon = Lexicon(terms)
     near = F.pandas_udf(lambda words: words.map(lambda w: lexicon.edits(w) == 1), "boolean")
     ordinary = [r["word"] for r in seen.where((F.col("clean") > 0) & near("word")).select("word").collect()]
@@ -165,39 +166,38 @@ def choose_samples(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFr
     return materialize(docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label")), "toxicity-samples")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 5_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every document.
-
-    ``labels`` has ``doc_id`` and ``label`` (1 for toxic); rows with nulls are ignored. Lexicon and
-    weights are learned from at most about ``per_label`` documents of each label. Null and
-    empty texts have no terms and get the lowest score. Without samples of both labels
-    every score is 0. Other columns are ignored; an empty table gives no rows.
-    """
+def learn_score(docs: DataFrame, labels: DataFrame, per_label: int = 5_000, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """The toxicity of ``text_col`` as a column, from 0 to 1; see ``score_toxicity``."""
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     samples = choose_samples(docs, labels.select(F.col("doc_id").cast("long").alias("doc_id"), "label").dropna(), per_label)
     if samples.where(F.col("text").rlike(r"\p{L}")).agg(F.count_distinct("label")).first()[0] < 2:
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
+        return F.lit(0.0)
     lexicon = learn_lexicon(samples)
 
-    def run(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([weigh(t or "", lexicon) for t in texts], columns=["exact", "misspelled"], dtype="float64")
+    def weights(texts: pd.Series) -> np.ndarray:
+        return np.log1p(np.array([weigh(t or "", lexicon) for t in texts], dtype="float64").reshape(-1, 2))
 
-    weights = F.pandas_udf(run, "exact double, misspelled double")
-    scaled = lambda df: df.withColumn("w", weights("text")).withColumns({c: F.log1p(f"w.{c}") for c in ("exact", "misspelled")})
-    features = VectorAssembler(inputCols=["exact", "misspelled"], outputCol="features").transform(scaled(samples))
-    model = LogisticRegression(regParam=0.001, maxIter=60).fit(materialize(features.select("features", "label"), "toxicity-features"))
-    exact, misspelled = (max(0.0, float(w)) for w in model.coefficients)
-    return scaled(docs).select("doc_id", _logistic(model.intercept + exact * F.col("exact") + misspelled * F.col("misspelled")).alias("score"))
+    features = F.pandas_udf(lambda texts: pd.Series(list(weights(texts))), "array<double>")
+    model = LogisticRegression(regParam=0.001, maxIter=60).fit(materialize(
+        samples.select(array_to_vector(features("text")).alias("features"), "label"), "toxicity-features"))
+    slopes, intercept = np.maximum(0.0, model.coefficients.toArray()), model.intercept
+    return F.pandas_udf(lambda texts: pd.Series(1 / (1 + np.exp(-(intercept + weights(texts) @ slopes)))), "double")(F.col(text_col).cast("string"))
 
 
-def _logistic(x: Column) -> Column:
-    return 1 / (1 + F.exp(-x))
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 5_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1, higher is more toxic) of every document.
+
+    ``labels`` has ``doc_id`` and ``label`` (1 for toxic); rows with nulls are ignored. Lexicon and
+    weights are learned from at most about ``per_label`` documents of each label. Null and
+    empty texts have no terms and get the lowest score. Without samples of both labels
+    every score is 0. Other columns are ignored; an empty table gives no rows.
+    """
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), learn_score(docs, labels, per_label, id_col, text_col).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more; columns stay as they were.
 
-    Rows without an id always stay.
+    Each row is judged by its own text, with or without an id.
     """
-    toxic = score_toxicity(docs, labels, id_col=id_col, text_col=text_col).where(F.col("score") >= threshold)
-    return docs.join(toxic.select(F.col("doc_id").alias(id_col)), id_col, "left_anti")
+    return docs.where(learn_score(docs, labels, id_col=id_col, text_col=text_col) < threshold)

@@ -7,7 +7,7 @@ import itertools
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -181,15 +181,64 @@ def test_every_source_gets_its_share_to_within_one_block(spark):
     assert mixing.mix(frame(spark, [])).count() == 0
 
 
-def test_more_sources_than_slots_in_a_period_all_get_their_share(spark):
-    source = F.when(F.col("id") < 2000, F.lit("big")).otherwise(F.concat(F.lit("s"), (F.col("id") % 100).cast("string")))
-    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10).alias("text"), source.alias("source"))
-    rows = mixing.mix(docs, {"big": 100.0, "s0": 1.0}, block_size=100, period=40).collect()
-    assert sorted(r.doc_id for r in rows) == list(range(4000))
-    order = [r.source for r in sorted(rows, key=lambda r: (r.mix_slot, r.mix_rank))]
-    for n in (500, 1000, 2000, 3000):
-        assert abs(order[:n].count("big") / n - 0.5) < 0.06
-    assert len(set(order[:1000])) > 95
+def test_each_of_many_sources_stays_within_one_block_of_its_target(spark):
+    weights = {f"s{i}": 1.0 + i % 7 for i in range(300)} | {"big": 400.0}
+    source = F.when(F.col("id") < 2000, F.lit("big")).otherwise(F.concat(F.lit("s"), (F.col("id") % 300).cast("string")))
+    docs = spark.range(14_000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), source.alias("source"))
+    rows = mixing.mix(docs, weights, block_size=10, period=40).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(14_000)) and len({r.mix_slot for r in rows}) == 14_000
+    order = [r.source for r in sorted(rows, key=lambda r: r.mix_slot) if r.mix_slot < 3010]
+    assert len(order) == 3010
+    due, seen = Counter(order), Counter()
+    total = sum(weights.values())
+    assert all(abs(due[s] - 3010 * w / total) <= 1 for s, w in weights.items())
+    for t, s in enumerate(order, 1):
+        seen[s] += 1
+        assert all(abs(seen[x] - due[x] * t / 3010) < 1 for x in ((s, "big", "s0", "s6") if t % 97 else due))
+
+
+def test_dropping_copies_judges_each_row_by_itself(spark):
+    schema = "doc_id long, text string, _own_row string, _own_place int, kept int"
+    far = [prose(i, 40) for i in range(3)]
+    rows = [(5, far[0]), (5, far[1]), (3, far[0]), (7, far[2]), (7, far[2]), (None, far[0])]
+    docs = spark.createDataFrame([(i, t, "r", 1, 2) for i, t in rows], schema)
+    for drop in (exact_dedup.drop_copies, near_dedup.drop_near_copies):
+        got = drop(docs)
+        assert got.columns == docs.columns
+        want = [(3, far[0]), (5, far[1]), (7, far[2]), (None, far[0])]
+        assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_toxic_rows_go_one_by_one(spark):
+    # Texts made up for the test; "grumpf" stands for an insult.
+    rows = [(i, prose(i, 50) + (f" {prose(i + 900, 1)} grumpf {prose(i + 901, 2)}" if i % 2 else "")) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, label int")
+    docs = frame(spark, [*rows, (151, "clean words"), *ODD])
+    got = toxicity.drop_toxic(docs, labels)
+    assert got.columns == docs.columns
+    want = [i for i, _ in rows if i % 2 == 0] + [151] + [i for i, _ in ODD]
+    assert sorted((r.doc_id for r in got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_mixing_and_packing_keep_columns_with_their_own_names(spark):
+    names = ["_base", "_size", "_own_size", "_row", "_own_row", "entry", "due"]
+    docs = frame(spark, [(1, "a"), (2, "b"), (3, None)]).withColumns({n: F.lit(7) for n in names}).withColumn("source", F.when(F.col("doc_id") > 1, F.lit("")))
+    mixed = mixing.mix(docs)
+    # Null and empty names are two sources, so each has a block 0 in a slot of its own.
+    assert {(r.source, r.mix_block) for r in mixed.collect()} == {(None, 0), ("", 0)} and len({r.mix_slot for r in mixed.collect()}) == 2
+    pieces = mixed.withColumn("length", F.lit(3))
+    for packed in (packing.pack(pieces, 8), packing.pack_in_order(pieces, 8, "mix_slot", "mix_rank")):
+        assert set(packed.columns) == {*pieces.columns, "sequence_id", "offset"}
+        assert all(r[n] == 7 for r in packed.collect() for n in names)
+
+
+def test_overlaps_agree_with_comparing_all_spans():
+    r = random.Random(1)
+    for _ in range(300):
+        spans = sorted((s, s + r.randint(1, 9)) for s in (r.randrange(40) for _ in range(r.randrange(6))))
+        test = secret_scan.overlaps(spans)
+        for start in range(45):
+            assert test(start, start + 3) == any(s < start + 3 and start < e for s, e in spans)
 
 
 def test_archives_give_back_every_page(spark):

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import leave_out
 from tidemark.llm.texts import in_slices, read_texts
 from tidemark.session import materialize
 
@@ -164,7 +165,7 @@ def _batches(rows: Iterable[tuple], schema: pa.Schema, max_bytes: int = 8 << 20)
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the copies: of equal texts, the row with the smallest id stays.
 
-    All columns are returned as they were. Rows without an id always stay.
+    Of rows that have that id and text alike, one stays. All columns are returned as they
+    were. Rows without an id always stay.
     """
-    copies = exact_groups(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(copies, id_col, "left_anti")
+    return leave_out(docs, id_col, lambda rows, key: exact_groups(rows, key, text_col).where("not kept"))

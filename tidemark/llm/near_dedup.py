@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tidemark.llm.graphs import connected_components, with_previous
+from tidemark.llm.rows import leave_out
 from tidemark.llm.texts import in_slices, read_texts, shingles
 from tidemark.session import materialize
 
@@ -162,7 +163,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    All columns are returned as they were. Rows without an id always stay.
+    Where ids repeat, each row is a document of its own. All columns are returned as they
+    were. Rows without an id always stay.
     """
-    copies = near_groups(docs, words, percent, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(copies, id_col, "left_anti")
+    return leave_out(docs, id_col, lambda rows, key: near_groups(rows, words, percent, key, text_col).where("not kept"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.rows import free_prefix
 from tidemark.llm.texts import in_slices, read_texts
 from tidemark.session import materialize
 
@@ -75,31 +76,32 @@ def pack(pieces: DataFrame, size: int, length_col: str = "length") -> DataFrame:
     ``size``; other columns are kept. An empty table gives no rows. The driver holds
     one number per distinct length, at most ``size`` of them.
     """
-    held = (materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-            .withColumn("_shard", F.pmod("_row", F.lit(SHARDS))))
-    parts = held.groupBy(F.col(length_col).cast("long").alias("_length"), "_shard").agg(F.count("*").alias("n"))
-    counts = {row["_length"]: row["n"] for row in parts.groupBy("_length").agg(F.sum("n").alias("n")).collect()}
+    own = free_prefix(pieces)
+    row, shard, length, base, nth, runs, run = added = [own + name for name in ("row", "shard", "length", "base", "nth", "runs", "run")]
+    held = (materialize(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
+            .withColumns({shard: F.pmod(row, F.lit(SHARDS)), length: F.col(length_col).cast("long")}))
+    parts = held.groupBy(length, shard).agg(F.count("*").alias("n"))
+    counts = {r[length]: r["n"] for r in parts.groupBy(length).agg(F.sum("n").alias("n")).collect()}
     rows, used = [], Counter()
     for first, times, chosen in plan_bins(counts, size):
         offset = 0
-        for length, n in sorted(chosen.items(), reverse=True):
-            rows.append((length, used[length], first, n, offset))
-            used[length] += n * times
-            offset += length * n
-    places = held.sparkSession.createDataFrame(rows, "_length long, first_rank long, first_bin long, per_bin long, base long")
+        for n_tokens, n in sorted(chosen.items(), reverse=True):
+            rows.append((n_tokens, used[n_tokens], first, n, offset))
+            used[n_tokens] += n * times
+            offset += n_tokens * n
+    places = held.sparkSession.createDataFrame(rows, f"{length} long, first_rank long, first_bin long, per_bin long, base long")
     # The pieces of a length are ranked in shards, so that a very common length is not ordered in one task.
-    earlier = Window.partitionBy("_length").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = parts.select("_length", "_shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_base"))
-    within = Window.partitionBy("_length", "_shard").orderBy("_row")
-    ranked = (held.withColumn("_length", F.col(length_col).cast("long")).withColumn("_nth", F.row_number().over(within) - 1)
-              .join(bases, ["_length", "_shard"]).withColumn("_rank", F.col("_base") + F.col("_nth")))
-    runs = places.groupBy("_length").agg(F.sort_array(F.collect_list(F.struct("first_rank", "first_bin", "per_bin", "base"))).alias("_runs"))
-    own = F.element_at(F.filter("_runs", lambda run: run["first_rank"] <= F.col("_rank")), -1)
-    nth = F.col("_rank") - F.col("_run.first_rank")
-    return (ranked.join(F.broadcast(runs), "_length").withColumn("_run", own)
-            .withColumn("sequence_id", (F.col("_run.first_bin") + F.floor(nth / F.col("_run.per_bin"))).cast("long"))
-            .withColumn("offset", (F.col("_run.base") + nth % F.col("_run.per_bin") * F.col("_length")).cast("long"))
-            .drop("_length", "_row", "_shard", "_nth", "_base", "_rank", "_runs", "_run"))
+    earlier = Window.partitionBy(length).orderBy(shard).rowsBetween(Window.unboundedPreceding, -1)
+    bases = parts.select(length, shard, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(base))
+    within = Window.partitionBy(length, shard).orderBy(row)
+    ranked = held.withColumn(nth, F.row_number().over(within) - 1).join(bases, [length, shard]).withColumn(nth, F.col(base) + F.col(nth))
+    listed = places.groupBy(length).agg(F.sort_array(F.collect_list(F.struct("first_rank", "first_bin", "per_bin", "base"))).alias(runs))
+    of_run = F.element_at(F.filter(runs, lambda r: r["first_rank"] <= F.col(nth)), -1)
+    later = F.col(nth) - F.col(run)["first_rank"]
+    return (ranked.join(F.broadcast(listed), length).withColumn(run, of_run)
+            .withColumn("sequence_id", (F.col(run)["first_bin"] + F.floor(later / F.col(run)["per_bin"])).cast("long"))
+            .withColumn("offset", (F.col(run)["base"] + later % F.col(run)["per_bin"] * F.col(length)).cast("long"))
+            .drop(*added))
 
 
 def arrange(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,8 +139,9 @@ def pack_in_order(pieces: DataFrame, size: int, slot_col: str, rank_col: str, gr
     piece moves farther than its group, at the cost of about one partly filled sequence per group.
     ``slot_col`` holds whole numbers from 0, each with few pieces compared to a group.
     """
-    held = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    narrow = held.select("_row", F.col(slot_col).alias("slot"), F.col(rank_col).alias("rank"), F.col(length_col).cast("long").alias("length"))
+    row = free_prefix(pieces) + "row"
+    held = materialize(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
+    narrow = held.select(F.col(row).alias("row"), F.col(slot_col).alias("slot"), F.col(rank_col).alias("rank"), F.col(length_col).cast("long").alias("length"))
     # Running length over the slots in two steps, so that they are not ordered in one task.
     slots = narrow.groupBy("slot").agg(F.sum("length").alias("size"))
     last = slots.agg(F.max("slot")).first()[0] or 0
@@ -150,16 +153,16 @@ def pack_in_order(pieces: DataFrame, size: int, slot_col: str, rank_col: str, gr
     groups = slots.join(bases, "shard").select("slot", F.floor(start / (size * group)).alias("group"))
 
     def place(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("slot", "ascending"), ("rank", "ascending"), ("_row", "ascending")])
+        table = table.sort_by([("slot", "ascending"), ("rank", "ascending"), ("row", "ascending")])
         bins, offsets = arrange(table.column("length").to_numpy(), size)
-        return pa.table({"_row": table.column("_row"), "group": table.column("group"), "bin": bins, "offset": offsets})
+        return pa.table({"row": table.column("row"), "group": table.column("group"), "bin": bins, "offset": offsets})
 
-    placed = materialize(narrow.join(groups, "slot").groupBy("group").applyInArrow(place, "_row long, group long, bin long, offset long"), "places")
+    placed = materialize(narrow.join(groups, "slot").groupBy("group").applyInArrow(place, "row long, group long, bin long, offset long"), "places")
     # One row per group.
     firsts = placed.groupBy("group").agg((F.max("bin") + 1).alias("bins")).select(
         "group", F.coalesce(F.sum("bins").over(before(Window.orderBy("group"))), F.lit(0)).alias("first"))
-    places = placed.join(firsts, "group").select("_row", (F.col("first") + F.col("bin")).alias("sequence_id"), "offset")
-    return held.join(places, "_row").drop("_row")
+    places = placed.join(firsts, "group").select(F.col("row").alias(row), (F.col("first") + F.col("bin")).alias("sequence_id"), "offset")
+    return held.join(places, row).drop(row)
 
 
 class WordTokenizer:

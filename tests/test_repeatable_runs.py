@@ -38,6 +38,19 @@ def test_the_bound_is_the_same_however_it_is_found(spark, monkeypatch):
     assert [_ids(take_chunk(df, "ts", 33, mode, ["k"])) for mode in ("keyset", "with_ties", "cut")] == want
 
 
+@pytest.mark.parametrize("merge_rows", [0, 20])
+def test_counts_per_range_find_the_nth_row(spark, monkeypatch, merge_rows):
+    monkeypatch.setattr(chunking, "MERGE_ROWS", merge_rows)
+    monkeypatch.setattr(chunking, "RANGES", 8)
+    values = [-(1 << 63), -9, -8, -1, 0, 0, 0, 1, 7, 8, 1 << 40, (1 << 63) - 1]
+    rows = sorted((v, k, str(k)) for v in values for k in range(-3, 4))
+    df = spark.createDataFrame(rows, "ts long, k long, name string").repartition(5)
+    for n in (21, 30, 45, 60, 83):
+        assert chunking.nth_in_order(df, ["ts", "k"], n) == (n, list(rows[n - 1][:2]))
+    by_name = sorted((v, name) for v, _, name in rows)
+    assert chunking.nth_in_order(df, ["ts", "name"], 30) == (30, list(by_name[29]))
+
+
 def test_idle_and_crashed_drains_can_be_repeated(spark, monkeypatch):
     root = fresh_dir(spark, "idle-drains")
     ledger, job = Ledger(spark, f"{root}/ledger"), Job("a job", "ts", 2, "keyset", ("k",))

@@ -43,6 +43,8 @@ TIE_MODES = ("keyset", "with_ties", "cut")
 
 # The most rows that one task merges to find a bound; how it is found never changes it.
 MERGE_ROWS = 200_000
+#: Ranges of values that one pass over a larger chunk counts.
+RANGES = 4096
 
 
 @dataclass(frozen=True)
@@ -154,8 +156,8 @@ def nth_in_order(pending: DataFrame, order: Sequence[str], n: int):
     therefore first picks a cut on the leading column holding about 2N rows, and
     the top-k runs on rows at or below it, so the merge sees a small multiple of N
     narrow rows in all, however many partitions there are. Bounds beyond
-    ``MERGE_ROWS`` rows come from global numbering, which finds the same row in
-    many tasks. If the cut turns out too low (fewer than N
+    ``MERGE_ROWS`` rows come from counts per range of values (``_select_nth``), which
+    find the same row without sorting. If the cut turns out too low (fewer than N
     rows under it, while more exist), the top-k is repeated without it.
     """
     narrow = pending.select(*[transport(pending, c) for c in order])
@@ -164,8 +166,7 @@ def nth_in_order(pending: DataFrame, order: Sequence[str], n: int):
     if total <= n:
         return _last_of(narrow, cols)
     if n > MERGE_ROWS:
-        numbered = global_row_number(narrow, order, name="__tm_rn")
-        return _last_of(numbered.where(F.col("__tm_rn") <= F.lit(n)).drop("__tm_rn"), cols)
+        return n, _select_nth(narrow, order, n)
     if cut is not None:
         taken, last = _last_of(narrow.where(cols[0] <= F.lit(cut)).orderBy(*cols).limit(n), cols)
         if taken == n:
@@ -173,6 +174,40 @@ def nth_in_order(pending: DataFrame, order: Sequence[str], n: int):
     return _last_of(narrow.orderBy(*cols).limit(n), cols)
 
 
+def _select_nth(narrow: DataFrame, order: Sequence[str], n: int) -> list:
+    """The values of ``order`` at the Nth of more than N rows, without sorting or copying them.
+
+    Rows are counted per range of the first column, and counting goes on inside the range that holds
+    the Nth row, until ``MERGE_ROWS`` rows or one value are left. Rows tied at that value are
+    told apart by the next column in the same way. A pass returns one count per range. Columns
+    that are not whole numbers have no such ranges, so rows tied up to there are numbered. No column may hold nulls.
+    """
+    cols = [F.col(f"`{c}`") for c in order]
+    rows, left, found = narrow, n, []
+    for name, col in zip(order, cols, strict=True):
+        if not isinstance(narrow.schema[name].dataType, T.IntegralType):
+            numbered = global_row_number(rows, order, name="__tm_rn")
+            return _last_of(numbered.where(F.col("__tm_rn") <= F.lit(left)).drop("__tm_rn"), cols)[1]
+        value = col.cast("long")
+        low, high = rows.agg(F.min(value), F.max(value)).first()
+        while low < high:
+            # Division cuts towards zero, so the range around zero is twice as wide.
+            width = max(1, (high - low) // RANGES)
+            inside = rows.where(value.between(low, high))
+            counts = inside.groupBy(F.call_function("div", value, F.lit(width).cast("long")).alias("part")).count().collect()
+            for part, count in sorted(tuple(r) for r in counts):
+                if count >= left:
+                    break
+                left -= count
+            low = max(low, part * width - (width - 1 if part <= 0 else 0))
+            high = min(high, part * width + (width - 1 if part >= 0 else 0))
+            if count <= MERGE_ROWS:
+                return _last_of(rows.where(value.between(low, high)).orderBy(*cols).limit(left), cols)[1]
+        rows = rows.where(value == low)
+        found.append(low)
+    return found
+
+
 def _last_of(head: DataFrame, cols: list[Column]):
     row = head.agg(F.count(F.lit(1)).alias("n"), F.max(F.struct(*cols)).alias("last")).first()
     if row is None or row["n"] == 0:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from tidemark.reports import audits, chunks, deliveries, exports, ledger_reports, people, reconciliation
@@ -35,6 +36,8 @@ CASES = [
     (audits.late_rows_report, audits.LATE_ROWS_SQL),
     (people.person_current_report, people.PERSON_CURRENT_SQL),
     (people.person_history_report, people.PERSON_HISTORY_SQL),
+    (people.person_profile_report, people.PERSON_PROFILE_SQL),
+    (people.export_as_of_report, people.EXPORT_AS_OF_SQL),
     (deliveries.export_load_once_report, deliveries.EXPORT_LOAD_ONCE_SQL),
     (deliveries.lookback_sync_report, deliveries.LOOKBACK_SYNC_SQL),
     (reconciliation.batch_reconciliation_report, reconciliation.BATCH_RECONCILIATION_SQL),
@@ -44,3 +47,9 @@ CASES = [
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, tables_dir, report, sql):
     assert_same_rows(report(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_daily_totals_match_sql(spark, tables_dir):
+    # Sums of doubles differ in their last digits by the order of the rows.
+    got = people.daily_totals_report(spark, tables_dir).withColumn("amount_total", F.round("amount_total", 6))
+    assert_same_rows(got, duck(tables_dir), f"SELECT * REPLACE (round(amount_total, 6) AS amount_total) FROM ({people.DAILY_TOTALS_SQL})")

@@ -77,17 +77,6 @@ def list_child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def copy_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy a file or folder between locations of any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    src_fs, src_p = _fs_and_path(spark, src)
-    dst_fs, dst_p = _fs_and_path(spark, dst)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    ok = jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_p, dst_fs, dst_p, False, True, conf)
-    if not ok:
-        raise OSError(f"could not copy {src} to {dst}")
-
-
 def move_path(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a folder within one file system."""
     fs, src_p = _fs_and_path(spark, src)

@@ -42,12 +42,18 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 
 def csv_file_stream(spark: SparkSession, watch_dir: str, schema: T.StructType,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Header CSV files arriving in ``watch_dir``, read with a fixed schema."""
+                    max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Header CSV files arriving in ``watch_dir``, read with a fixed schema.
+
+    A micro-batch takes so many files, or files of so many bytes, but not both limits. Each micro-batch costs
+    about a second whatever its size, so where many files arrive, bytes are the better limit.
+    """
     reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS)
     reader = reader.option("header", "true").option("multiLine", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.csv(watch_dir)
 
 

@@ -1,44 +1,41 @@
-"""Drain boundaries for with_ties and cut runs, found in a logarithmic number of passes.
+"""Drain boundaries for with_ties and cut runs, found without walking them one by one.
 
 A run that resumes strictly after its largest cursor ends at the value holding
 the row ranked ``p + n``, where ``p`` rows lie at or below the previous run's
 end. Each boundary depends on the one before, so a naive drain needs one step
-per run. Here the chain of boundaries is found without walking it:
+per run. Here the chain of boundaries is found in blocks:
 
 1. Reduce the pending rows to one row per cursor value with its count, and take
    the running total ``cum`` in value order (a range-partitioned running sum).
    Position ``p`` means "p rows at or below the boundary".
-2. The chain moves in steps of exactly ``n`` (p, p + n, p + 2n, ...) until the
-   target rank falls strictly inside a tied value (one with several rows); the
-   boundary then moves to that value's last rank. So only tied values can bend
-   the chain. For each start position (0 and the end of each tied value) the
-   first tied value it would hit is found per phase (rank mod n): the interior
-   ranks of tied values, one per phase, are merged with the start positions,
-   ordered by (phase, rank descending), and a range-partitioned running maximum
-   carries the nearest later hit, whatever the number of phases.
-3. The start positions and their hits form a small graph (one node per tied
-   value). The nodes reached from position 0 are found by pointer doubling: k
-   passes cover 2^k hops, each pass two joins.
-4. The boundaries between two reached nodes are an arithmetic run of
-   positions, expanded with ``sequence``; the tail after the last hit runs to
-   the final position.
-
-Only tied values enter the graph, so its size is the number of tied values,
-not of rows; every step is a distributed join, window or aggregate and no list
-of values or boundaries passes through the driver.
+2. Cut the values into blocks of at most ``BLOCK_ROWS`` ranks. The chain enters a block
+   at one of the values that hold the block's first ``n`` ranks. For each of these
+   values its block alone tells where the chain leaves the block, and after how many runs.
+3. These entry values form a small graph. The nodes reached from position 0 are found by
+   pointer doubling: k passes cover 2^k blocks, each pass two joins.
+4. Each block that the chain enters is walked once, from the value where it is entered.
+
+The values are shuffled a fixed number of times, whatever the number of runs and
+ties, and no list of values or boundaries passes through the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.cursor import offset_value
 from tidemark.plans.ordering import exclusive_prefix_max, running_sum
 from tidemark.session import materialize
 
+#: A block has at most so many values, since each value has a rank of its own.
+BLOCK_ROWS = 1 << 20
+
 
 def value_counts(rows: DataFrame, cursor: str) -> DataFrame:
     """One row per distinct cursor value (as its BIGINT offset ``v``) with its count ``cnt``."""
@@ -46,36 +43,50 @@ def value_counts(rows: DataFrame, cursor: str) -> DataFrame:
     return values.groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _tie_hops(positions: DataFrame, n: int) -> DataFrame:
-    """For each start node (0 and the end of each tied value): its first tie hit.
+def _block(position: Column) -> Column:
+    """The block of the value whose last rank is ``position``."""
+    return F.floor((position - 1) / F.lit(BLOCK_ROWS)).cast("long")
+
+
+def _run_ends(n: int, total: int) -> Callable[[np.ndarray], np.ndarray]:
+    """For each value of a block, the place of the value where the next run ends; past the last one if outside the block."""
+    return lambda cum: np.searchsorted(cum, np.where(total - cum > n, cum + n, total + (cum == total)), "left")
 
-    Columns ``node``, ``nxt`` (the hit value's last position, null when the chain
-    runs to the end without a hit) and ``steps`` (runs from ``node`` to ``nxt``).
+
+def _entry_hops(positions: DataFrame, n: int, total: int) -> DataFrame:
+    """For position 0 and each value where the chain may enter a block: where it enters the next one.
+
+    Columns ``node``, ``nxt`` (the last position of the next block's entry value) and ``steps``
+    (runs from ``node`` to ``nxt``). Nodes from which the chain ends in their own block are left out.
     """
+    run_ends = _run_ends(n, total)
+
+    def leave(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("cum")
+        cum, first = block["cum"].to_numpy(), block["cum"].to_numpy() - block["cnt"].to_numpy()
+        places = np.arange(len(cum))
+        jump = run_ends(cum)
+        steps = (jump < len(cum)).astype(np.int64)
+        jump = np.where(jump < len(cum), jump, places)
+        while not np.array_equal(jump[jump], jump):
+            steps, jump = steps + steps[jump], jump[jump]
+        entries = first - first[0] < n
+        last = cum[jump[entries]]
+        return pd.DataFrame({"node": cum[entries], "steps": steps[entries] + 1,
+                             "target": np.where(total - last > n, last + n, total), "ends": last == total})
+
     spark = positions.sparkSession
-    tied = positions.where(F.col("cnt") >= 2).select((F.col("cum") - F.col("cnt")).alias("s"), "cum")
-    first_interior = F.col("s") + 1
-    last_interior = F.col("s") + F.least(F.col("cum") - F.col("s") - 1, F.lit(n))
-    entries = tied.select(F.explode(F.sequence(first_interior, last_interior)).alias("rank"),
-                          F.col("cum").alias("hit"))
-    starts = tied.select(F.col("cum").alias("rank")).unionByName(spark.createDataFrame([(0,)], "rank long"))
-    merged = (entries.select("rank", "hit", F.lit(None).cast("long").alias("node"))
-              .unionByName(starts.select("rank", F.lit(None).cast("long").alias("hit"),
-                                         F.col("rank").alias("node"))))
-    # Order by (phase, rank descending): the rows before a start are the higher
-    # ranks of its phase (and all lower phases). The largest (phase, -rank, hit)
-    # among earlier entries is the nearest later hit if it has the start's phase.
-    keyed = merged.select("*", F.pmod(F.col("rank"), F.lit(n)).alias("phase"),
-                          (-F.col("rank")).alias("neg_rank"))
-    keyed = keyed.withColumn("entry", F.when(F.col("hit").isNotNull(),
-                                             F.struct("phase", "neg_rank", "hit")))
-    found = exclusive_prefix_max(keyed, ["phase", "neg_rank"], "entry", "later")
-    found = found.where(F.col("node").isNotNull())
-    same_phase = F.col("later.phase") == F.col("phase")
-    return found.select(
-        "node",
-        F.when(same_phase, F.col("later.hit")).alias("nxt"),
-        F.when(same_phase, (-F.col("later.neg_rank") - F.col("node")) / F.lit(n)).cast("long").alias("steps"))
+    left = positions.select("cum", "cnt", _block(F.col("cum")).alias("block")).groupBy("block").applyInPandas(
+        leave, "node long, steps long, target long, ends boolean")
+    left = materialize(left, "drain-entries")
+    hops = left.where("not ends").select("node", "steps", "target").unionByName(
+        spark.createDataFrame([(0, 1, min(n, total))], "node long, steps long, target long"))
+    # The entry value that holds a target rank is the nearest one that ends at or above it.
+    merged = left.select((-F.col("node")).alias("down"), F.lit(0).alias("kind"), (-F.col("node")).alias("entry"),
+                         F.lit(None).cast("long").alias("node"), F.lit(None).cast("long").alias("steps")).unionByName(
+        hops.select((-F.col("target")).alias("down"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("entry"), "node", "steps"))
+    found = exclusive_prefix_max(merged, ["down", "kind"], "entry", "later")
+    return found.where("kind = 1").select("node", (-F.col("later")).alias("nxt"), "steps")
 
 
 def _reached_from_zero(spark: SparkSession, hops: DataFrame, max_hops: int) -> DataFrame:
@@ -85,7 +96,7 @@ def _reached_from_zero(spark: SparkSession, hops: DataFrame, max_hops: int) -> D
     adds the nodes 2^k to 2^(k+1) - 1 hops away; when it adds none, the chain
     has ended and the remaining passes are skipped.
     """
-    jump = materialize(hops.where(F.col("nxt").isNotNull()), "drain-hops")
+    jump = materialize(hops, "drain-hops")
     reached = spark.createDataFrame([(0, 0)], "node long, step long")
     known = 1
     passes = max(1, math.ceil(math.log2(max_hops + 1)))
@@ -116,37 +127,31 @@ def drain_boundaries(rows: DataFrame, cursor: str, n: int) -> DataFrame:
     """
     spark = rows.sparkSession
     positions = materialize(running_sum(value_counts(rows, cursor), ["v"], "cnt", "cum"), "drain-positions")
-    stats = positions.agg(F.max("cum").alias("total"),
-                          F.count(F.when(F.col("cnt") >= 2, 1)).alias("tied")).first()
-    if stats["total"] is None:
+    total = positions.agg(F.max("cum")).first()[0]
+    if total is None:
         return spark.createDataFrame([], "batch_id long, start_offset long, end_offset long, row_count long, taken long")
-    total = int(stats["total"])
-    hops = materialize(_tie_hops(positions, n), "drain-tie-hops")
-    # Each hop moves at least one run, and each lands on a distinct tied value.
-    reached = _reached_from_zero(spark, hops, min(int(stats["tied"]) + 1, math.ceil(total / n)))
-
-    # Runs between a reached node and its hit are an arithmetic run of positions;
-    # after the last reached node the positions run on to the total.
-    legs = reached.join(hops, "node", "left")
-    count_after = F.when(F.col("nxt").isNotNull(), F.col("steps") - 1) \
-        .otherwise(F.ceil((F.lit(total) - F.col("node")) / F.lit(n)) - 1)
-    middle = legs.where(count_after >= 1).select(
-        "node", "step", F.explode(F.sequence(F.lit(1).cast("long"), count_after.cast("long"))).alias("j"))
-    between = middle.select((F.col("node") + F.col("j") * n).alias("pos"),
-                            (F.col("step") + F.col("j")).alias("batch_id"))
-    hits = reached.where(F.col("step") >= 1).select(F.col("node").alias("pos"), F.col("step").alias("batch_id"))
-    last_leg = legs.where(F.col("nxt").isNull() & (F.col("node") < total))
-    tail = last_leg.select(F.lit(total).cast("long").alias("pos"),
-                           (F.col("step") + F.ceil((F.lit(total) - F.col("node")) / F.lit(n))).cast("long")
-                           .alias("batch_id"))
-    ends = materialize(hits.unionByName(between).unionByName(tail), "drain-ends")
-
-    value_at = positions.select(F.col("cum").alias("pos"), F.col("v").alias("end_offset"))
-    previous = ends.select((F.col("batch_id") + 1).alias("batch_id"), F.col("pos").alias("prev_pos"))
-    runs = (ends.join(value_at, "pos")
-            .join(previous, "batch_id", "left")
-            .join(value_at.select(F.col("pos").alias("prev_pos"), F.col("end_offset").alias("start_offset")),
-                  "prev_pos", "left"))
+    # Each hop moves at least one run, and each lands in another block.
+    most = min(math.ceil(total / BLOCK_ROWS), math.ceil(total / n))
+    reached = _reached_from_zero(spark, _entry_hops(positions, n, total), most)
+
+    run_ends = _run_ends(n, total)
+
+    def walk(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("cum")
+        cum, batch = block["cum"].to_numpy(), int(block["step"].iloc[0])
+        following, at = run_ends(cum), int(np.searchsorted(cum, block["node"].iloc[0]))
+        ends = []
+        while at < len(cum):
+            ends.append(at)
+            at = int(following[at])
+        return pd.DataFrame({"batch_id": np.arange(batch, batch + len(ends)), "end_offset": block["v"].to_numpy()[ends], "pos": cum[ends]})
+
+    entered = reached.where("step >= 1").select("node", "step", _block(F.col("node")).alias("block"))
+    ends = materialize(positions.select("v", "cum", _block(F.col("cum")).alias("block")).join(entered, "block").groupBy("block").applyInPandas(
+        walk, "batch_id long, end_offset long, pos long"), "drain-ends")
+    previous = ends.select((F.col("batch_id") + 1).alias("batch_id"), F.col("pos").alias("prev_pos"),
+                           F.col("end_offset").alias("start_offset"))
+    runs = ends.join(previous, "batch_id", "left")
     with_ties = F.col("pos") - F.coalesce(F.col("prev_pos"), F.lit(0))
     return runs.select("batch_id", "start_offset", "end_offset", with_ties.cast("long").alias("row_count"),
                        F.least(with_ties, F.lit(n)).cast("long").alias("taken"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import drains
 
@@ -27,3 +29,17 @@ def test_runs_end_where_a_plain_walk_ends_them(spark, monkeypatch, block_rows, n
     values = [v for v in range(-20, 60) for _ in range(rng.choice([0, 1, 1, 2, 3, 25]))]
     runs = drains.drain_boundaries(spark.createDataFrame([(v,) for v in values], "ts long"), "ts", n)
     assert sorted(tuple(r) for r in runs.collect()) == walked(values, n)
+
+
+def test_many_ties_are_written_a_fixed_number_of_times(spark, monkeypatch):
+    written, keep = Counter(), drains.materialize
+
+    def counting(df, label):
+        copy = keep(df, label)
+        written[label] += copy.count()
+        return copy
+
+    monkeypatch.setattr(drains, "materialize", counting)
+    rows = spark.range(40_000).select(F.expr("id div 2").alias("ts"))
+    assert drains.drain_boundaries(rows, "ts", 3).count() == 10_000
+    assert sum(written.values()) < 2 * 20_000

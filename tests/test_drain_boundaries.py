@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import drains
+from tidemark.plans.ledger import Ledger
+from tidemark.plans.runner import Job, backlog_drain, read_committed
+from tidemark.session import fresh_dir
 
 
 def walked(values: list[int], n: int) -> list[tuple]:
@@ -43,3 +46,13 @@ def test_many_ties_are_written_a_fixed_number_of_times(spark, monkeypatch):
     rows = spark.range(40_000).select(F.expr("id div 2").alias("ts"))
     assert drains.drain_boundaries(rows, "ts", 3).count() == 10_000
     assert sum(written.values()) < 2 * 20_000
+
+
+def test_a_drain_places_each_row_in_its_run(spark, monkeypatch):
+    monkeypatch.setattr(drains, "BLOCK_ROWS", 8)
+    values = [v for v in range(40) for _ in range(1 + v % 4)]
+    root, ledger = fresh_dir(spark, "drain"), Ledger(spark, f"{fresh_dir(spark, 'drain')}/ledger")
+    backlog_drain(spark, spark.createDataFrame([(v,) for v in values], "ts long"), Job("j", "ts", 6, "with_ties"), ledger, root)
+    ends = {batch: end for batch, _, end, _, _ in walked(values, 6)}
+    delivered = read_committed(spark, ledger, "j").select("ts", "batch_id").collect()
+    assert sorted(tuple(r) for r in delivered) == [(v, min(b for b, end in ends.items() if v <= end)) for v in values]

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.collocations import Summary, collocations
+from tidemark.llm.collocations import PHRASE_PARTS, Summary, collocations, packed_counts, total_counts
 
 SCHEMA = "lang string, text string, rank string, a string, phrase string"
 
@@ -79,3 +79,13 @@ def test_scores_of_counts_beyond_64_bits_are_exact(spark):
     exact = F.expr("(cast(1000 * a as decimal(18, 0)) * cast(n as decimal(19, 0))) div (cast(l as decimal(18, 0)) * cast(r as decimal(18, 0)))")
     row = spark.createDataFrame([(a, n, left, right)], "a long, n long, l long, r long").select(exact).first()
     assert row[0] == 1000 * a * n // (left * right)
+
+
+def test_counts_of_many_phrases_travel_in_few_rows_and_add_up():
+    # phrases made up for the test
+    held = Counter({(lang, b"w%d x" % i): i + 1 for lang in ("en", "de") for i in range(5000)})
+    packed = packed_counts(held)
+    assert packed.num_rows <= 2 * PHRASE_PARTS
+    totals = [row for batch in total_counts(iter([packed, packed]), 200) for row in batch.to_pylist()]
+    assert {(r["lang"], r["phrase"].encode()): r["count"] for r in totals} == {k: 2 * n for k, n in held.items() if n >= 100}
+    assert {r["size"] for r in totals} == {2}

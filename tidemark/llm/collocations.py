@@ -14,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ CHUNK_WORDS = 1 << 20
 FILTER_BITS = 26
 #: A task adds up the counts of so many phrases before it passes them on.
 HELD_PHRASES = 500_000
+PHRASE_PARTS = 256
 _KEY_BITS = 24
 
 
@@ -227,16 +229,40 @@ def frequent_table(docs: DataFrame, least: int, mass: int, longest: int, words:
     return bytes(table)
 
 
+def packed_counts(held: Counter) -> pa.RecordBatch:
+    """Counts by (language, phrase) in one row for each language and part of its phrases, which is smaller than a row for each phrase."""
+    parts = defaultdict(list)
+    for (lang, phrase), n in held.items():
+        parts[lang, crc32(phrase) % PHRASE_PARTS].append((phrase, n))
+    phrases, counts = [], []
+    for part in parts.values():
+        part.sort()
+        phrases.append(b"\n".join([p for p, _ in part]))
+        counts.append(pack(np.array([n for _, n in part])))
+    return pa.RecordBatch.from_pydict({"lang": pa.array([lang for lang, _ in parts], pa.string()), "part": pa.array([i for _, i in parts], pa.int32()),
+                                       "phrases": pa.array(phrases, pa.binary()), "counts": pa.array(counts, pa.binary())})
+
+
+def total_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The phrases that all packed counts together have ``least`` times or more, with their total."""
+    totals: dict[str, Counter] = defaultdict(Counter)
+    for batch in batches:
+        for lang, phrases, counts in zip(*(batch.column(c).to_pylist() for c in ("lang", "phrases", "counts")), strict=True):
+            held = totals[lang]
+            for phrase, n in zip(phrases.split(b"\n"), unpack(counts).tolist(), strict=True):
+                held[phrase] += n
+    for lang, held in totals.items():
+        frequent = [(phrase, n) for phrase, n in held.items() if n >= least]
+        yield pa.RecordBatch.from_pydict({
+            "lang": pa.array([lang] * len(frequent), pa.string()), "phrase": pa.array([p for p, _ in frequent], pa.binary()).cast(pa.string()),
+            "size": pa.array([p.count(b" ") + 1 for p, _ in frequent], pa.int32()), "count": pa.array([n for _, n in frequent], pa.int64())})
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int, mass: int, chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """``lang``, ``phrase``, ``size`` in words and exact ``count`` of all phrases that occur ``least`` times or more."""
     words = frequent_table(docs, least, mass, 1, chunk_words=chunk_words)
     phrases = frequent_table(docs, least, mass * (longest - 1), longest, words, chunk_words) if longest > 1 else words
 
-    def rows(held: Counter) -> pa.RecordBatch:
-        langs, phrases, sizes = zip(*held, strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int32()),
-                                           pa.array(held.values(), pa.int64())], names=["lang", "phrase", "size", "count"])
-
     def count_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held = (_bit_test(words), _bit_test(phrases)), Counter()
         for chunk in chunks(batches, chunk_words):
@@ -245,15 +271,15 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, mass: int, chunk
             for size, first, _, counts in count_phrases(ids, hashes, longest, lambda size, hashes: known[size > 1](hashes)):
                 for at, n in zip(first.tolist(), counts.tolist(), strict=True):
                     numbers = ids[at:at + size].tolist()
-                    held[langs[numbers[0]], b" ".join([names[i] for i in numbers]), size] += n
+                    held[langs[numbers[0]], b" ".join([names[i] for i in numbers])] += n
             if len(held) >= HELD_PHRASES:
-                yield rows(held)
+                yield packed_counts(held)
                 held.clear()
         if held:
-            yield rows(held)
+            yield packed_counts(held)
 
-    counted = docs.mapInArrow(count_exactly, "lang string, phrase string, size int, count long")
-    return materialize(counted.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count")).where(F.col("count") >= least), "phrases")
+    counted = docs.mapInArrow(count_exactly, "lang string, part int, phrases binary, counts binary").repartition("lang", "part")
+    return materialize(counted.mapInArrow(lambda batches: total_counts(batches, least), "lang string, phrase string, size int, count long"), "phrases")
 
 
 def _part(start: Column | int, size: Column | int) -> Column:
